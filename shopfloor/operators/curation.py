@@ -6,9 +6,11 @@ aggregation before it) rather than a global sort or a driver-side loop.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopfloor.operators.numbering import number_gapless
+
 
 def _latest_by_key(df: DataFrame, key: str, version: str = "loaded_at") -> DataFrame:
     """One row per `key`: the row with the greatest `version`, all columns unchanged."""
@@ -61,33 +63,7 @@ def duplicate_order_items(items: DataFrame) -> DataFrame:
 
 
 def gapless_line_numbers(items: DataFrame, rows_per_bucket: int = 1_000_000) -> DataFrame:
-    """Number every distinct line 1..N in (order_id, order_item_id) order, without gaps.
-
-    A global row_number would run in one task. Instead lines fall into
-    buckets of consecutive order ids, sized from the id range so that a bucket
-    holds about `rows_per_bucket` lines; lines are numbered within their
-    bucket and shifted by the number of lines in all earlier buckets. The
-    bucket sizes are one row per bucket, so the running offsets are computed
-    on that small table and broadcast (their row count is bounded by the
-    bucket count chosen here).
-    """
+    """Number every distinct line 1..N in (order_id, order_item_id) order, without gaps."""
     lines = items.select("order_item_id", "order_id").dropDuplicates(["order_item_id"])
-    stats = lines.agg(F.min("order_id"), F.max("order_id"), F.count(F.lit(1))).first()
-    low, high, total = stats[0], stats[1], stats[2]
-    if not total:
-        return lines.withColumn("line_seq", F.lit(None).cast("long")).limit(0)
-    buckets = max(1, -(-total // rows_per_bucket))
-    width = max(1, -(-(high - low + 1) // buckets))
-    bucketed = lines.withColumn("_bucket", F.floor((F.col("order_id") - F.lit(low)) / F.lit(width)).cast("long"))
-    sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.select(
-        "_bucket",
-        F.coalesce(
-            F.sum("_size").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_offset"),
-    )
-    seq = F.row_number().over(Window.partitionBy("_bucket").orderBy("order_id", "order_item_id"))
-    numbered = bucketed.withColumn("_seq", seq)
-    return numbered.join(F.broadcast(offsets), "_bucket").select(
-        "order_item_id", "order_id", (F.col("_offset") + F.col("_seq")).cast("long").alias("line_seq")
-    )
+    numbered, _ = number_gapless(lines, "order_id", ["order_id", "order_item_id"], "line_seq", rows_per_bucket)
+    return numbered.select("order_item_id", "order_id", "line_seq")
