@@ -30,20 +30,42 @@ def top_n_per_group(df: DataFrame, keys: Sequence[str], by: str, n: int = 10, ou
     return rank_within(df, keys, by, out).where(F.col(out) <= F.lit(n))
 
 
+def _half_up_sqrt(numerator: Column, denominator: Column) -> Column:
+    """sqrt(numerator / denominator) rounded half up to a whole number, exactly.
+
+    A double square root picks the candidate k; exact integer comparisons
+    (k = 0 or (2k - 1)^2 * d <= 4 * n, and 4 * n < (2k + 1)^2 * d) then move
+    it by one where the double landed on the wrong side of a half, so values
+    a hair below a half cent are not rounded up.
+    """
+    whole = DecimalType(38, 0)
+    guess = F.floor(F.sqrt(numerator.cast("double") / denominator.cast("double")) + F.lit(0.5)).cast(whole)
+    four_n = numerator * 4
+    below = (guess * 2 - 1) * (guess * 2 - 1) * denominator
+    above = (guess * 2 + 1) * (guess * 2 + 1) * denominator
+    return (
+        F.when((guess >= 1) & (below > four_n), guess - 1)
+        .when(above <= four_n, guess + 1)
+        .otherwise(guess)
+        .cast(whole)
+    )
+
+
 def _baseline_columns(value: Column, frame) -> tuple[Column, Column]:
     """Mean and sample deviation of the frame's non-null values, rounded half up to cents.
 
-    The mean is the exact sum over the count, rounded once. The variance is
-    computed exactly from the count, sum and sum of squares of the rounded
-    values, so its only inexact step is the final square root.
+    Both are computed exactly from the count, sum and sum of squares of the
+    values in whole cents: the mean by integer division rounded half up, the
+    deviation by an exact half-up square root of the sample variance.
     """
-    n = F.count(value).over(frame)
-    s1 = F.sum(value).over(frame)
-    s2 = F.sum(value * value).over(frame)
-    mean = ratio_half_up(s1, n)
-    variance = (n * s2 - s1 * s1) / (n * (n - F.lit(1)))
-    deviation = F.sqrt(variance.cast("double")).cast(DecimalType(30, 8))
-    stddev = F.when(n >= 2, F.round(deviation, 2)).otherwise(F.lit(0)).cast(CENTS)
+    whole = DecimalType(38, 0)
+    cents = (value * 100).cast(whole)
+    n = F.count(cents).over(frame).cast(whole)
+    s1 = F.sum(cents).over(frame).cast(whole)
+    s2 = F.sum(cents * cents).over(frame).cast(whole)
+    mean = (ratio_half_up(s1, n, places=0) / F.lit(100)).cast(CENTS)
+    spread = _half_up_sqrt(n * s2 - s1 * s1, n * (n - 1))
+    stddev = F.when(n >= 2, spread / F.lit(100)).otherwise(F.lit(0)).cast(CENTS)
     return mean, stddev
 
 

@@ -403,3 +403,271 @@ def revenue_reconciliation_at(spark, root):
     t = _t(spark, root)
     return revenue_reconciliation(t.order_headers, t.order_items, t.products)
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Independent statements over the raw tables registered as views under their
+# own names; money is summed as exact decimals and tickets and means are
+# rounded half up in integer cents.
+
+_LINES = reports.ORDER_LINES_SQL_CTE
+_LATEST_HEADERS = """
+latest_headers AS (
+    SELECT * FROM order_headers
+    QUALIFY ROW_NUMBER() OVER (PARTITION BY order_id ORDER BY loaded_at DESC) = 1
+)"""
+_DEDUPED_ITEMS = """
+deduped_items AS (
+    SELECT * FROM order_items
+    QUALIFY ROW_NUMBER() OVER (PARTITION BY order_item_id ORDER BY loaded_at DESC) = 1
+)"""
+
+
+def _ticket(cents: str, count: str) -> str:
+    return f"sign({cents}) * ((2 * abs({cents}) + {count}) // (2 * {count})) / 100.0"
+
+
+def _outliers_sql(daily_sql: str, key: str, frame: str) -> str:
+    return f"""
+WITH daily AS ({daily_sql}),
+framed AS (
+    SELECT *, COUNT(cents) OVER w AS n, SUM(cents) OVER w AS s, STDDEV_SAMP(cents) OVER w AS sd
+    FROM daily
+    WINDOW w AS (PARTITION BY {key} ORDER BY sale_date ASC NULLS FIRST {frame})
+),
+baseline AS (
+    SELECT *,
+           CASE WHEN n > 0 THEN sign(s) * ((2 * abs(s) + n) // (2 * n)) END AS mean_cents,
+           CASE WHEN n >= 2 THEN CAST(floor(sd + 0.5) AS BIGINT) ELSE 0 END AS sd_cents
+    FROM framed
+)
+SELECT {key}, sale_date, cents / 100.0 AS revenue, mean_cents / 100.0 AS trailing_mean,
+       sd_cents / 100.0 AS trailing_stddev, COALESCE(cents > mean_cents + 2 * sd_cents, false) AS is_outlier
+FROM baseline
+"""
+
+
+STORE_CITY_MONTHLY_SQL = f"""
+WITH {_LINES}
+SELECT s.city, strftime(l.order_date, '%Y-%m') AS sale_month, CAST(ROUND(SUM(l.amount), 2) AS DOUBLE) AS revenue,
+       COUNT(DISTINCT l.order_id) AS order_count, COUNT(DISTINCT l.store_id) AS store_count
+FROM lines l JOIN stores s ON l.store_id = s.store_id
+GROUP BY 1, 2
+"""
+
+CUSTOMER_TOTALS_SQL = f"""
+WITH {_LINES}
+SELECT customer_id, COUNT(DISTINCT order_id) AS order_count, CAST(ROUND(SUM(amount), 2) AS DOUBLE) AS revenue,
+       MIN(order_date) AS first_order_date, MAX(order_date) AS last_order_date
+FROM lines WHERE customer_id IS NOT NULL GROUP BY customer_id
+"""
+
+SIGNUP_COHORTS_SQL = f"""
+WITH {_LINES},
+cohort AS (SELECT DISTINCT customer_id, strftime(signup_date, '%Y-%m') AS cohort_month FROM customers)
+SELECT c.cohort_month, strftime(l.order_date, '%Y-%m') AS sale_month,
+       COUNT(DISTINCT l.customer_id) AS active_customers, COUNT(DISTINCT l.order_id) AS order_count,
+       CAST(ROUND(SUM(l.amount), 2) AS DOUBLE) AS revenue
+FROM lines l JOIN cohort c ON l.customer_id = c.customer_id
+GROUP BY 1, 2
+"""
+
+BASKET_SIZES_SQL = """
+WITH orders_seen AS (SELECT DISTINCT order_id FROM order_headers),
+sizes AS (
+    SELECT o.order_id, COUNT(DISTINCT i.order_item_id) AS line_count
+    FROM orders_seen o LEFT JOIN order_items i ON o.order_id = i.order_id
+    GROUP BY o.order_id
+)
+SELECT CAST(line_count AS BIGINT) AS line_count, COUNT(*) AS order_count FROM sizes GROUP BY line_count
+"""
+
+ORDER_SUMMARY_SQL = f"""
+WITH {_LATEST_HEADERS}, {_DEDUPED_ITEMS},
+per_order AS (
+    SELECT i.order_id, COUNT(DISTINCT i.order_item_id) AS line_count, CAST(SUM(i.quantity) AS BIGINT) AS units,
+           ROUND(SUM(CAST(i.quantity AS DECIMAL(10,0)) * CAST(i.unit_price AS DECIMAL(18,6))), 2) AS basket_value,
+           COUNT(DISTINCT p.category) AS category_count
+    FROM deduped_items i LEFT JOIN products p ON i.product_id = p.product_id
+    GROUP BY i.order_id
+)
+SELECT h.order_id, h.customer_id, h.store_id, h.order_date, o.line_count, o.units,
+       CAST(o.basket_value AS DOUBLE) AS basket_value, o.category_count
+FROM latest_headers h JOIN per_order o ON h.order_id = o.order_id
+"""
+
+DISCOUNT_GIVEN_MONTHLY_SQL = f"""
+WITH {_LINES},
+valued AS (
+    SELECT strftime(l.order_date, '%Y-%m') AS sale_month, p.category,
+           ROUND(SUM(CAST(l.quantity AS DECIMAL(10,0)) * CAST(p.list_price AS DECIMAL(18,6))), 2) AS list_value,
+           ROUND(SUM(l.amount), 2) AS paid_value
+    FROM lines l JOIN products p ON l.product_id = p.product_id
+    WHERE l.quantity IS NOT NULL AND l.unit_price IS NOT NULL AND p.list_price IS NOT NULL
+    GROUP BY 1, 2
+)
+SELECT sale_month, category, CAST(list_value AS DOUBLE) AS list_value, CAST(paid_value AS DOUBLE) AS paid_value,
+       CAST(list_value - paid_value AS DOUBLE) AS discount_given
+FROM valued
+"""
+
+NEW_CUSTOMERS_MONTHLY_SQL = """
+WITH active AS (
+    SELECT DISTINCT customer_id, strftime(order_date, '%Y-%m') AS sale_month
+    FROM order_headers WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
+),
+firsts AS (SELECT customer_id, MIN(sale_month) AS first_month FROM active GROUP BY customer_id)
+SELECT a.sale_month, COUNT(*) AS active_customers,
+       COUNT(*) FILTER (WHERE a.sale_month = f.first_month) AS new_customers,
+       COUNT(*) FILTER (WHERE a.sale_month <> f.first_month) AS returning_customers
+FROM active a JOIN firsts f ON a.customer_id = f.customer_id
+GROUP BY a.sale_month
+"""
+
+CATEGORY_MONTHLY_NORMALIZED_SQL = f"""
+WITH {_LINES},
+clean AS (SELECT product_id, NULLIF(lower(trim(category)), '') AS category FROM products),
+monthly AS (
+    SELECT strftime(l.order_date, '%Y-%m') AS sale_month, p.category,
+           COUNT(DISTINCT l.customer_id) AS unique_customers, COUNT(DISTINCT l.order_id) AS order_count,
+           CAST(ROUND(SUM(l.amount), 2) * 100 AS BIGINT) AS cents
+    FROM lines l JOIN clean p ON l.product_id = p.product_id
+    GROUP BY 1, 2
+)
+SELECT sale_month, category, unique_customers, order_count, cents / 100.0 AS revenue,
+       {_ticket("cents", "order_count")} AS avg_ticket
+FROM monthly
+"""
+
+PRODUCT_DAILY_OUTLIERS_SQL = _outliers_sql(
+    f"""WITH {_LINES} SELECT product_id, order_date AS sale_date,
+        CAST(ROUND(SUM(amount), 2) * 100 AS BIGINT) AS cents FROM lines GROUP BY product_id, order_date""",
+    "product_id",
+    "ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING",
+)
+
+STORE_OUTLIERS_CALENDAR_30D_SQL = _outliers_sql(
+    f"""WITH {_LINES} SELECT store_id, order_date AS sale_date,
+        CAST(ROUND(SUM(amount), 2) * 100 AS BIGINT) AS cents FROM lines WHERE order_date IS NOT NULL
+        GROUP BY store_id, order_date""",
+    "store_id",
+    "RANGE BETWEEN INTERVAL 30 DAYS PRECEDING AND INTERVAL 1 DAYS PRECEDING",
+)
+
+PAYMENT_MIX_BY_STORE_SQL = f"""
+WITH {_LATEST_HEADERS},
+counts AS (
+    SELECT store_id, NULLIF(lower(trim(payment_method)), '') AS method, COUNT(*) AS order_count
+    FROM latest_headers GROUP BY 1, 2
+)
+SELECT store_id, method, order_count, order_count / SUM(order_count) OVER (PARTITION BY store_id) AS share
+FROM counts
+"""
+
+STORE_RANK_MONTHLY_SQL = f"""
+WITH {_LINES},
+monthly AS (
+    SELECT strftime(order_date, '%Y-%m') AS sale_month, store_id, ROUND(SUM(amount), 2) AS revenue,
+           COUNT(DISTINCT order_id) AS order_count
+    FROM lines GROUP BY 1, 2
+)
+SELECT sale_month, store_id, CAST(revenue AS DOUBLE) AS revenue, order_count,
+       CAST(RANK() OVER (PARTITION BY sale_month ORDER BY revenue DESC NULLS LAST) AS INTEGER) AS store_rank
+FROM monthly
+"""
+
+PAYMENT_METHOD_MONTHLY_SQL = f"""
+WITH monthly AS (
+    SELECT strftime(h.order_date, '%Y-%m') AS sale_month, h.payment_method,
+           COUNT(DISTINCT h.order_id) AS order_count, COUNT(DISTINCT h.customer_id) AS unique_customers,
+           CAST(ROUND(SUM(CAST(i.quantity AS DECIMAL(10,0)) * CAST(i.unit_price AS DECIMAL(18,6))), 2) * 100 AS BIGINT)
+               AS cents
+    FROM order_headers h JOIN order_items i ON h.order_id = i.order_id
+    GROUP BY 1, 2
+)
+SELECT sale_month, payment_method, order_count, unique_customers, cents / 100.0 AS revenue,
+       {_ticket("cents", "order_count")} AS avg_ticket
+FROM monthly
+"""
+
+CATEGORY_DAILY_TOP_PRODUCTS_SQL = f"""
+WITH {_LINES},
+daily AS (
+    SELECT l.order_date AS sale_date, p.category, l.product_id, CAST(SUM(l.quantity) AS BIGINT) AS units,
+           ROUND(SUM(l.amount), 2) AS revenue
+    FROM lines l JOIN products p ON l.product_id = p.product_id
+    GROUP BY 1, 2, 3
+),
+ranked AS (
+    SELECT *, RANK() OVER (PARTITION BY sale_date, category ORDER BY revenue DESC NULLS LAST) AS revenue_rank
+    FROM daily
+)
+SELECT sale_date, category, product_id, units, CAST(revenue AS DOUBLE) AS revenue,
+       CAST(revenue_rank AS INTEGER) AS revenue_rank
+FROM ranked WHERE revenue_rank <= 10
+"""
+
+DAILY_STORE_SALES_AS_OF_SQL = """
+WITH h AS (SELECT * FROM order_headers WHERE loaded_at < TIMESTAMPTZ '2024-07-01 00:00:00+00'),
+i AS (SELECT * FROM order_items WHERE loaded_at < TIMESTAMPTZ '2024-07-01 00:00:00+00')
+SELECT h.store_id, h.order_date AS sale_date,
+       CAST(ROUND(SUM(CAST(i.quantity AS DECIMAL(10,0)) * CAST(i.unit_price AS DECIMAL(18,6))), 2) AS DOUBLE)
+           AS revenue,
+       COUNT(*) AS line_count
+FROM h JOIN i ON h.order_id = i.order_id
+GROUP BY 1, 2
+"""
+
+CURATED_TOP_PRODUCTS_DAILY_SQL = f"""
+WITH {_LATEST_HEADERS}, {_DEDUPED_ITEMS},
+daily AS (
+    SELECT h.order_date AS sale_date, i.product_id, CAST(SUM(i.quantity) AS BIGINT) AS units,
+           ROUND(SUM(CAST(i.quantity AS DECIMAL(10,0)) * CAST(i.unit_price AS DECIMAL(18,6))), 2) AS revenue
+    FROM latest_headers h JOIN deduped_items i ON h.order_id = i.order_id
+    GROUP BY 1, 2
+),
+ranked AS (SELECT *, RANK() OVER (PARTITION BY sale_date ORDER BY revenue DESC NULLS LAST) AS revenue_rank FROM daily)
+SELECT sale_date, product_id, units, CAST(revenue AS DOUBLE) AS revenue, CAST(revenue_rank AS INTEGER) AS revenue_rank
+FROM ranked WHERE revenue_rank <= 10
+"""
+
+OUTLIER_SUMMARY_SQL = f"""
+SELECT store_id, COUNT(*) AS store_days, COUNT(*) FILTER (WHERE is_outlier) AS outlier_days,
+       MIN(sale_date) FILTER (WHERE is_outlier) AS first_outlier_date,
+       MAX(sale_date) FILTER (WHERE is_outlier) AS last_outlier_date
+FROM ({reports.STORE_OUTLIERS_SQL})
+GROUP BY store_id
+"""
+
+REVENUE_RECONCILIATION_SQL = f"""
+WITH {_LINES},
+m AS (SELECT *, strftime(order_date, '%Y-%m') AS sale_month FROM lines),
+line_level AS (SELECT sale_month, ROUND(SUM(amount), 2) AS line_revenue FROM m GROUP BY 1),
+product_day AS (
+    SELECT sale_month, SUM(r) AS product_day_revenue
+    FROM (SELECT sale_month, ROUND(SUM(amount), 2) AS r FROM m GROUP BY sale_month, order_date, product_id)
+    GROUP BY 1
+),
+store_day AS (
+    SELECT sale_month, SUM(r) AS store_day_revenue
+    FROM (SELECT sale_month, ROUND(SUM(amount), 2) AS r FROM m GROUP BY sale_month, order_date, store_id)
+    GROUP BY 1
+),
+category AS (
+    SELECT sale_month, SUM(r) AS category_revenue
+    FROM (
+        SELECT m.sale_month, ROUND(SUM(m.amount), 2) AS r
+        FROM m JOIN products p ON m.product_id = p.product_id GROUP BY m.sale_month, p.category
+    )
+    GROUP BY 1
+)
+SELECT l.sale_month, CAST(l.line_revenue AS DOUBLE) AS line_revenue,
+       CAST(p.product_day_revenue AS DOUBLE) AS product_day_revenue,
+       CAST(s.store_day_revenue AS DOUBLE) AS store_day_revenue,
+       CAST(c.category_revenue AS DOUBLE) AS category_revenue,
+       CAST(l.line_revenue - c.category_revenue AS DOUBLE) AS gap
+FROM line_level l
+LEFT JOIN product_day p ON l.sale_month IS NOT DISTINCT FROM p.sale_month
+LEFT JOIN store_day s ON l.sale_month IS NOT DISTINCT FROM s.sale_month
+LEFT JOIN category c ON l.sale_month IS NOT DISTINCT FROM c.sale_month
+"""

@@ -124,3 +124,20 @@ def upload_rejects_at(spark: SparkSession, root: str) -> DataFrame:
     return quarantine_uploads(spark, uploads, f"{base}/typed", f"{base}/quarantine")
 
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+CSV_ROUNDTRIP_SQL = "SELECT * FROM order_headers"
+
+RUN_REPORTS_SQL = f"""
+SELECT 'top_products_daily' AS report, COUNT(*) AS row_count,
+       CAST(ROUND(SUM(CAST(revenue AS DECIMAL(38,2))), 2) AS DOUBLE) AS revenue_total
+FROM ({reports.TOP_PRODUCTS_DAILY_SQL})
+UNION ALL
+SELECT 'category_monthly', COUNT(*), CAST(ROUND(SUM(CAST(revenue AS DECIMAL(38,2))), 2) AS DOUBLE)
+FROM ({reports.CATEGORY_MONTHLY_SQL})
+UNION ALL
+SELECT 'store_outliers', COUNT(*), CAST(ROUND(SUM(CAST(revenue AS DECIMAL(38,2))), 2) AS DOUBLE)
+FROM ({reports.STORE_OUTLIERS_SQL})
+"""

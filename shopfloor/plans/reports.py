@@ -331,3 +331,55 @@ SELECT store_id, sale_date, cents / 100.0 AS revenue, mean_cents / 100.0 AS trai
        COALESCE(cents > mean_cents + 2 * sd_cents, false) AS is_outlier
 FROM baseline
 """
+
+LINES_WITH_CATEGORY_SQL = f"""
+WITH {ORDER_LINES_SQL_CTE}
+SELECT l.order_id, l.customer_id, l.order_date, l.product_id, l.quantity, l.unit_price,
+       CAST(l.amount AS DOUBLE) AS amount, p.category, strftime(l.order_date, '%Y-%m') AS sale_month
+FROM lines l JOIN products p ON l.product_id = p.product_id
+"""
+
+ORDER_LINES_SQL = f"""
+WITH {ORDER_LINES_SQL_CTE}
+SELECT order_id, customer_id, store_id, order_date, order_item_id, product_id, quantity, unit_price,
+       CAST(amount AS DOUBLE) AS amount
+FROM lines
+"""
+
+DAILY_PRODUCT_SALES_SQL = f"""
+WITH {ORDER_LINES_SQL_CTE}
+SELECT order_date AS sale_date, product_id, CAST(SUM(quantity) AS BIGINT) AS units,
+       CAST(ROUND(SUM(amount), 2) AS DOUBLE) AS revenue
+FROM lines GROUP BY order_date, product_id
+"""
+
+DAILY_STORE_SALES_SQL = f"""
+WITH {ORDER_LINES_SQL_CTE}
+SELECT store_id, order_date AS sale_date, CAST(ROUND(SUM(amount), 2) AS DOUBLE) AS revenue
+FROM lines GROUP BY store_id, order_date
+"""
+
+MONTHLY_CATEGORY_SALES_SQL = f"""
+WITH {ORDER_LINES_SQL_CTE}
+SELECT strftime(l.order_date, '%Y-%m') AS sale_month, p.category,
+       COUNT(DISTINCT l.customer_id) AS unique_customers, COUNT(DISTINCT l.order_id) AS order_count,
+       CAST(ROUND(SUM(l.amount), 2) AS DOUBLE) AS revenue
+FROM lines l JOIN products p ON l.product_id = p.product_id
+GROUP BY 1, 2
+"""
+
+PRODUCT_RANK_SQL = f"""
+SELECT *, CAST(RANK() OVER (PARTITION BY sale_date ORDER BY revenue DESC NULLS LAST) AS INTEGER) AS revenue_rank
+FROM ({DAILY_PRODUCT_SALES_SQL})
+"""
+
+TOP_N_WITH_TIES_SQL = f"""
+SELECT * FROM (
+    SELECT *, CAST(RANK() OVER (PARTITION BY sale_date ORDER BY units DESC NULLS LAST) AS INTEGER) AS unit_rank
+    FROM ({DAILY_PRODUCT_SALES_SQL})
+) WHERE unit_rank <= 10
+"""
+
+TRAILING_STATS_SQL = f"""
+SELECT store_id, sale_date, revenue, trailing_mean, trailing_stddev FROM ({STORE_OUTLIERS_SQL})
+"""
