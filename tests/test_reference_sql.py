@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from shopfloor.plans import analytics, curated, jobs, reports
@@ -65,3 +67,13 @@ CASES = {
 def test_matches_reference_sql(spark, sf01, name):
     query, sql = CASES[name]
     assert_same(query(spark, sf01), sql, sf01)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql_on_odd_rows(spark, data_dir, name):
+    """The small copy of the tables with extra nulls, repeated rows and repeated keys."""
+    odd = os.path.join(data_dir, "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd-rows tables next to the scale folders")
+    query, sql = CASES[name]
+    assert_same(query(spark, odd), sql, odd)
