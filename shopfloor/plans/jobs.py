@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.functions.money import CENTS
 from shopfloor.plans import reports
+from shopfloor.schemas import ORDER_ITEMS_CSV, ORDERS_CSV, PRODUCTS
 from shopfloor.sources.csv_io import read_csv, write_csv
 from shopfloor.sources.lake import lake_paths, new_work_folder, write_report
 from shopfloor.sources.tables import RetailTables, read_table
@@ -29,14 +30,31 @@ from shopfloor.sources.uploads import typed_uploads, validate_records
 JOB_INPUTS = ("products", "order_headers", "order_items")
 
 
-def compute_reports(spark: SparkSession, raw_root: str) -> dict[str, DataFrame]:
+def read_raw_csv(spark: SparkSession, raw_root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Order headers, order lines and products from a raw zone of CSV tables (as `generate` writes them).
+
+    Each table is a folder `<name>` or a file `<name>.csv`; headers come from
+    the `orders` table. CSV loads carry no load time, so loaded_at is null.
+    """
+    base = raw_root.rstrip("/")
+    no_load_time = F.lit(None).cast("timestamp").alias("loaded_at")
+    headers = read_csv(spark, f"{base}/{{orders,orders.csv}}", ORDERS_CSV).select("*", no_load_time)
+    items = read_csv(spark, f"{base}/{{order_items,order_items.csv}}", ORDER_ITEMS_CSV).select("*", no_load_time)
+    products = read_csv(spark, f"{base}/{{products,products.csv}}", PRODUCTS)
+    return headers, items, products
+
+
+def compute_reports(spark: SparkSession, raw_root: str, raw_format: str = "parquet") -> dict[str, DataFrame]:
     """The three reports over the raw tables, in published order.
 
     All three inputs are bound before anything is computed, so a missing
     table fails here, before any folder is written.
     """
-    tables = {name: read_table(spark, raw_root, name) for name in JOB_INPUTS}
-    headers, items, products = tables["order_headers"], tables["order_items"], tables["products"]
+    if raw_format == "csv":
+        headers, items, products = read_raw_csv(spark, raw_root)
+    else:
+        tables = {name: read_table(spark, raw_root, name) for name in JOB_INPUTS}
+        headers, items, products = tables["order_headers"], tables["order_items"], tables["products"]
     return {
         "top_products_daily": reports.in_report_order(
             reports.top_products_daily(headers, items), "top_products_daily"
@@ -66,18 +84,18 @@ def report_totals(spark: SparkSession, analytics_root: str) -> DataFrame:
     return out
 
 
-def run_reports(spark: SparkSession, raw_root: str, analytics_root: str) -> DataFrame:
+def run_reports(spark: SparkSession, raw_root: str, analytics_root: str, raw_format: str = "parquet") -> DataFrame:
     """Compute and publish the three reports; return their totals as read back."""
-    computed = compute_reports(spark, raw_root)
+    computed = compute_reports(spark, raw_root, raw_format)
     for name, df in computed.items():
         write_report(df, f"{analytics_root.rstrip('/')}/{name}")
     return report_totals(spark, analytics_root)
 
 
-def run_reports_in_lake(spark: SparkSession, root: str) -> DataFrame:
+def run_reports_in_lake(spark: SparkSession, root: str, raw_format: str = "parquet") -> DataFrame:
     """The job over a lake root: raw tables under `<root>/raw`, reports under `<root>/analytics`."""
     raw, analytics = lake_paths(root)
-    return run_reports(spark, raw, analytics)
+    return run_reports(spark, raw, analytics, raw_format)
 
 
 def run_reports_at(spark: SparkSession, root: str, analytics_root: str | None = None) -> DataFrame:

@@ -3,8 +3,9 @@
 Reads never infer a schema. Fields are bound by position, quoted fields may
 hold commas, and a doubled quote inside quotes stands for one quote (the
 `escape='"'` option), which is how the standard CSV dialect writes them.
-Empty strings and nulls are kept apart on the round trip by quoting empty
-strings and writing null as an empty field.
+Empty strings and nulls are kept apart on the round trip: null is written
+as an empty field and an empty string as "" (quoted). On reading, an
+unquoted empty field is null and a quoted empty field is the empty string.
 """
 
 from __future__ import annotations
@@ -27,6 +28,9 @@ CSV_OPTIONS = {
 }
 
 
+_UNQUOTED_EMPTY = "\u0000"
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a table as CSV files with a header row, replacing the folder's contents."""
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
@@ -34,5 +38,7 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read CSV files with a header row and the declared schema; bad fields become null."""
-    read_options = {**CSV_OPTIONS, "emptyValue": "", "mode": "PERMISSIVE"}
+    # The parser hands unquoted empty fields over as `nullValue` and quoted
+    # ones as `emptyValue`; a marker that text never holds keeps them apart.
+    read_options = {**CSV_OPTIONS, "emptyValue": "", "nullValue": _UNQUOTED_EMPTY, "mode": "PERMISSIVE"}
     return spark.read.schema(schema).options(**read_options).csv(path)
