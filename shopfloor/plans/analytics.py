@@ -273,28 +273,22 @@ def revenue_reconciliation(headers: DataFrame, items: DataFrame, products: DataF
 
     Every level is rounded per group and then summed per month, so the
     differences expose rounding and the lines the category report drops.
+    The lines are first summed exactly per (day, store, product), the finest
+    grain any level needs; exact sums add up, so every level is rolled up
+    from that one aggregate and the join of the fact tables runs once.
     """
-    lines = joins.order_lines(headers, items).withColumn("sale_month", month_label("order_date"))
-    line_level = lines.groupBy("sale_month").agg(money_sum("amount").alias("line_revenue"))
-    product_day = (
-        lines.groupBy("sale_month", "order_date", "product_id")
-        .agg(money_sum("amount").alias("r"))
-        .groupBy("sale_month")
-        .agg(F.sum("r").cast(CENTS).alias("product_day_revenue"))
-    )
-    store_day = (
-        lines.groupBy("sale_month", "order_date", "store_id")
-        .agg(money_sum("amount").alias("r"))
-        .groupBy("sale_month")
-        .agg(F.sum("r").cast(CENTS).alias("store_day_revenue"))
-    )
-    category = (
-        joins.with_category(lines.drop("sale_month"), products)
-        .groupBy("sale_month", "category")
-        .agg(money_sum("amount").alias("r"))
-        .groupBy("sale_month")
-        .agg(F.sum("r").cast(CENTS).alias("category_revenue"))
-    )
+    lines = joins.order_lines(headers, items)
+    grain = lines.groupBy("order_date", "store_id", "product_id").agg(F.sum("amount").alias("amount"))
+    grain = grain.withColumn("sale_month", month_label("order_date"))
+
+    def level(keys: list[str], name: str, source: DataFrame = grain) -> DataFrame:
+        rounded = source.groupBy("sale_month", *keys).agg(money_sum("amount").alias("r"))
+        return rounded.groupBy("sale_month").agg(F.sum("r").cast(CENTS).alias(name))
+
+    line_level = grain.groupBy("sale_month").agg(money_sum("amount").alias("line_revenue"))
+    product_day = level(["order_date", "product_id"], "product_day_revenue")
+    store_day = level(["order_date", "store_id"], "store_day_revenue")
+    category = level(["category"], "category_revenue", grain.join(products.select("product_id", "category"), "product_id"))
     out = line_level
     for part in (product_day, store_day, category):
         part = part.withColumnRenamed("sale_month", "_month")

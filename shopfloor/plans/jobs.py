@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.functions.money import CENTS
+from shopfloor.operators import joins
 from shopfloor.plans import reports
 from shopfloor.schemas import ORDER_ITEMS_CSV, ORDERS_CSV, PRODUCTS
 from shopfloor.sources.csv_io import read_csv, write_csv
@@ -44,25 +45,34 @@ def read_raw_csv(spark: SparkSession, raw_root: str) -> tuple[DataFrame, DataFra
     return headers, items, products
 
 
-def compute_reports(spark: SparkSession, raw_root: str, raw_format: str = "parquet") -> dict[str, DataFrame]:
+def compute_reports(
+    spark: SparkSession, raw_root: str, raw_format: str = "parquet", work_folder: str | None = None
+) -> dict[str, DataFrame]:
     """The three reports over the raw tables, in published order.
 
     All three inputs are bound before anything is computed, so a missing
-    table fails here, before any folder is written.
+    table fails here, before any folder is written. All three reports start
+    from the same header-line join; with `work_folder` the join's narrowed
+    output is written there once (a table in the shared folder) and the three
+    reports read it, instead of shuffling both fact tables three times.
     """
     if raw_format == "csv":
         headers, items, products = read_raw_csv(spark, raw_root)
     else:
         tables = {name: read_table(spark, raw_root, name) for name in JOB_INPUTS}
         headers, items, products = tables["order_headers"], tables["order_items"], tables["products"]
+    lines = joins.order_lines(headers, items)
+    if work_folder:
+        lines.write.mode("overwrite").parquet(work_folder)
+        lines = spark.read.parquet(work_folder)
     return {
         "top_products_daily": reports.in_report_order(
-            reports.top_products_daily(headers, items), "top_products_daily"
+            reports.top_products_daily_from_lines(lines), "top_products_daily"
         ),
         "category_monthly": reports.in_report_order(
-            reports.category_monthly(headers, items, products), "category_monthly"
+            reports.category_monthly_from_lines(joins.with_category(lines, products)), "category_monthly"
         ),
-        "store_outliers": reports.in_report_order(reports.store_outliers(headers, items), "store_outliers"),
+        "store_outliers": reports.in_report_order(reports.store_outliers_from_lines(lines), "store_outliers"),
     }
 
 
@@ -86,7 +96,7 @@ def report_totals(spark: SparkSession, analytics_root: str) -> DataFrame:
 
 def run_reports(spark: SparkSession, raw_root: str, analytics_root: str, raw_format: str = "parquet") -> DataFrame:
     """Compute and publish the three reports; return their totals as read back."""
-    computed = compute_reports(spark, raw_root, raw_format)
+    computed = compute_reports(spark, raw_root, raw_format, new_work_folder(spark, "order_lines"))
     for name, df in computed.items():
         write_report(df, f"{analytics_root.rstrip('/')}/{name}")
     return report_totals(spark, analytics_root)
