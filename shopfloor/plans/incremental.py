@@ -35,6 +35,9 @@ from shopfloor.plans import reports
 from shopfloor.sources.versioned import VERSION, VersionedTable
 
 LOAD_DATE = "load_date"
+# Target tables fold their versions into a base snapshot once a run leaves
+# this many versions after the newest base (and during long refresh runs).
+COMPACT_EVERY = 30
 _LOAD_DATE_IN_PATH = re.compile(r"/load_date=(\d{4}-\d{2}-\d{2})/")
 
 
@@ -87,6 +90,7 @@ def merge_order_loads(spark: SparkSession, landing: str, curated: str, batches_p
             F.max_by(F.struct(*[c for c in batch.columns if c not in ("order_id", VERSION)]), "loaded_at").alias("_row")
         )
         table.write_versions(winners.select(VERSION, "order_id", "_row.*"))
+    table.compact_every(COMPACT_EVERY)
     return table
 
 
@@ -99,6 +103,7 @@ def merge_item_loads(spark: SparkSession, landing: str, curated: str, batches_pe
         batch = read_loads(loads, step[0], step[-1]).withColumn(VERSION, version_of_load_date()).drop(LOAD_DATE)
         # Each load date of the step is merged as its own version, in one job.
         table.write_versions(batch.dropDuplicates([VERSION, "order_item_id"]))
+    table.compact_every(COMPACT_EVERY)
     return table
 
 
@@ -153,6 +158,7 @@ def refresh_top_products(
         report.write_version(reports.top_products_daily_from_lines(lines, n), version)
 
     _refresh(spark, header_landing, item_landing, progress, batches_per_step, apply_step)
+    report.compact_every(COMPACT_EVERY)
     return report
 
 
@@ -194,6 +200,8 @@ def refresh_store_outliers(
             ),
             version,
         )
+        for table in (daily, report):
+            table.compact_every(COMPACT_EVERY)
 
     _refresh(spark, header_landing, item_landing, progress, batches_per_step, apply_step)
     return report

@@ -90,3 +90,17 @@ def test_replace_rule_drops_rows_a_group_no_longer_has(spark):
     table.write_version(spark.createDataFrame([(1, "a")], "day int, item string"), 2)
     assert sorted(tuple(r) for r in table.current().collect()) == [(1, "a"), (2, "c")]
     assert table.current().where(F.col("day").isNull()).count() == 0
+
+
+def test_compaction_keeps_the_state_and_hides_replays_below_it(spark):
+    table = VersionedTable(spark, new_work_folder(spark, "compact"), keys=["k"], rule="latest", order_by="t")
+    schema = "k int, t int, v string"
+    table.write_version(spark.createDataFrame([(1, 1, "a"), (2, 1, "b")], schema), 1)
+    table.write_version(spark.createDataFrame([(1, 2, "c")], schema), 2)
+    before = sorted(tuple(r) for r in table.current().collect())
+    table.compact()
+    assert sorted(tuple(r) for r in table.current().collect()) == before == [(1, 2, "c"), (2, 1, "b")]
+    # A replay of an old version after compaction changes nothing; newer versions still apply.
+    table.write_version(spark.createDataFrame([(3, 0, "old")], schema), 1)
+    table.write_version(spark.createDataFrame([(2, 5, "d")], schema), 3)
+    assert sorted(tuple(r) for r in table.current().collect()) == [(1, 2, "c"), (2, 5, "d")]
