@@ -30,43 +30,45 @@ def top_n_per_group(df: DataFrame, keys: Sequence[str], by: str, n: int = 10, ou
     return rank_within(df, keys, by, out).where(F.col(out) <= F.lit(n))
 
 
-def _half_up_sqrt(numerator: Column, denominator: Column) -> Column:
-    """sqrt(numerator / denominator) rounded half up to a whole number, exactly.
-
-    A double square root picks the candidate k; exact integer comparisons
-    (k = 0 or (2k - 1)^2 * d <= 4 * n, and 4 * n < (2k + 1)^2 * d) then move
-    it by one where the double landed on the wrong side of a half, so values
-    a hair below a half cent are not rounded up.
-    """
-    whole = DecimalType(38, 0)
-    guess = F.floor(F.sqrt(numerator.cast("double") / denominator.cast("double")) + F.lit(0.5)).cast(whole)
-    four_n = numerator * 4
-    below = (guess * 2 - 1) * (guess * 2 - 1) * denominator
-    above = (guess * 2 + 1) * (guess * 2 + 1) * denominator
-    return (
-        F.when((guess >= 1) & (below > four_n), guess - 1)
-        .when(above <= four_n, guess + 1)
-        .otherwise(guess)
-        .cast(whole)
-    )
-
-
-def _baseline_columns(value: Column, frame) -> tuple[Column, Column]:
-    """Mean and sample deviation of the frame's non-null values, rounded half up to cents.
+def _with_baseline(df: DataFrame, value: str, frame, mean_col: str, stddev_col: str) -> DataFrame:
+    """Add the mean and sample deviation of the frame's non-null values, rounded half up to cents.
 
     Both are computed exactly from the count, sum and sum of squares of the
-    values in whole cents: the mean by integer division rounded half up, the
-    deviation by an exact half-up square root of the sample variance.
+    values in whole cents. The mean is an integer division rounded half up.
+    For the deviation a double square root of the sample variance picks a
+    candidate k, and exact integer comparisons (k = 0 or (2k - 1)^2 * d <=
+    4 * v, and 4 * v < (2k + 1)^2 * d, for variance v / d) move it by one
+    where the double landed on the wrong side of a half cent.
+
+    Intermediate results are separate columns so that each is computed once
+    per row rather than repeated inside one large expression.
     """
     whole = DecimalType(38, 0)
-    cents = (value * 100).cast(whole)
-    n = F.count(cents).over(frame).cast(whole)
-    s1 = F.sum(cents).over(frame).cast(whole)
-    s2 = F.sum(cents * cents).over(frame).cast(whole)
-    mean = (ratio_half_up(s1, n, places=0) / F.lit(100)).cast(CENTS)
-    spread = _half_up_sqrt(n * s2 - s1 * s1, n * (n - 1))
-    stddev = F.when(n >= 2, spread / F.lit(100)).otherwise(F.lit(0)).cast(CENTS)
-    return mean, stddev
+    cents = (F.col(value).cast(CENTS) * 100).cast(whole)
+    staged = df.select(
+        "*",
+        F.count(cents).over(frame).cast(whole).alias("_n"),
+        F.sum(cents).over(frame).cast(whole).alias("_s1"),
+        F.sum(cents * cents).over(frame).cast(whole).alias("_s2"),
+    )
+    n, s1 = F.col("_n"), F.col("_s1")
+    staged = staged.select(
+        "*",
+        (n * F.col("_s2") - s1 * s1).alias("_v"),
+        (n * (n - 1)).alias("_d"),
+        ratio_half_up(s1, n, places=0).alias("_mean_cents"),
+    )
+    guess = F.floor(F.sqrt(F.col("_v").cast("double") / F.col("_d").cast("double")) + F.lit(0.5)).cast(whole)
+    staged = staged.withColumn("_k", F.when(n >= 2, guess))
+    k, v4, d = F.col("_k"), F.col("_v") * 4, F.col("_d")
+    below = (k * 2 - 1) * (k * 2 - 1) * d
+    above = (k * 2 + 1) * (k * 2 + 1) * d
+    exact_k = F.when((k >= 1) & (below > v4), k - 1).when(above <= v4, k + 1).otherwise(k)
+    return staged.select(
+        *df.columns,
+        (F.col("_mean_cents") / F.lit(100)).cast(CENTS).alias(mean_col),
+        F.coalesce(exact_k / F.lit(100), F.lit(0)).cast(CENTS).alias(stddev_col),
+    )
 
 
 def trailing_stats(
@@ -85,8 +87,7 @@ def trailing_stats(
     null for an empty frame and the deviation is 0 below two values.
     """
     frame = Window.partitionBy(*keys).orderBy(F.col(order).asc_nulls_first()).rowsBetween(-rows, -1)
-    mean, stddev = _baseline_columns(F.col(value).cast(CENTS), frame)
-    return df.select("*", mean.alias(mean_col), stddev.alias(stddev_col))
+    return _with_baseline(df, value, frame, mean_col, stddev_col)
 
 
 def calendar_trailing_stats(
@@ -104,5 +105,4 @@ def calendar_trailing_stats(
         .orderBy(F.unix_date(F.col(date_col)))
         .rangeBetween(-days, -1)
     )
-    mean, stddev = _baseline_columns(F.col(value).cast(CENTS), frame)
-    return df.select("*", mean.alias(mean_col), stddev.alias(stddev_col))
+    return _with_baseline(df, value, frame, mean_col, stddev_col)
