@@ -303,6 +303,60 @@ def revenue_reconciliation(headers: DataFrame, items: DataFrame, products: DataF
     )
 
 
+def category_outliers_daily(
+    headers: DataFrame, items: DataFrame, products: DataFrame, rows: int = 30, k: int = 2
+) -> DataFrame:
+    """Per category (as stored) and day: revenue against the category's trailing `rows`-row baseline.
+
+    The category counterpart of the store and product outlier reports: lines
+    of unknown products drop, null categories and days form their own groups.
+    """
+    lines = joins.with_category(joins.order_lines(headers, items), products)
+    daily = lines.groupBy("category", F.col("order_date").alias("sale_date")).agg(
+        money_sum("amount").alias("revenue")
+    )
+    flagged = reports.outlier_flags(daily, ["category"], rows, k)
+    return flagged.select(
+        "category",
+        "sale_date",
+        _dbl("revenue"),
+        _dbl("trailing_mean"),
+        _dbl("trailing_stddev"),
+        "is_outlier",
+    )
+
+
+def store_day_gaps(headers: DataFrame, items: DataFrame) -> DataFrame:
+    """Per store: its first and last sales day, days with and without sales, and the longest gap.
+
+    Shows how far back a 30-row baseline reaches for each store: the more
+    days without sales, the more calendar days its 30 rows span.
+    """
+    days = (
+        joins.order_lines(headers, items)
+        .where(F.col("order_date").isNotNull())
+        .select("store_id", F.col("order_date").alias("sale_date"))
+        .distinct()
+    )
+    previous = F.lag("sale_date").over(Window.partitionBy("store_id").orderBy("sale_date"))
+    gaps = days.withColumn("_gap", F.datediff("sale_date", previous) - 1)
+    out = gaps.groupBy("store_id").agg(
+        F.min("sale_date").alias("first_sale_date"),
+        F.max("sale_date").alias("last_sale_date"),
+        F.count(F.lit(1)).alias("active_days"),
+        F.coalesce(F.max("_gap"), F.lit(0)).cast("long").alias("longest_gap_days"),
+    )
+    calendar = (F.datediff("last_sale_date", "first_sale_date") + 1).cast("long")
+    return out.select(
+        "store_id",
+        "first_sale_date",
+        "last_sale_date",
+        "active_days",
+        (calendar - F.col("active_days")).alias("days_without_sales"),
+        "longest_gap_days",
+    )
+
+
 # ---------------------------------------------------------------- root-level entry points
 
 
@@ -393,6 +447,16 @@ def outlier_summary_at(spark, root):
     return outlier_summary(t.order_headers, t.order_items)
 
 
+def category_outliers_daily_at(spark, root):
+    t = _t(spark, root)
+    return category_outliers_daily(t.order_headers, t.order_items, t.products)
+
+
+def store_day_gaps_at(spark, root):
+    t = _t(spark, root)
+    return store_day_gaps(t.order_headers, t.order_items)
+
+
 def revenue_reconciliation_at(spark, root):
     t = _t(spark, root)
     return revenue_reconciliation(t.order_headers, t.order_items, t.products)
@@ -665,3 +729,24 @@ LEFT JOIN product_day p ON l.sale_month IS NOT DISTINCT FROM p.sale_month
 LEFT JOIN store_day s ON l.sale_month IS NOT DISTINCT FROM s.sale_month
 LEFT JOIN category c ON l.sale_month IS NOT DISTINCT FROM c.sale_month
 """
+
+CATEGORY_OUTLIERS_DAILY_SQL = _outliers_sql(
+    f"""WITH {_LINES} SELECT p.category, l.order_date AS sale_date,
+        CAST(ROUND(SUM(l.amount), 2) * 100 AS BIGINT) AS cents
+        FROM lines l JOIN products p ON l.product_id = p.product_id GROUP BY p.category, l.order_date""",
+    "category",
+    "ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING",
+)
+
+STORE_DAY_GAPS_SQL = f"""
+WITH {_LINES},
+days AS (SELECT DISTINCT store_id, order_date AS sale_date FROM lines WHERE order_date IS NOT NULL),
+gaps AS (
+    SELECT *, datediff('day', LAG(sale_date) OVER (PARTITION BY store_id ORDER BY sale_date), sale_date) - 1 AS gap
+    FROM days
+)
+SELECT store_id, MIN(sale_date) AS first_sale_date, MAX(sale_date) AS last_sale_date, COUNT(*) AS active_days,
+       datediff('day', MIN(sale_date), MAX(sale_date)) + 1 - COUNT(*) AS days_without_sales,
+       COALESCE(MAX(gap), 0) AS longest_gap_days
+FROM gaps GROUP BY store_id
+"""

@@ -50,6 +50,8 @@ CASES = {
         analytics.curated_top_products_daily_at,
         analytics.CURATED_TOP_PRODUCTS_DAILY_SQL,
     ),
+    "category_outliers_daily": (analytics.category_outliers_daily_at, analytics.CATEGORY_OUTLIERS_DAILY_SQL),
+    "store_day_gaps": (analytics.store_day_gaps_at, analytics.STORE_DAY_GAPS_SQL),
     "latest_order_headers": (curated.latest_order_headers_at, curated.LATEST_ORDER_HEADERS_SQL),
     "dedupe_order_items": (curated.dedupe_order_items_at, curated.DEDUPE_ORDER_ITEMS_SQL),
     "dedupe_customers": (curated.dedupe_customers_at, curated.DEDUPE_CUSTOMERS_SQL),
