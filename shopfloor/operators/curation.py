@@ -23,15 +23,17 @@ def latest_order_headers(headers: DataFrame, with_history: bool = True) -> DataF
     """Current state of every order: its most recently loaded header.
 
     With `with_history`, adds `versions` (distinct load times seen) and
-    `first_loaded_at` (the earliest).
+    `first_loaded_at` (the earliest). Rows equal in order and load time are
+    copies, so they are collapsed first on both keys; the per-order step then
+    only combines a count, a minimum and a latest row, which Spark
+    pre-aggregates inside each task however many versions an order has.
     """
     cols = [c for c in headers.columns if c != "order_id"]
+    if with_history:
+        headers = headers.dropDuplicates(["order_id", "loaded_at"])
     measures = [F.max_by(F.struct(*cols), F.col("loaded_at")).alias("_row")]
     if with_history:
-        measures += [
-            F.count_distinct("loaded_at").alias("versions"),
-            F.min("loaded_at").alias("first_loaded_at"),
-        ]
+        measures += [F.count(F.lit(1)).alias("versions"), F.min("loaded_at").alias("first_loaded_at")]
     latest = headers.groupBy("order_id").agg(*measures)
     extra = ["versions", "first_loaded_at"] if with_history else []
     return latest.select("order_id", *[F.col("_row")[c].alias(c) for c in cols], *extra)

@@ -36,13 +36,22 @@ def store_city_monthly(headers: DataFrame, items: DataFrame, stores: DataFrame)
 
 
 def customer_totals(headers: DataFrame, items: DataFrame) -> DataFrame:
-    """Lifetime orders, revenue and first and last purchase day per known customer id."""
+    """Lifetime orders, revenue and first and last purchase day per known customer id.
+
+    Lines are first summed per (customer, order), a shuffle on both keys that
+    spreads even a customer holding a large share of all orders; the
+    per-customer step then only combines counts, sums and extremes, which
+    Spark pre-aggregates inside each task.
+    """
     lines = joins.order_lines(headers, items).where(F.col("customer_id").isNotNull())
-    out = lines.groupBy("customer_id").agg(
-        F.count_distinct("order_id").alias("order_count"),
+    per_order = lines.groupBy("customer_id", "order_id").agg(
+        F.sum("amount").alias("amount"), F.min("order_date").alias("first"), F.max("order_date").alias("last")
+    )
+    out = per_order.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("order_count"),
         money_sum("amount").alias("revenue"),
-        F.min("order_date").alias("first_order_date"),
-        F.max("order_date").alias("last_order_date"),
+        F.min("first").alias("first_order_date"),
+        F.max("last").alias("last_order_date"),
     )
     return out.select("customer_id", "order_count", _dbl("revenue"), "first_order_date", "last_order_date")
 
@@ -74,11 +83,17 @@ def signup_cohorts(customers: DataFrame, headers: DataFrame, items: DataFrame) -
 def basket_sizes(headers: DataFrame, items: DataFrame) -> DataFrame:
     """Number of orders by distinct lines per order (0 for orders without lines).
 
-    Both sides are reduced to one row per order before the join, and the join
-    and the distinct count share the same shuffle on order_id.
+    Distinct (order, line) pairs are found first with a shuffle on both keys,
+    so an order with a very large number of lines is spread over many tasks;
+    counting them per order is then combined inside each task.
     """
     orders = headers.select("order_id").distinct()
-    lines = items.groupBy("order_id").agg(F.count_distinct("order_item_id").alias("line_count"))
+    lines = (
+        items.select("order_id", "order_item_id")
+        .distinct()
+        .groupBy("order_id")
+        .agg(F.count(F.lit(1)).alias("line_count"))
+    )
     sized = orders.join(lines, "order_id", "left").select(
         F.coalesce(F.col("line_count"), F.lit(0)).cast("long").alias("line_count")
     )
@@ -181,10 +196,16 @@ def payment_mix_by_store(headers: DataFrame) -> DataFrame:
 
 
 def store_rank_monthly(headers: DataFrame, items: DataFrame) -> DataFrame:
-    """Stores ranked by revenue within each month, ties sharing a rank, null revenue last."""
-    lines = joins.order_lines(headers, items)
-    monthly = lines.groupBy(month_label("order_date").alias("sale_month"), "store_id").agg(
-        money_sum("amount").alias("revenue"), F.count_distinct("order_id").alias("order_count")
+    """Stores ranked by revenue within each month, ties sharing a rank, null revenue last.
+
+    Lines are summed per (month, store, order) first, so the distinct order
+    count of a store holding a large share of all orders is spread over many
+    tasks before the per-store step combines it.
+    """
+    lines = joins.order_lines(headers, items).withColumn("sale_month", month_label("order_date"))
+    per_order = lines.groupBy("sale_month", "store_id", "order_id").agg(F.sum("amount").alias("amount"))
+    monthly = per_order.groupBy("sale_month", "store_id").agg(
+        money_sum("amount").alias("revenue"), F.count(F.lit(1)).alias("order_count")
     )
     ranked = windows.rank_within(monthly, ["sale_month"], "revenue", "store_rank")
     return ranked.select("sale_month", "store_id", _dbl("revenue"), "order_count", "store_rank")
