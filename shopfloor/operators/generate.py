@@ -146,5 +146,6 @@ def generate_order_items(
             2,
         ),
     )
-    ided, _ = number_gapless(priced, "order_id", ["order_id", "line_no"], "order_item_id")
+    # Every fanned-out line finds its product, so the fan itself sizes the buckets.
+    ided, _ = number_gapless(priced, "order_id", ["order_id", "line_no"], "order_item_id", sizing=fan)
     return _typed(ided, ORDER_ITEMS_CSV)

@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 
 
 def number_gapless(
-    df: DataFrame, bucket_key: str, order: Sequence[str], out: str, rows_per_bucket: int = 1_000_000
+    df: DataFrame,
+    bucket_key: str,
+    order: Sequence[str],
+    out: str,
+    rows_per_bucket: int = 1_000_000,
+    sizing: DataFrame | None = None,
 ) -> tuple[DataFrame, int]:
     """Number the rows 1..N in `order` (which starts with the integer `bucket_key`).
 
@@ -19,8 +24,14 @@ def number_gapless(
     earlier buckets. The bucket sizes are one row per bucket, so the running
     offsets are computed on that small table and broadcast: its row count is
     bounded by the bucket count chosen here. Returns the numbered rows and N.
+
+    `sizing`, when given, is a cheaper DataFrame with the same `bucket_key`
+    values and row count (for example the rows before a join that neither
+    adds nor drops any), used to size the buckets.
     """
-    stats = df.agg(F.min(bucket_key), F.max(bucket_key), F.count(F.lit(1))).first()
+    stats = (sizing if sizing is not None else df).agg(
+        F.min(bucket_key), F.max(bucket_key), F.count(F.lit(1))
+    ).first()
     low, high, total = stats[0], stats[1], int(stats[2])
     if total == 0:
         return df.withColumn(out, F.lit(None).cast("long")), 0

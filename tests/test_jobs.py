@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 import pytest
 
 from shopfloor.plans import jobs, reports
@@ -47,3 +50,28 @@ def test_csv_round_trip_keeps_text_and_nulls(spark):
     df = spark.createDataFrame(rows, "id long, a string, b string")
     back = jobs.csv_roundtrip(spark, df, folder)
     assert sorted(tuple(r) for r in back.collect()) == sorted(rows, key=lambda r: r[0])
+
+
+def test_csv_reads_permissively_by_position(spark, scratch_dir):
+    from shopfloor.schemas import ORDERS_CSV
+    from shopfloor.sources.csv_io import read_csv
+
+    # Made-up order rows with a bad integer, a bad date, a short row, a long row and CRLF endings.
+    text = (
+        "order_id,customer_id,store_id,order_date,payment_method\r\n"
+        "1,3.0,7,2024-01-02,card\r\n"
+        "2,4,8,02/01/2024,\"Logroño, \"\"x\"\"\"\r\n"
+        "3,5\r\n"
+        "4,6,9,2024-01-03,cash,extra\r\n"
+    )
+    folder = scratch_dir.removeprefix("file:")
+    os.makedirs(folder, exist_ok=True)
+    with open(os.path.join(folder, "orders.csv"), "w", encoding="utf-8", newline="") as f:
+        f.write(text)
+    rows = sorted(tuple(r) for r in read_csv(spark, scratch_dir, ORDERS_CSV).collect())
+    assert rows == [
+        (1, None, 7, dt.date(2024, 1, 2), "card"),
+        (2, 4, 8, None, 'Logroño, "x"'),
+        (3, 5, None, None, None),
+        (4, 6, 9, dt.date(2024, 1, 3), "cash"),
+    ]
