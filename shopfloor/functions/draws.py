@@ -35,3 +35,14 @@ def draw_cents(low_cents: int, high_cents: int, seed: int, tag: str, *keys: Colu
     return (draw_int(low_cents, high_cents, seed, tag, *keys).cast("decimal(20,0)") / F.lit(100)).cast(
         "decimal(18,2)"
     )
+
+
+def draw_real(low: float, high: float, seed: int, tag: str, *keys: Column) -> Column:
+    """Uniform real number in [low, high) (53 bits of the row's hash)."""
+    unit = F.shiftrightunsigned(draw_hash(seed, tag, *keys), 11).cast("double") / F.lit(float(2**53))
+    return F.lit(float(low)) + unit * F.lit(float(high) - float(low))
+
+
+def draw_date(start: str, days: int, seed: int, tag: str, *keys: Column) -> Column:
+    """`start` (yyyy-MM-dd) plus a uniform whole number of days from 0 to `days`, both ends included."""
+    return F.date_add(F.lit(start).cast("date"), draw_int(0, days, seed, tag, *keys).cast("int"))

@@ -38,6 +38,11 @@ def to_cents(c: Column | str) -> Column:
     return F.round(_col(c), 2).cast(CENTS)
 
 
+def to_money(c: Column | str) -> Column:
+    """A rounded money value: half up to cents (alias of to_cents for report code)."""
+    return to_cents(c)
+
+
 def money_sum(amount: Column | str = "amount") -> Column:
     """Aggregate: exact sum of amounts rounded half up to cents; null when all are null."""
     return to_cents(F.sum(_col(amount)))
@@ -63,6 +68,11 @@ def ratio_half_up(numerator: Column | str, denominator: Column | str, places: in
     return F.when(den > 0, (signed / F.lit(10**places)).cast(DecimalType(38, places)))
 
 
+def average_ticket(revenue: Column | str = "revenue", orders: Column | str = "order_count") -> Column:
+    """Rounded revenue over the number of distinct orders, rounded half up to cents."""
+    return ratio_half_up(revenue, orders)
+
+
 def to_money_double(c: Column | str) -> Column:
     """A rounded decimal as the double published in reports."""
     return _col(c).cast("double")

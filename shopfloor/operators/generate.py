@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from shopfloor.functions.draws import draw_cents, draw_choice, draw_int
+from shopfloor.functions.draws import draw_cents, draw_choice, draw_date, draw_int
 from shopfloor.operators.numbering import number_gapless
 from shopfloor.schemas import CUSTOMERS, ORDER_ITEMS_CSV, ORDERS_CSV, PRODUCTS, STORES
 
@@ -67,9 +67,7 @@ def generate_customers(spark: SparkSession, n: int = 500, seed: int = DEFAULT_SE
         "customer_id",
         F.concat(F.lit("cliente"), key.cast("string"), F.lit("@email.com")).alias("email"),
         draw_choice(CITIES, seed, "customer_city", key).alias("city"),
-        F.date_add(F.lit(SIGNUP_START).cast("date"), draw_int(0, DATE_SPAN_DAYS, seed, "signup", key).cast("int")).alias(
-            "signup_date"
-        ),
+        draw_date(SIGNUP_START, DATE_SPAN_DAYS, seed, "signup", key).alias("signup_date"),
     )
     return _typed(out, CUSTOMERS)
 
@@ -94,9 +92,7 @@ def generate_orders(
     key = F.col("order_id")
     orders = _ids(spark, n, "order_id").select(
         "order_id",
-        F.date_add(F.lit(ORDER_START).cast("date"), draw_int(0, DATE_SPAN_DAYS, seed, "order_date", key).cast("int")).alias(
-            "order_date"
-        ),
+        draw_date(ORDER_START, DATE_SPAN_DAYS, seed, "order_date", key).alias("order_date"),
         draw_choice(PAYMENT_METHODS, seed, "payment", key).alias("payment_method"),
     )
     orders = _pick(customers, orders, "customer_id", "_customer_pos", seed, "order_customer", "order_id")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.functions.calendar import month_label
 from shopfloor.functions.labels import clean_label
-from shopfloor.functions.money import CENTS, exceeds_baseline, line_amount, money_sum, ratio_half_up
+from shopfloor.functions.money import CENTS, average_ticket, exceeds_baseline, line_amount, money_sum
 from shopfloor.operators import aggregates, curation, joins, windows
 from shopfloor.plans import reports
 from shopfloor.sources.tables import RetailTables
@@ -221,7 +221,7 @@ def payment_method_monthly(headers: DataFrame, items: DataFrame) -> DataFrame:
         "order_count",
         "unique_customers",
         _dbl("revenue"),
-        ratio_half_up("revenue", "order_count").cast("double").alias("avg_ticket"),
+        average_ticket("revenue", "order_count").cast("double").alias("avg_ticket"),
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.operators import generate
 from shopfloor.schemas import CUSTOMERS, ORDER_ITEMS_CSV, ORDERS_CSV, PRODUCTS, STORES
-from shopfloor.sources.csv_io import read_csv, write_csv
+from shopfloor.sources.csv_io import read_table_csv, write_csv, write_table
 from shopfloor.sources.tables import RetailTables
 
 GENERATED_SCHEMAS = {
@@ -56,9 +56,9 @@ def generate_dataset(
         "order_items": item_df,
     }
     for name, df in tables.items():
-        write_csv(df, f"{base}/{name}")
+        write_table(df, base, name)
     counts = [
-        read_csv(spark, f"{base}/{name}", GENERATED_SCHEMAS[name]).agg(
+        read_table_csv(spark, base, name, GENERATED_SCHEMAS[name]).agg(
             F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count")
         )
         for name in tables

@@ -23,7 +23,7 @@ from shopfloor.functions.money import CENTS
 from shopfloor.operators import joins
 from shopfloor.plans import reports
 from shopfloor.schemas import ORDER_ITEMS_CSV, ORDERS_CSV, PRODUCTS
-from shopfloor.sources.csv_io import read_csv, write_csv
+from shopfloor.sources.csv_io import read_csv, read_table_csv, write_csv
 from shopfloor.sources.lake import lake_paths, new_work_folder, write_report
 from shopfloor.sources.tables import RetailTables, read_table
 from shopfloor.sources.uploads import typed_uploads, validate_records
@@ -37,11 +37,10 @@ def read_raw_csv(spark: SparkSession, raw_root: str) -> tuple[DataFrame, DataFra
     Each table is a folder `<name>` or a file `<name>.csv`; headers come from
     the `orders` table. CSV loads carry no load time, so loaded_at is null.
     """
-    base = raw_root.rstrip("/")
     no_load_time = F.lit(None).cast("timestamp").alias("loaded_at")
-    headers = read_csv(spark, f"{base}/{{orders,orders.csv}}", ORDERS_CSV).select("*", no_load_time)
-    items = read_csv(spark, f"{base}/{{order_items,order_items.csv}}", ORDER_ITEMS_CSV).select("*", no_load_time)
-    products = read_csv(spark, f"{base}/{{products,products.csv}}", PRODUCTS)
+    headers = read_table_csv(spark, raw_root, "orders", ORDERS_CSV).select("*", no_load_time)
+    items = read_table_csv(spark, raw_root, "order_items", ORDER_ITEMS_CSV).select("*", no_load_time)
+    products = read_table_csv(spark, raw_root, "products", PRODUCTS)
     return headers, items, products
 
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopfloor.functions.money import exceeds_baseline, ratio_half_up
+from shopfloor.functions.money import average_ticket, exceeds_baseline
 from shopfloor.operators import aggregates, joins, windows
 from shopfloor.sources.tables import RetailTables
 
@@ -95,7 +95,7 @@ def category_monthly_from_lines(category_lines: DataFrame, category: str = "cate
         "unique_customers",
         "order_count",
         _dbl("revenue"),
-        ratio_half_up("revenue", "order_count").cast("double").alias("avg_ticket"),
+        average_ticket("revenue", "order_count").cast("double").alias("avg_ticket"),
     )
 
 

@@ -42,3 +42,13 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     # ones as `emptyValue`; a marker that text never holds keeps them apart.
     read_options = {**CSV_OPTIONS, "emptyValue": "", "nullValue": _UNQUOTED_EMPTY, "mode": "PERMISSIVE"}
     return spark.read.schema(schema).options(**read_options).csv(path)
+
+
+def write_table(df: DataFrame, root: str, name: str) -> None:
+    """Write a table as CSV with a header row into the folder `<root>/<name>`."""
+    write_csv(df, f"{root.rstrip('/')}/{name}")
+
+
+def read_table_csv(spark: SparkSession, root: str, name: str, schema: StructType) -> DataFrame:
+    """Read the CSV table `name` under `root`: a folder `<name>` or a single file `<name>.csv`."""
+    return read_csv(spark, f"{root.rstrip('/')}/{{{name},{name}.csv}}", schema)
