@@ -1,10 +1,13 @@
 """Incremental maintenance as daily loads arrive.
 
 Loads land in a folder partitioned by `load_date` (the UTC day the rows were
-loaded). Each load date is one batch, applied in ascending order; what was
-applied is recorded in the target tables themselves (see
-sources.versioned), so re-applying a batch changes nothing and a stopped run
-resumes from the first batch not yet applied.
+loaded), or in files that carry `load_date` as a column, sorted by it so that
+Parquet statistics skip files outside a batch. Each load date is one batch, applied in ascending order. A step writes its
+result as a version of the target table (see sources.versioned) and then
+records its load dates in `<target>_applied`; load dates already recorded
+are skipped, so re-applying a batch changes nothing, and a run stopped
+midway resumes from the first batch not yet recorded (a step stopped
+between its write and its record is applied again with the same result).
 
 * merge_order_loads: upsert order headers into a curated table, latest
   version of each order winning.
@@ -47,20 +50,23 @@ def open_landing(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def landing_dates(loads: DataFrame) -> list[dt.date]:
-    """The load dates present in a landing folder, ascending (from its file listing, no Spark job)."""
+    """The load dates present in a landing folder, ascending.
+
+    A folder partitioned by load_date answers from its file listing, without
+    a Spark job; a folder whose files carry load_date as a column answers
+    with a distinct query (one row per load day).
+    """
     files = loads.inputFiles()
-    return sorted({dt.date.fromisoformat(m.group(1)) for f in files if (m := _LOAD_DATE_IN_PATH.search(f))})
+    days = {dt.date.fromisoformat(m.group(1)) for f in files if (m := _LOAD_DATE_IN_PATH.search(f))}
+    if not days and LOAD_DATE in loads.columns:
+        days = {r[0] for r in loads.select(LOAD_DATE).distinct().collect() if r[0] is not None}
+    return sorted(days)
 
 
 def batch_version(day: dt.date) -> int:
     return int(day.strftime("%Y%m%d"))
 
 
-def version_of_load_date() -> F.Column:
-    """The batch version (yyyymmdd as a number) of each landed row."""
-    return F.date_format(F.col(LOAD_DATE), "yyyyMMdd").cast("long")
-
-
 def read_loads(rows: DataFrame, first: dt.date | None, last: dt.date) -> DataFrame:
     """Rows loaded from `first` to `last` (all earlier loads when `first` is None); partition pruned."""
     keep = F.col(LOAD_DATE) <= F.lit(last)
@@ -78,18 +84,30 @@ def _steps(days: list[dt.date], done: set[int], per_step: int) -> Iterator[list[
 # ---------------------------------------------------------------- merges
 
 
+def _applied(spark: SparkSession, target: str) -> VersionedTable:
+    """One row per applied load date, written after the step that applied it."""
+    return VersionedTable(spark, f"{target}_applied", keys=["batch"], rule="first")
+
+
+def _record(spark: SparkSession, progress: VersionedTable, step: list[dt.date]) -> None:
+    rows = spark.createDataFrame([(batch_version(d), batch_version(d)) for d in step], f"batch long, {VERSION} long")
+    progress.write_versions(rows)
+
+
 def merge_order_loads(spark: SparkSession, landing: str, curated: str, batches_per_step: int = 1) -> VersionedTable:
-    """Merge every pending load of order headers into the curated orders table."""
+    """Merge every pending load of order headers into the curated orders table.
+
+    A step writes the latest version of each order it holds as one table
+    version, then records its load dates as applied; a step stopped before
+    the record is simply applied again, with the same result.
+    """
     table = VersionedTable(spark, curated, keys=["order_id"], rule="latest", order_by="loaded_at")
-    done = set(table.committed_versions())
+    progress = _applied(spark, curated)
     loads = open_landing(spark, landing)
-    for step in _steps(landing_dates(loads), done, batches_per_step):
-        batch = read_loads(loads, step[0], step[-1]).withColumn(VERSION, version_of_load_date()).drop(LOAD_DATE)
-        # Each load date of the step is merged as its own version, in one job.
-        winners = batch.groupBy(VERSION, "order_id").agg(
-            F.max_by(F.struct(*[c for c in batch.columns if c not in ("order_id", VERSION)]), "loaded_at").alias("_row")
-        )
-        table.write_versions(winners.select(VERSION, "order_id", "_row.*"))
+    for step in _steps(landing_dates(loads), set(progress.committed_versions()), batches_per_step):
+        batch = read_loads(loads, step[0], step[-1]).drop(LOAD_DATE)
+        table.write_version(curation.latest_order_headers(batch, with_history=False), batch_version(step[-1]))
+        _record(spark, progress, step)
     table.compact_every(COMPACT_EVERY)
     return table
 
@@ -97,12 +115,12 @@ def merge_order_loads(spark: SparkSession, landing: str, curated: str, batches_p
 def merge_item_loads(spark: SparkSession, landing: str, curated: str, batches_per_step: int = 1) -> VersionedTable:
     """Insert the lines of every pending load whose id is not yet in the curated lines table."""
     table = VersionedTable(spark, curated, keys=["order_item_id"], rule="first")
-    done = set(table.committed_versions())
+    progress = _applied(spark, curated)
     loads = open_landing(spark, landing)
-    for step in _steps(landing_dates(loads), done, batches_per_step):
-        batch = read_loads(loads, step[0], step[-1]).withColumn(VERSION, version_of_load_date()).drop(LOAD_DATE)
-        # Each load date of the step is merged as its own version, in one job.
-        table.write_versions(batch.dropDuplicates([VERSION, "order_item_id"]))
+    for step in _steps(landing_dates(loads), set(progress.committed_versions()), batches_per_step):
+        batch = read_loads(loads, step[0], step[-1]).drop(LOAD_DATE)
+        table.write_version(batch.dropDuplicates(["order_item_id"]), batch_version(step[-1]))
+        _record(spark, progress, step)
     table.compact_every(COMPACT_EVERY)
     return table
 
@@ -136,8 +154,7 @@ def _refresh(
         items = read_loads(item_loads, None, step[-1]).drop(LOAD_DATE)
         touched = _touched_orders(read_loads(header_loads, step[0], step[-1]), read_loads(item_loads, step[0], step[-1]))
         apply_step(headers, items, touched, version)
-        applied = spark.createDataFrame([(batch_version(d), batch_version(d)) for d in step], f"batch long, {VERSION} long")
-        progress.write_versions(applied)
+        _record(spark, progress, step)
 
 
 def refresh_top_products(
