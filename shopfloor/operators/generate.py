@@ -100,6 +100,14 @@ def generate_orders(
     return _typed(orders, ORDERS_CSV)
 
 
+def price_lines(lines: DataFrame) -> DataFrame:
+    """Set unit_price = list_price × (1 − discount), rounded half up to cents (null without a list price)."""
+    discounted = F.col("list_price").try_cast(DecimalType(18, 6)) * (
+        F.lit(1).cast(DecimalType(1, 0)) - F.col("discount").cast(DecimalType(18, 6))
+    )
+    return lines.withColumn("unit_price", F.round(discounted, 2))
+
+
 def generate_order_items(
     orders: DataFrame, products: DataFrame, max_items: int = 6, seed: int = DEFAULT_SEED
 ) -> DataFrame:
@@ -135,13 +143,7 @@ def generate_order_items(
     catalog = numbered.join(
         products.select("product_id", "list_price").dropDuplicates(["product_id"]), "product_id"
     )
-    priced = lines.join(catalog, "_product_pos").withColumn(
-        "unit_price",
-        F.round(
-            F.col("list_price").try_cast(DecimalType(18, 6)) * (F.lit(1).cast(DecimalType(1, 0)) - F.col("discount")),
-            2,
-        ),
-    )
+    priced = price_lines(lines.join(catalog, "_product_pos"))
     # Every fanned-out line finds its product, so the fan itself sizes the buckets.
     ided, _ = number_gapless(priced, "order_id", ["order_id", "line_no"], "order_item_id", sizing=fan)
     return _typed(ided, ORDER_ITEMS_CSV)
