@@ -132,6 +132,19 @@ def _touched_orders(header_batch: DataFrame, item_batch: DataFrame) -> DataFrame
     return header_batch.select("order_id").unionByName(item_batch.select("order_id")).distinct()
 
 
+def _lines_of(headers: DataFrame, items: DataFrame) -> DataFrame:
+    """Header-line pairs of the given headers, reading only lines in their order-id range.
+
+    Order ids grow with time and landing files follow load time, so the
+    range filter lets Parquet statistics skip the files of unrelated periods
+    before the join; the join then keeps exactly the lines of these orders.
+    """
+    low, high = headers.agg(F.min("order_id"), F.max("order_id")).first()
+    if low is None:
+        return joins.order_lines(headers, items.limit(0))
+    return joins.order_lines(headers, items.where(F.col("order_id").between(low, high)))
+
+
 def _semi(df: DataFrame, keys: DataFrame) -> DataFrame:
     on = [df[k].eqNullSafe(keys[k]) for k in keys.columns]
     return df.join(keys, on, "left_semi")
@@ -171,7 +184,7 @@ def refresh_top_products(
 
     def apply_step(headers: DataFrame, items: DataFrame, touched: DataFrame, version: int) -> None:
         dates = _semi(headers, touched).select(F.col("order_date")).distinct()
-        lines = joins.order_lines(_semi(headers, dates), items)
+        lines = _lines_of(_semi(headers, dates), items)
         report.write_version(reports.top_products_daily_from_lines(lines, n), version)
 
     _refresh(spark, header_landing, item_landing, progress, batches_per_step, apply_step)
@@ -195,7 +208,7 @@ def refresh_store_outliers(
 
     def apply_step(headers: DataFrame, items: DataFrame, touched: DataFrame, version: int) -> None:
         store_days = _semi(headers, touched).select("store_id", "order_date").distinct()
-        lines = joins.order_lines(_semi(headers, store_days), items)
+        lines = _lines_of(_semi(headers, store_days), items)
         daily.write_version(aggregates.daily_store_sales(lines), version)
         earliest = store_days.groupBy("store_id").agg(
             F.min("order_date").alias("_from"),
