@@ -378,6 +378,37 @@ def store_day_gaps(headers: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
+def payment_method_monthly_normalized(headers: DataFrame, items: DataFrame) -> DataFrame:
+    """payment_method_monthly with methods trimmed and lower-cased (empty becomes null)."""
+    clean = headers.withColumn("payment_method", clean_label("payment_method"))
+    return payment_method_monthly(clean, items)
+
+
+def customer_repeat_rate_monthly(headers: DataFrame) -> DataFrame:
+    """Per month: active customers, how many of them also ordered in the previous month, and the share.
+
+    Each customer-month meets at most one customer-month of the month
+    before (an equi-join on customer and month), so no pairs multiply.
+    """
+    active = (
+        headers.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+        .select("customer_id", F.trunc("order_date", "month").alias("month"))
+        .distinct()
+    )
+    earlier = active.select("customer_id", F.add_months("month", 1).alias("month"), F.lit(True).alias("_before"))
+    marked = active.join(earlier, ["customer_id", "month"], "left")
+    out = marked.groupBy("month").agg(
+        F.count(F.lit(1)).alias("active_customers"),
+        F.count(F.col("_before")).alias("repeat_customers"),
+    )
+    return out.select(
+        F.date_format("month", "yyyy-MM").alias("sale_month"),
+        "active_customers",
+        "repeat_customers",
+        (F.col("repeat_customers") / F.col("active_customers")).alias("repeat_share"),
+    )
+
+
 # ---------------------------------------------------------------- root-level entry points
 
 
@@ -478,6 +509,15 @@ def store_day_gaps_at(spark, root):
     return store_day_gaps(t.order_headers, t.order_items)
 
 
+def payment_method_monthly_normalized_at(spark, root):
+    t = _t(spark, root)
+    return payment_method_monthly_normalized(t.order_headers, t.order_items)
+
+
+def customer_repeat_rate_monthly_at(spark, root):
+    return customer_repeat_rate_monthly(_t(spark, root).order_headers)
+
+
 def revenue_reconciliation_at(spark, root):
     t = _t(spark, root)
     return revenue_reconciliation(t.order_headers, t.order_items, t.products)
@@ -771,3 +811,28 @@ SELECT store_id, MIN(sale_date) AS first_sale_date, MAX(sale_date) AS last_sale_
        COALESCE(MAX(gap), 0) AS longest_gap_days
 FROM gaps GROUP BY store_id
 """
+
+PAYMENT_METHOD_MONTHLY_NORMALIZED_SQL = f"""
+WITH monthly AS (
+    SELECT strftime(h.order_date, '%Y-%m') AS sale_month, NULLIF(lower(trim(h.payment_method)), '') AS payment_method,
+           COUNT(DISTINCT h.order_id) AS order_count, COUNT(DISTINCT h.customer_id) AS unique_customers,
+           CAST(ROUND(SUM(CAST(i.quantity AS DECIMAL(10,0)) * CAST(i.unit_price AS DECIMAL(18,6))), 2) * 100 AS BIGINT)
+               AS cents
+    FROM order_headers h JOIN order_items i ON h.order_id = i.order_id
+    GROUP BY 1, 2
+)
+SELECT sale_month, payment_method, order_count, unique_customers, cents / 100.0 AS revenue,
+       {_ticket("cents", "order_count")} AS avg_ticket
+FROM monthly
+"""
+
+CUSTOMER_REPEAT_RATE_MONTHLY_SQL = """
+WITH active AS (
+    SELECT DISTINCT customer_id, date_trunc('month', order_date) AS month
+    FROM order_headers WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
+)
+SELECT strftime(a.month, '%Y-%m') AS sale_month, COUNT(*) AS active_customers,
+       COUNT(p.customer_id) AS repeat_customers, COUNT(p.customer_id) / COUNT(*) AS repeat_share
+FROM active a LEFT JOIN active p ON a.customer_id = p.customer_id AND p.month = a.month - INTERVAL 1 MONTH
+GROUP BY 1
+"""

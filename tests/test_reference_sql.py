@@ -52,6 +52,14 @@ CASES = {
     ),
     "category_outliers_daily": (analytics.category_outliers_daily_at, analytics.CATEGORY_OUTLIERS_DAILY_SQL),
     "store_day_gaps": (analytics.store_day_gaps_at, analytics.STORE_DAY_GAPS_SQL),
+    "payment_method_monthly_normalized": (
+        analytics.payment_method_monthly_normalized_at,
+        analytics.PAYMENT_METHOD_MONTHLY_NORMALIZED_SQL,
+    ),
+    "customer_repeat_rate_monthly": (
+        analytics.customer_repeat_rate_monthly_at,
+        analytics.CUSTOMER_REPEAT_RATE_MONTHLY_SQL,
+    ),
     "latest_order_headers": (curated.latest_order_headers_at, curated.LATEST_ORDER_HEADERS_SQL),
     "dedupe_order_items": (curated.dedupe_order_items_at, curated.DEDUPE_ORDER_ITEMS_SQL),
     "dedupe_customers": (curated.dedupe_customers_at, curated.DEDUPE_CUSTOMERS_SQL),
