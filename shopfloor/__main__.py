@@ -32,6 +32,10 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     spark = build_session()
+    if not spark.sparkContext.getCheckpointDir() and not spark.conf.get("spark.checkpoint.dir", None):
+        # Intermediate tables go to a folder under the lake root, which the
+        # whole cluster can reach, when the session names no shared folder.
+        spark.sparkContext.setCheckpointDir(f"{args.root.rstrip('/')}/_work")
     try:
         if args.command == "run-reports":
             from shopfloor.plans.jobs import run_reports_in_lake
