@@ -67,5 +67,5 @@ def duplicate_order_items(items: DataFrame) -> DataFrame:
 def gapless_line_numbers(items: DataFrame, rows_per_bucket: int = 1_000_000) -> DataFrame:
     """Number every distinct line 1..N in (order_id, order_item_id) order, without gaps."""
     lines = items.select("order_item_id", "order_id").dropDuplicates(["order_item_id"])
-    numbered, _ = number_gapless(lines, "order_id", ["order_id", "order_item_id"], "line_seq", rows_per_bucket)
+    numbered, _ = number_gapless(lines, ["order_id", "order_item_id"], "line_seq", rows_per_bucket)
     return numbered.select("order_item_id", "order_id", "line_seq")

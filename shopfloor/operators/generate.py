@@ -74,7 +74,7 @@ def generate_customers(spark: SparkSession, n: int = 500, seed: int = DEFAULT_SE
 
 def _pick(rows: DataFrame, draws: DataFrame, key: str, position: str, seed: int, tag: str, draw_key: str) -> DataFrame:
     """Attach to each row of `draws` a `key` drawn uniformly from the distinct keys of `rows`."""
-    numbered, total = number_gapless(rows.select(key).where(F.col(key).isNotNull()).distinct(), key, [key], position)
+    numbered, total = number_gapless(rows.select(key).where(F.col(key).isNotNull()).distinct(), [key], position)
     if total == 0:
         raise ValueError(f"cannot draw {key}: no values to draw from")
     drawn = draws.withColumn(position, draw_int(1, total, seed, tag, F.col(draw_key)))
@@ -132,10 +132,7 @@ def generate_order_items(
         draw_cents(0, MAX_DISCOUNT_CENTS, seed, "discount", *line_key).alias("discount"),
     )
     numbered, total = number_gapless(
-        products.select("product_id").where(F.col("product_id").isNotNull()).distinct(),
-        "product_id",
-        ["product_id"],
-        "_product_pos",
+        products.select("product_id").where(F.col("product_id").isNotNull()).distinct(), ["product_id"], "_product_pos"
     )
     if total == 0:
         raise ValueError("cannot draw products: the catalog is empty")
@@ -145,5 +142,5 @@ def generate_order_items(
     )
     priced = price_lines(lines.join(catalog, "_product_pos"))
     # Every fanned-out line finds its product, so the fan itself sizes the buckets.
-    ided, _ = number_gapless(priced, "order_id", ["order_id", "line_no"], "order_item_id", sizing=fan)
+    ided, _ = number_gapless(priced, ["order_id", "line_no"], "order_item_id", sizing=fan)
     return _typed(ided, ORDER_ITEMS_CSV)

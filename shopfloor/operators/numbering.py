@@ -7,43 +7,52 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopfloor.sources.lake import new_work_folder
+
+# The partition id sits above this many bits of monotonically_increasing_id.
+_ROW_BITS = 33
+
 
 def number_gapless(
     df: DataFrame,
-    bucket_key: str,
     order: Sequence[str],
     out: str,
     rows_per_bucket: int = 1_000_000,
     sizing: DataFrame | None = None,
 ) -> tuple[DataFrame, int]:
-    """Number the rows 1..N in `order` (which starts with the integer `bucket_key`).
-
-    Rows fall into buckets of consecutive `bucket_key` values, sized from the
-    key range so that a bucket holds about `rows_per_bucket` rows; rows are
-    numbered within their bucket and shifted by the number of rows in all
-    earlier buckets. The bucket sizes are one row per bucket, so the running
-    offsets are computed on that small table and broadcast: its row count is
-    bounded by the bucket count chosen here. Returns the numbered rows and N.
-
-    `sizing`, when given, is a cheaper DataFrame with the same `bucket_key`
-    values and row count (for example the rows before a join that neither
-    adds nor drops any), used to size the buckets.
+    """Number the rows 1..N in `order` (a key that is unique per row), without gaps.
+
+    Rows are range partitioned on the whole ordering key into buckets of
+    about `rows_per_bucket` rows, so even a leading key value that holds a
+    large share of the rows is split over several buckets, and sorted within
+    each bucket. Each row's position inside its bucket is taken as the bucket
+    is written once to the shared work folder; the bucket sizes (one row per
+    bucket) then give running offsets, which are broadcast: their row count
+    is the bucket count chosen here. Returns the numbered rows and N.
+
+    `sizing`, when given, is a cheaper DataFrame with the same row count (for
+    example the rows before a join that neither adds nor drops any), used to
+    count the rows.
     """
-    stats = (sizing if sizing is not None else df).agg(
-        F.min(bucket_key), F.max(bucket_key), F.count(F.lit(1))
-    ).first()
-    low, high, total = stats[0], stats[1], int(stats[2])
+    spark = df.sparkSession
+    total = int((sizing if sizing is not None else df).count())
     if total == 0:
         return df.withColumn(out, F.lit(None).cast("long")), 0
     buckets = max(1, -(-total // rows_per_bucket))
-    width = max(1, -(-(int(high) - int(low) + 1) // buckets))
-    bucketed = df.withColumn("_bucket", F.floor((F.col(bucket_key) - F.lit(low)) / F.lit(width)).cast("long"))
-    sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    ranged = df.repartitionByRange(buckets, *order).sortWithinPartitions(*order)
+    positioned = ranged.select(
+        "*", F.spark_partition_id().alias("_bucket"), F.monotonically_increasing_id().alias("_row_id")
+    )
+    # Range boundaries are sampled each time a plan runs; writing the
+    # positioned rows once makes the sizes and the numbers agree.
+    folder = new_work_folder(spark, "numbering")
+    positioned.write.parquet(folder)
+    positioned = spark.read.parquet(folder)
+    sizes = positioned.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    seq = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
-    numbered = bucketed.withColumn("_seq", seq).join(F.broadcast(offsets), "_bucket")
-    result = numbered.withColumn(out, (F.col("_offset") + F.col("_seq")).cast("long")).drop(
-        "_bucket", "_seq", "_offset"
+    within = F.col("_row_id") - F.shiftleft(F.col("_bucket").cast("long"), _ROW_BITS)
+    numbered = positioned.join(F.broadcast(offsets), "_bucket").withColumn(
+        out, (F.col("_offset") + within + 1).cast("long")
     )
-    return result, total
+    return numbered.drop("_bucket", "_row_id", "_offset"), total

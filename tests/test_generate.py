@@ -86,3 +86,15 @@ def test_generate_dataset_round_trip_and_rerun(spark, scratch_dir):
     assert 4000 <= first["order_items"] <= 6 * 4000
     again = {r.table_name: r.row_count for r in generate_dataset(spark, scratch_dir).collect()}
     assert again == first
+
+
+def test_numbering_splits_a_hot_leading_key(spark):
+    from shopfloor.operators.numbering import number_gapless
+
+    # One leading key holds most rows; small buckets force it across several of them.
+    rows = spark.range(0, 5000).select(
+        F.when(F.col("id") < 4000, F.lit(7)).otherwise(F.col("id")).alias("k"), F.col("id").alias("j")
+    )
+    numbered, total = number_gapless(rows, ["k", "j"], "seq", rows_per_bucket=500)
+    got = [r.seq for r in numbered.orderBy("k", "j").collect()]
+    assert total == 5000 and got == list(range(1, 5001))
