@@ -75,3 +75,24 @@ def test_csv_reads_permissively_by_position(spark, scratch_dir):
         (3, 5, None, None, None),
         (4, 6, 9, dt.date(2024, 1, 3), "cash"),
     ]
+
+
+def test_command_line_generates_and_publishes(tmp_path):
+    import subprocess
+    import sys
+
+    root = tmp_path / "lake"
+    def run(*args):
+        return subprocess.run(
+            [sys.executable, "-m", "shopfloor", *args],
+            capture_output=True,
+            text=True,
+            timeout=600,
+            cwd=os.path.dirname(os.path.dirname(os.path.abspath(__file__))),
+        )
+
+    generated = run("generate", str(root / "raw"), "--orders", "300")
+    assert generated.returncode == 0, generated.stderr[-2000:]
+    published = run("run-reports", str(root), "--format", "csv")
+    assert published.returncode == 0, published.stderr[-2000:]
+    assert {p.name for p in (root / "analytics").iterdir()} >= set(reports.REPORT_NAMES)
