@@ -192,11 +192,16 @@ def preview(df: DataFrame, report: str, n: int = 5) -> DataFrame:
 
 
 def report_preview(headers: DataFrame, items: DataFrame, products: DataFrame, n: int = 5) -> DataFrame:
-    """First `n` rows of each of the three reports, as the batch job prints them."""
+    """First `n` rows of each of the three reports, as the batch job prints them.
+
+    The three reports start from one header-line join; at scale its shuffles
+    are planned once and reused by all three branches.
+    """
+    lines = joins.order_lines(headers, items)
     parts = [
-        preview(top_products_daily(headers, items), "top_products_daily", n),
-        preview(category_monthly(headers, items, products), "category_monthly", n),
-        preview(store_outliers(headers, items), "store_outliers", n),
+        preview(top_products_daily_from_lines(lines), "top_products_daily", n),
+        preview(category_monthly_from_lines(joins.with_category(lines, products)), "category_monthly", n),
+        preview(store_outliers_from_lines(lines), "store_outliers", n),
     ]
     out = parts[0]
     for p in parts[1:]:
