@@ -14,17 +14,17 @@ from shopfloor.llm.words import mix, shingle_sets, text_blocks
 
 #: Share of common shingles from which two documents are linked, in percent.
 SIMILARITY_PERCENT = 75
-#: A signature has this many coordinates, each of several independent minima.
-COORDINATES = 32
-MINIMA_PER_COORDINATE = 3
-#: Coordinates that must agree for a pair to be compared. At a similarity of 0.75
-#: a coordinate agrees with probability 0.42, so fewer than two of 32 agree in one of 1.6 million pairs.
-MATCHES = 2
+#: A signature has this many coordinates, each the least of the shingles' hashes under its own factor.
+COORDINATES = 64
+#: Coordinates that must agree for a pair to be compared. At a similarity of 0.75 each
+#: agrees with probability 0.75; fewer than 30 of 64 do so in about one of a million pairs.
+MATCHES = 30
 #: Pairs compared in one go, as a multiple of the postings; longer lists are first thinned through their centres.
-PAIRS_PER_POSTING = 8
+PAIRS_PER_POSTING = 16
+#: Lists up to this length are not thinned.
+SHORT_LIST = 3
 
-_FACTORS = np.random.RandomState(7).randint(1, 2**63 - 1, COORDINATES * MINIMA_PER_COORDINATE, dtype=np.int64)
-_FACTORS = _FACTORS.astype(np.uint64) | np.uint64(1)
+_FACTORS = np.random.RandomState(7).randint(1, 2**63 - 1, COORDINATES, dtype=np.int64).astype(np.uint64) | np.uint64(1)
 _SIGNATURES = "doc_id long, n_shingles long, set_a long, set_b long, coordinates array<long>"
 
 
@@ -32,11 +32,8 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     """One row of coordinates for each non-empty shingle set."""
     joined = np.concatenate(sets)
     begins = np.cumsum([0, *(len(s) for s in sets[:-1])])
-    out = np.zeros((len(sets), COORDINATES), dtype=np.uint64)
-    for i, factor in enumerate(_FACTORS):
-        least = np.minimum.reduceat(joined * factor, begins)
-        out[:, i // MINIMA_PER_COORDINATE] += mix(least + np.uint64(i))
-    return mix(out + np.arange(COORDINATES, dtype=np.uint64))
+    least = np.stack([np.minimum.reduceat(joined * factor, begins) for factor in _FACTORS], axis=1)
+    return mix(least + np.arange(COORDINATES, dtype=np.uint64))
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,6 +85,14 @@ def _similar(n: str, m: str):
     return 100 * F.least(n, m) >= SIMILARITY_PERCENT * F.greatest(n, m)
 
 
+def _matching(pairs: DataFrame, marks: DataFrame) -> DataFrame:
+    """The pairs (`u`, `v`) that agree in enough coordinates."""
+    left = marks.select(F.col("rep").alias("u"), F.col("coordinates").alias("of_u"))
+    right = marks.select(F.col("rep").alias("v"), F.col("coordinates").alias("of_v"))
+    agree = F.size(F.array_intersect("of_u", "of_v")) >= MATCHES
+    return pairs.join(left, "u").join(right, "v").where(agree).select("u", "v")
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (`u`, `v`) whose full shingle sets are similar enough."""
     left = sets.select(F.col("rep").alias("u"), F.col("shingles").alias("of_u"))
@@ -116,12 +121,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     that document) for every row.
 
     Documents with equal shingle sets are first merged into one representative.
-    Representatives are posted under each coordinate of their signature, but for
-    the last ones that no pair with enough agreeing coordinates needs. A pair is
-    compared if it agrees in two coordinates. Long lists would yield a number of
-    pairs that grows with the square of their length, so their members are first
-    compared with one centre of the list each round: those linked with it need no
-    comparison among each other. What remains is compared pair by pair.
+    Representatives are posted under each coordinate of their signature. Two that
+    agree in 30 of 64 coordinates must meet in one of the rarest 35 lists of each,
+    so the longer lists are skipped: what a common passage puts into thousands of
+    texts makes no pairs. Near copies of one text still share long lists. Their
+    members are first compared with the one that meets most others, which is
+    mostly the original; those linked with it need no comparison among each other.
+    What remains is compared pair by pair.
 
     Null and blank texts have no shingles and stay alone; so do rows without an
     id, which are kept. Rows that repeat an id are judged by their own texts.
@@ -135,17 +141,21 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         signed.where("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("rep"))
     )
     classes = stages.write("classes", classes)
+    marks = signed.join(classes.select(F.col("rep").alias("doc_id"), "set_a", "set_b"), ["doc_id", "set_a", "set_b"])
+    marks = marks.select(F.col("doc_id").alias("rep"), F.col("n_shingles").alias("n"), "coordinates")
+    posted = marks.select("rep", "n", F.explode("coordinates").alias("key"))
+    lists = posted.groupBy("key").agg(F.count("*").alias("length")).where("length > 1")
+    # Of each document's lists, rarest first, those of one member come first of all and yield no pair.
+    shared = posted.join(lists, "key").groupBy("rep", "n").agg(F.collect_list(F.struct("length", "key")).alias("lists"))
+    ahead = F.size("lists") - MATCHES + 1
     posted = (
-        signed.join(classes.select(F.col("rep").alias("doc_id"), "set_a", "set_b"), ["doc_id", "set_a", "set_b"])
-        .select(
-            F.col("doc_id").alias("rep"),
-            F.col("n_shingles").alias("n"),
-            F.explode(F.slice("coordinates", 1, COORDINATES - MATCHES + 1)).alias("key"),
-        )
-        .withColumn("component", F.col("rep"))
+        shared.where(ahead > 0)
+        .select("rep", "n", F.explode(F.slice(F.array_sort("lists"), F.lit(1), ahead)).alias("list"))
+        .select("rep", "n", F.col("list.key").alias("key"), F.col("rep").alias("component"))
     )
     live = stages.write("live-0", _colliding(posted))
     near = live.select(F.col("rep").alias("doc_id")).distinct()
+    marks = stages.write("marks", marks.join(near.withColumnRenamed("doc_id", "rep"), "rep").select("rep", "coordinates"))
     sets = stages.write("sets", texts.join(near, "doc_id").mapInArrow(_sets, "rep long, shingles array<long>"))
 
     links = spark.createDataFrame([], "node long, component long")
@@ -163,10 +173,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             found = (
                 live.join(other, "key")
                 .where((F.col("component") < F.col("component_v")) & _similar("n", "n_v"))
-                .groupBy(F.col("rep").alias("u"), F.col("rep_v").alias("v"))
-                .agg(F.count("*").alias("matches"))
-                .where(F.col("matches") >= MATCHES if turn == 1 else F.lit(True))
-                .select("u", "v")
+                .select(F.col("rep").alias("u"), F.col("rep_v").alias("v"))
+                .distinct()
             )
         else:
             order = F.xxhash64("rep", F.lit(turn))
@@ -181,7 +189,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                 .select(F.col("rep_u").alias("u"), F.col("rep").alias("v"))
                 .distinct()
             )
-        fresh = _confirmed(found, sets).union(links.select("node", "component"))
+        fresh = _confirmed(_matching(found, marks), sets).union(links.select("node", "component"))
         links = connected_components(fresh, stages, f"links-{turn}")
         if last:
             break
@@ -192,7 +200,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         )
         live = stages.write(f"live-{turn}", _colliding(rest))
         stages.drop(f"live-{turn - 1}", f"centres-{turn}")
-    stages.drop("sets")
+    stages.drop("sets", "marks")
 
     grouped = classes.join(links, F.col("rep") == F.col("node"), "left").select(
         "set_a", "set_b", F.coalesce("component", "rep").alias("component_id")
