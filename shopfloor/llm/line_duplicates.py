@@ -17,10 +17,10 @@ from shopfloor.llm.staging import Stages, read_table
 LINE_CHARS = 40
 #: Lines found in fewer documents stay.
 LINE_DOCS = 5
-#: Keys in one shard's index: about 3 MB of arrays.
-KEYS_PER_SHARD = 100_000
+#: Keys in one shard's index: about half a MB of arrays.
+KEYS_PER_SHARD = 20_000
 #: Lines that probe one copy of a shard's index; a shard with more of them gets more copies.
-PROBES_PER_COPY = 2_000_000
+PROBES_PER_COPY = 200_000
 
 _SPACES = b"\t\n\x0b\x0c\r "
 
@@ -149,7 +149,7 @@ def drop_shared_lines(docs: DataFrame) -> DataFrame:
     dropped = (
         index.union(probes)
         .withColumn("place", F.xxhash64(place))
-        .repartition("place")
+        .repartition(shards * copies, "place")
         .sortWithinPartitions("place", "is_line")
         .select("place", "is_line", "doc_id", "key", "levels", "arrays")
         .mapInArrow(_probe, "doc_id long, key long")
