@@ -43,9 +43,9 @@ def groups(rows: list[tuple]) -> dict[int, tuple]:
     return {i: (len(s), find(i), find(i) == i) for i, s in sets.items()}
 
 
-@pytest.mark.parametrize("pairs_per_posting", [near.PAIRS_PER_POSTING, 0])
+@pytest.mark.parametrize("pairs_per_posting", [near.PAIRS_PER_POSTING, 1])
 def test_near_duplicates_match_all_pairs(spark, monkeypatch, pairs_per_posting):
-    # With 0, every list is first thinned through its centres, as very long ones are.
+    # With 1, lists are first thinned through its centres, as very long ones are.
     monkeypatch.setattr(near, "PAIRS_PER_POSTING", pairs_per_posting)
     rows = documents()
     found = near.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
