@@ -67,14 +67,6 @@ def batch_version(day: dt.date) -> int:
     return int(day.strftime("%Y%m%d"))
 
 
-def read_loads(rows: DataFrame, first: dt.date | None, last: dt.date) -> DataFrame:
-    """Rows loaded from `first` to `last` (all earlier loads when `first` is None); partition pruned."""
-    keep = F.col(LOAD_DATE) <= F.lit(last)
-    if first is not None:
-        keep = keep & (F.col(LOAD_DATE) >= F.lit(first))
-    return rows.where(keep)
-
-
 def _steps(days: list[dt.date], done: set[int], per_step: int) -> Iterator[list[dt.date]]:
     pending = [d for d in days if batch_version(d) not in done]
     for i in range(0, len(pending), max(1, per_step)):
@@ -99,14 +91,15 @@ def merge_order_loads(spark: SparkSession, landing: str, curated: str, batches_p
 
     A step writes the latest version of each order it holds as one table
     version, then records its load dates as applied; a step stopped before
-    the record is simply applied again, with the same result.
+    the record is simply applied again, with the same result. Versions are
+    numbered as they are applied, so a load date that lands late is merged too.
     """
     table = VersionedTable(spark, curated, keys=["order_id"], rule="latest", order_by="loaded_at")
     progress = _applied(spark, curated)
     loads = open_landing(spark, landing)
     for step in _steps(landing_dates(loads), set(progress.committed_versions()), batches_per_step):
-        batch = read_loads(loads, step[0], step[-1]).drop(LOAD_DATE)
-        table.write_version(curation.latest_order_headers(batch, with_history=False), batch_version(step[-1]))
+        batch = loads.where(F.col(LOAD_DATE).isin(step)).drop(LOAD_DATE)
+        table.write_version(curation.latest_order_headers(batch, with_history=False), table.next_version())
         _record(spark, progress, step)
     table.compact_every(COMPACT_EVERY)
     return table
@@ -118,8 +111,8 @@ def merge_item_loads(spark: SparkSession, landing: str, curated: str, batches_pe
     progress = _applied(spark, curated)
     loads = open_landing(spark, landing)
     for step in _steps(landing_dates(loads), set(progress.committed_versions()), batches_per_step):
-        batch = read_loads(loads, step[0], step[-1]).drop(LOAD_DATE)
-        table.write_version(batch.dropDuplicates(["order_item_id"]), batch_version(step[-1]))
+        batch = loads.where(F.col(LOAD_DATE).isin(step)).drop(LOAD_DATE)
+        table.write_version(batch.dropDuplicates(["order_item_id"]), table.next_version())
         _record(spark, progress, step)
     table.compact_every(COMPACT_EVERY)
     return table
@@ -156,18 +149,19 @@ def _refresh(
     item_landing: str,
     progress: VersionedTable,
     batches_per_step: int,
-    apply_step: Callable[[DataFrame, DataFrame, DataFrame, int], None],
+    apply_step: Callable[[DataFrame, DataFrame, DataFrame], None],
 ) -> None:
     header_loads, item_loads = open_landing(spark, header_landing), open_landing(spark, item_landing)
     days = sorted(set(landing_dates(header_loads)) | set(landing_dates(item_loads)))
     done = set(progress.committed_versions())
     for step in _steps(days, done, batches_per_step):
-        version = batch_version(step[-1])
-        headers = read_loads(header_loads, None, step[-1]).drop(LOAD_DATE)
-        items = read_loads(item_loads, None, step[-1]).drop(LOAD_DATE)
-        touched = _touched_orders(read_loads(header_loads, step[0], step[-1]), read_loads(item_loads, step[0], step[-1]))
-        apply_step(headers, items, touched, version)
+        # Everything applied so far and this step, whichever day it is of.
+        known = F.col(LOAD_DATE).isin([d for d in days if batch_version(d) in done] + step)
+        headers, items = header_loads.where(known).drop(LOAD_DATE), item_loads.where(known).drop(LOAD_DATE)
+        fresh = F.col(LOAD_DATE).isin(step)
+        apply_step(headers, items, _touched_orders(header_loads.where(fresh), item_loads.where(fresh)))
         _record(spark, progress, step)
+        done |= {batch_version(d) for d in step}
 
 
 def refresh_top_products(
@@ -182,10 +176,10 @@ def refresh_top_products(
     report = VersionedTable(spark, f"{target}/report", keys=["sale_date"], rule="replace")
     progress = VersionedTable(spark, f"{target}/_applied", keys=["batch"], rule="first")
 
-    def apply_step(headers: DataFrame, items: DataFrame, touched: DataFrame, version: int) -> None:
+    def apply_step(headers: DataFrame, items: DataFrame, touched: DataFrame) -> None:
         dates = _semi(headers, touched).select(F.col("order_date")).distinct()
         lines = _lines_of(_semi(headers, dates), items)
-        report.write_version(reports.top_products_daily_from_lines(lines, n), version)
+        report.write_version(reports.top_products_daily_from_lines(lines, n), report.next_version())
 
     _refresh(spark, header_landing, item_landing, progress, batches_per_step, apply_step)
     report.compact_every(COMPACT_EVERY)
@@ -206,10 +200,10 @@ def refresh_store_outliers(
     report = VersionedTable(spark, f"{target}/report", keys=["store_id", "sale_date"], rule="replace")
     progress = VersionedTable(spark, f"{target}/_applied", keys=["batch"], rule="first")
 
-    def apply_step(headers: DataFrame, items: DataFrame, touched: DataFrame, version: int) -> None:
+    def apply_step(headers: DataFrame, items: DataFrame, touched: DataFrame) -> None:
         store_days = _semi(headers, touched).select("store_id", "order_date").distinct()
         lines = _lines_of(_semi(headers, store_days), items)
-        daily.write_version(aggregates.daily_store_sales(lines), version)
+        daily.write_version(aggregates.daily_store_sales(lines), daily.next_version())
         earliest = store_days.groupBy("store_id").agg(
             F.min("order_date").alias("_from"),
             F.max(F.col("order_date").isNull().cast("int")).alias("_from_start"),
@@ -228,7 +222,7 @@ def refresh_store_outliers(
                 F.col("trailing_stddev").cast("double").alias("trailing_stddev"),
                 "is_outlier",
             ),
-            version,
+            report.next_version(),
         )
         for table in (daily, report):
             table.compact_every(COMPACT_EVERY)

@@ -25,11 +25,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType
 
-# One CSV field, with the comma that precedes it (or the start of the line):
-# either a double-quoted field with "" escapes or a run of non-commas. The
+# One CSV field with the comma that precedes it; the line gets one in front, so
+# that no match is empty and an empty first field counts. A field is either a double-quoted field with "" escapes or a run of non-commas. The
 # quoted branch is written as an unrolled loop so that long fields do not
 # recurse once per character in the regex engine.
-FIELD_PATTERN = r'(?:^|,)("[^"]*(?:""[^"]*)*"|[^,]*)'
+FIELD_PATTERN = r',("[^"]*(?:""[^"]*)*"|[^,]*)'
 INTEGER_LITERAL = r"^[+-]?[0-9]+$"
 DECIMAL_LITERAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -52,7 +52,7 @@ def _unquote(field: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """The unquoted fields of one CSV line, as an array of strings."""
-    raw = F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
     return F.transform(raw, _unquote)
 
 

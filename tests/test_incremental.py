@@ -92,7 +92,7 @@ def test_replace_rule_drops_rows_a_group_no_longer_has(spark):
     assert table.current().where(F.col("day").isNull()).count() == 0
 
 
-def test_compaction_keeps_the_state_and_hides_replays_below_it(spark):
+def test_compaction_keeps_the_state_and_later_writes(spark):
     table = VersionedTable(spark, new_work_folder(spark, "compact"), keys=["k"], rule="latest", order_by="t")
     schema = "k int, t int, v string"
     table.write_version(spark.createDataFrame([(1, 1, "a"), (2, 1, "b")], schema), 1)
@@ -100,7 +100,19 @@ def test_compaction_keeps_the_state_and_hides_replays_below_it(spark):
     before = sorted(tuple(r) for r in table.current().collect())
     table.compact()
     assert sorted(tuple(r) for r in table.current().collect()) == before == [(1, 2, "c"), (2, 1, "b")]
-    # A replay of an old version after compaction changes nothing; newer versions still apply.
-    table.write_version(spark.createDataFrame([(3, 0, "old")], schema), 1)
-    table.write_version(spark.createDataFrame([(2, 5, "d")], schema), 3)
-    assert sorted(tuple(r) for r in table.current().collect()) == [(1, 2, "c"), (2, 5, "d")]
+    table.write_version(spark.createDataFrame([(3, 0, "late")], schema), table.next_version())
+    table.write_version(spark.createDataFrame([(2, 5, "d")], schema), table.next_version())
+    assert sorted(tuple(r) for r in table.current().collect()) == [(1, 2, "c"), (2, 5, "d"), (3, 0, "late")]
+
+
+def test_a_load_day_that_lands_late_is_merged_after_compaction(spark, raw, monkeypatch):
+    monkeypatch.setattr(incremental, "COMPACT_EVERY", 2)
+    rows = raw.order_headers.withColumn("load_date", F.to_date("loaded_at")).cache()
+    days = [r[0] for r in rows.select("load_date").distinct().orderBy("load_date").limit(3).collect()]
+    landing, target = new_work_folder(spark, "late-landing"), new_work_folder(spark, "late-target")
+    rows.where(F.col("load_date").isin(days[1:])).write.parquet(landing)
+    incremental.merge_order_loads(spark, landing, target)
+    rows.where(F.col("load_date") == days[0]).write.mode("append").parquet(landing)
+    table = incremental.merge_order_loads(spark, landing, target)
+    landed = rows.where(F.col("load_date").isin(days)).drop("load_date")
+    assert same_rows(table.current(), curation.latest_order_headers(landed, with_history=False))

@@ -6,9 +6,10 @@ The upload lines below are made up for the test.
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from shopfloor.schemas import ITEM_UPLOADS
-from shopfloor.sources.uploads import typed_uploads, validate_records
+from shopfloor.sources.uploads import split_fields, typed_uploads, validate_records
 
 HEADER = "order_item_id,order_id,product_id,quantity,unit_price,discount"
 
@@ -65,3 +66,12 @@ def test_rejects_have_one_reason_and_cover_every_record(uploads):
     }
     assert sorted(by_line(passing)) == [("a.csv", 2), ("b.csv", 2)]
     assert by_line(rejected)[("a.csv", 4)].line == '2,10,"101",3.0,abc,"0,15"'
+
+
+def test_empty_fields_keep_their_places(spark):
+    # Lines made up for the test: an empty first, middle and last field, and only commas.
+    lines = [",10,100,2,9.99,0.1", "1,,100,2,9.99,0.1", "1,10,100,2,9.99,", ",,,,,"]
+    fields = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i int, line string").select(
+        "i", split_fields(F.col("line")).alias("f")
+    )
+    assert {r.i: r.f for r in fields.collect()} == {i: x.split(",") for i, x in enumerate(lines)}
