@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +20,10 @@ COORDINATES = 64
 #: Coordinates that must agree for a pair to be compared. At a similarity of 0.75 each
 #: agrees with probability 0.75; fewer than 30 of 64 do so in about one of a million pairs.
 MATCHES = 30
-#: Pairs compared in one go, as a multiple of the postings; longer lists are first thinned through their centres.
+#: Members of longer lists are compared with the list's centre instead of each other.
+LONG_LIST = 16
+#: Once lists have been split up, all of them are compared pair by pair if that makes no more pairs than this a posting.
 PAIRS_PER_POSTING = 16
-#: Lists up to this length are not thinned.
-SHORT_LIST = 3
 
 _FACTORS = np.random.RandomState(7).randint(1, 2**63 - 1, COORDINATES, dtype=np.int64).astype(np.uint64) | np.uint64(1)
 _SIGNATURES = "doc_id long, n_shingles long, set_a long, set_b long, coordinates array<long>"
@@ -93,26 +94,69 @@ def _matching(pairs: DataFrame, marks: DataFrame) -> DataFrame:
     return pairs.join(left, "u").join(right, "v").where(agree).select("u", "v")
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (`u`, `v`) whose full shingle sets are similar enough."""
+def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (`u`, `v`) with both full shingle sets, `common` (shingles in both) and `linked` (similar enough)."""
     left = sets.select(F.col("rep").alias("u"), F.col("shingles").alias("of_u"))
     right = sets.select(F.col("rep").alias("v"), F.col("shingles").alias("of_v"))
-    common = F.size(F.array_intersect("of_u", "of_v"))
+    both = F.size("of_u") + F.size("of_v")
     return (
         pairs.join(left, "u")
         .join(right, "v")
-        .select("u", "v", common.alias("common"), (F.size("of_u") + F.size("of_v")).alias("both"))
-        .where(100 * F.col("common") >= SIMILARITY_PERCENT * (F.col("both") - F.col("common")))
-        .select("u", "v")
+        .withColumn("common", F.size(F.array_intersect("of_u", "of_v")))
+        .withColumn("linked", 100 * F.col("common") >= SIMILARITY_PERCENT * (both - F.col("common")))
     )
 
 
 def _colliding(postings: DataFrame) -> DataFrame:
-    """Postings of the lists that still hold documents of more than one component."""
-    lists = postings.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b"))
+    """Postings of the lists whose members are not all known to belong together."""
+    lists = postings.groupBy("key").agg(F.min("label").alias("a"), F.max("label").alias("b"))
     return postings.join(lists.where("a < b").select("key"), "key")
 
 
+def _met(live: DataFrame, lists: DataFrame, sets: DataFrame) -> DataFrame:
+    """Members of long lists after comparison with their centre, with the shingles by which they differ from it.
+
+    Take a member X that is not linked with the centre C, and any Y linked with X.
+    If X and Y had no shingle in common outside C, and Y were no smaller than C, then
+    X would share as much with C as with Y and be linked with C. So they meet in
+    `outside`, or Y is smaller than C; then they lack the same shingles of C, and
+    meet in `lacked_x` of X and `lacked_y` of Y. As X and Y share three quarters of
+    either, the first few shingles of each kind are enough.
+    """
+    members = (
+        live.join(lists.where(F.col("length") > LONG_LIST).select("key", "centre"), "key")
+        .where("rep != centre")
+        .groupBy(F.xxhash64("path", "centre").alias("path"), F.col("centre").alias("u"), F.col("rep").alias("v"))
+        .agg(F.min("n").alias("n"), F.min("label").alias("label"))
+    )
+    outside, lacked = F.array_except("of_v", "of_u"), F.array_except("of_u", "of_v")
+    of_centre, third = F.size("of_u"), F.floor(F.col("n") / 3) + 1
+    owed = F.greatest(F.lit(1), F.ceil(F.col("n") * SIMILARITY_PERCENT / 100) - F.col("common"))
+    may_lack = ~F.col("linked") & (100 * F.col("common") >= SIMILARITY_PERCENT * F.col("n"))
+    few = F.least(third, F.floor((of_centre - F.col("n")) * 3 / 7) + 1)
+    none = F.array().cast("array<bigint>")
+    return _with_sets(members, sets).select(
+        "path", "u", "v", "n", "linked", "common",
+        F.when(F.col("linked"), F.col("u")).otherwise(F.col("label")).alias("label"),
+        F.slice(outside, F.lit(1), F.greatest(F.lit(0), F.size(outside) - owed + 1).cast("int")).alias("outside"),
+        F.when(may_lack, F.slice(lacked, F.lit(1), third.cast("int"))).otherwise(none).alias("lacked_x"),
+        F.when(F.col("n") < of_centre, F.slice(lacked, F.lit(1), few.cast("int"))).otherwise(none).alias("lacked_y"),
+    )
+
+
+def _lacking_alike(met: DataFrame) -> DataFrame:
+    """Pairs of members that lack the same shingles of their centre."""
+    # The largest Y that could be linked with X on the strength of what X shares with the centre.
+    most = F.floor((7 * F.col("common") - 3 * F.col("n")) / 3)
+    x = met.select("path", F.explode("lacked_x").alias("s"), F.col("v").alias("x"), "n", "label", most.alias("most"))
+    y = met.select("path", F.explode("lacked_y").alias("s"), F.col("v").alias("y"), F.col("n").alias("m"), F.col("label").alias("other"))
+    return (
+        x.join(y, ["path", "s"])
+        .where((F.col("m") <= F.col("most")) & (F.col("label") != F.col("other")) & _similar("n", "m"))
+        .select(F.least("x", "y").alias("u"), F.greatest("x", "y").alias("v"))
+    )
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Group documents whose sets of five-word shingles are at least 75% alike, directly or through others.
 
@@ -124,10 +168,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     Representatives are posted under each coordinate of their signature. Two that
     agree in 30 of 64 coordinates must meet in one of the rarest 35 lists of each,
     so the longer lists are skipped: what a common passage puts into thousands of
-    texts makes no pairs. Near copies of one text still share long lists. Their
-    members are first compared with the one that meets most others, which is
-    mostly the original; those linked with it need no comparison among each other.
-    What remains is compared pair by pair.
+    texts makes no pairs. Members of short lists are compared with each other.
+    Near copies of one text still share long lists. Their members are compared with
+    the one that meets most others, mostly the original. Those linked with it belong
+    together; the rest are posted anew under the shingles by which they differ from
+    it, where alone they can find further partners.
 
     Null and blank texts have no shingles and stay alone; so do rows without an
     id, which are kept. Rows that repeat an id are judged by their own texts.
@@ -150,56 +195,48 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     ahead = F.size("lists") - MATCHES + 1
     posted = (
         shared.where(ahead > 0)
-        .select("rep", "n", F.explode(F.slice(F.array_sort("lists"), F.lit(1), ahead)).alias("list"))
-        .select("rep", "n", F.col("list.key").alias("key"), F.col("rep").alias("component"))
+        .select("rep", "n", F.slice(F.array_sort("lists"), F.lit(1), ahead).alias("lists"))
+        .withColumn("weight", F.aggregate("lists", F.lit(0).cast("long"), lambda a, x: a + x["length"]))
+        .select("rep", "n", "weight", F.explode("lists.key").alias("key"))
+        .select(F.lit(0).cast("long").alias("path"), "key", "rep", "n", F.col("rep").alias("label"), "weight")
     )
     live = stages.write("live-0", _colliding(posted))
     near = live.select(F.col("rep").alias("doc_id")).distinct()
     marks = stages.write("marks", marks.join(near.withColumnRenamed("doc_id", "rep"), "rep").select("rep", "coordinates"))
     sets = stages.write("sets", texts.join(near, "doc_id").mapInArrow(_sets, "rep long, shingles array<long>"))
 
-    links = spark.createDataFrame([], "node long, component long")
-    turn = 0
+    links, turn = [], 0
     while True:
         turn += 1
-        members = live.groupBy("key", "component").agg(F.count("*").alias("n"))
-        lists = members.groupBy("key").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("own"))
-        postings, pairs = lists.agg(F.sum("n"), F.sum((F.col("n") * F.col("n") - F.col("own")) / 2)).first()
-        if not postings:
-            break
-        last = pairs <= PAIRS_PER_POSTING * postings
-        if last:
-            other = live.select("key", *(F.col(c).alias(f"{c}_v") for c in ("rep", "n", "component")))
-            found = (
-                live.join(other, "key")
-                .where((F.col("component") < F.col("component_v")) & _similar("n", "n_v"))
-                .select(F.col("rep").alias("u"), F.col("rep_v").alias("v"))
-                .distinct()
-            )
-        else:
-            order = F.xxhash64("rep", F.lit(turn))
-            centres = live.groupBy("key").agg(
-                *(F.min_by(c, order).alias(f"{c}_u") for c in ("rep", "n", "component"))
-            )
-            long = lists.where(F.col("n") > 2 * PAIRS_PER_POSTING).select("key")
-            centres = stages.write(f"centres-{turn}", centres.join(long, "key"))
-            found = (
-                live.join(centres, "key")
-                .where((F.col("component") != F.col("component_u")) & _similar("n", "n_u"))
-                .select(F.col("rep_u").alias("u"), F.col("rep").alias("v"))
-                .distinct()
-            )
-        fresh = _confirmed(_matching(found, marks), sets).union(links.select("node", "component"))
-        links = connected_components(fresh, stages, f"links-{turn}")
+        hub = F.struct("weight", F.xxhash64("rep"))
+        lists = live.groupBy("key").agg(F.count("*").alias("length"), F.max_by("rep", hub).alias("centre"))
+        lists = stages.write(f"lists-{turn}", lists)
+        n, postings, pairs = lists.agg(
+            F.max("length"), F.sum("length"), F.sum(F.col("length") * (F.col("length") - 1) / 2)
+        ).first()
+        last = not n or n <= LONG_LIST or (turn > 1 and pairs <= PAIRS_PER_POSTING * postings)
+        short = live if last else live.join(lists.where(F.col("length") <= LONG_LIST).select("key"), "key")
+        other = short.select("key", *(F.col(c).alias(f"{c}_v") for c in ("rep", "n", "label")))
+        pairs = (
+            short.join(other, "key")
+            .where((F.col("rep") < F.col("rep_v")) & (F.col("label") != F.col("label_v")) & _similar("n", "n_v"))
+            .select(F.col("rep").alias("u"), F.col("rep_v").alias("v"))
+        )
+        if not last:
+            met = stages.write(f"met-{turn}", _met(live, lists, sets))
+            links.append(met.where("linked").select("u", "v"))
+            pairs = pairs.union(_lacking_alike(met))
+        found = _with_sets(_matching(pairs.distinct(), marks), sets).where("linked").select("u", "v")
+        links.append(stages.write(f"links-{turn}", found))
         if last:
             break
-        # A centre has met its whole list, so the list goes on without it.
-        rest = live.join(centres.select("key", F.col("rep_u").alias("rep")), ["key", "rep"], "left_anti")
-        rest = rest.join(links.withColumnRenamed("component", "c"), F.col("rep") == F.col("node"), "left").select(
-            "key", "rep", "n", F.coalesce("c", "rep").alias("component")
-        )
-        live = stages.write(f"live-{turn}", _colliding(rest))
-        stages.drop(f"live-{turn - 1}", f"centres-{turn}")
+        again = met.select(
+            "path", F.explode("outside").alias("s"), F.col("v").alias("rep"), "n", "label",
+            (-F.size("outside")).cast("long").alias("weight"),
+        ).select("path", F.xxhash64("path", "s").alias("key"), "rep", "n", "label", "weight")
+        live = stages.write(f"live-{turn}", _colliding(again))
+        stages.drop(f"live-{turn - 1}", f"lists-{turn}")
+    links = connected_components(reduce(DataFrame.union, links), stages, "components")
     stages.drop("sets", "marks")
 
     grouped = classes.join(links, F.col("rep") == F.col("node"), "left").select(

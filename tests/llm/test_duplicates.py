@@ -43,15 +43,32 @@ def groups(rows: list[tuple]) -> dict[int, tuple]:
     return {i: (len(s), find(i), find(i) == i) for i, s in sets.items()}
 
 
-@pytest.mark.parametrize("pairs_per_posting", [near.PAIRS_PER_POSTING, 1])
-def test_near_duplicates_match_all_pairs(spark, monkeypatch, pairs_per_posting):
-    # With 1, lists are first thinned through its centres, as very long ones are.
+@pytest.mark.parametrize("long_list, pairs_per_posting", [(near.LONG_LIST, near.PAIRS_PER_POSTING), (2, 8), (2, 0)])
+def test_near_duplicates_match_all_pairs(spark, monkeypatch, long_list, pairs_per_posting):
+    # With 2, lists of three members are already compared through their centres, as long ones are.
+    monkeypatch.setattr(near, "LONG_LIST", long_list)
     monkeypatch.setattr(near, "PAIRS_PER_POSTING", pairs_per_posting)
     rows = documents()
     found = near.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == groups(rows)
 
 
+def test_near_copies_of_one_text_match_all_pairs(spark):
+    # Made-up copies with words replaced, dropped or added; some are only like other copies, not like the original.
+    draw = np.random.RandomState(5)
+    original = [f"w{i}" for i in range(90)]
+    rows = []
+    for i in range(150):
+        words = list(original)
+        for at in draw.choice(80, draw.randint(0, 6), replace=False):
+            words[at] = ("", "new", f"x{draw.randint(4)}", "one two")[draw.randint(4)]
+        rows.append((" ".join(words), i, None, None))
+    found = near.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    expected = groups(rows)
+    assert len({leader for _, leader, _ in expected.values()}) > 5
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == expected
+
+
 def test_near_duplicates_of_no_rows_and_rows_without_id(spark):
     assert near.near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
     rows = [("a b", None, None, None), ("a b", 3, None, None), ("a b", 3, None, None)]
