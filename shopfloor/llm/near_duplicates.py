@@ -86,6 +86,13 @@ def _similar(n: str, m: str):
     return 100 * F.least(n, m) >= SIMILARITY_PERCENT * F.greatest(n, m)
 
 
+def _within_reach():
+    """Whether two postings under one centre can be similar enough, given what each has outside it (`weight`, negated)."""
+    inside = F.least(F.col("n") + F.col("weight"), F.col("n_v") + F.col("weight_v"))
+    most = inside + F.least(-F.col("weight"), -F.col("weight_v"))
+    return 100 * most >= SIMILARITY_PERCENT * (F.col("n") + F.col("n_v") - most)
+
+
 def _matching(pairs: DataFrame, marks: DataFrame) -> DataFrame:
     """The pairs (`u`, `v`) that agree in enough coordinates."""
     left = marks.select(F.col("rep").alias("u"), F.col("coordinates").alias("of_u"))
@@ -172,7 +179,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     Near copies of one text still share long lists. Their members are compared with
     the one that meets most others, mostly the original. Those linked with it belong
     together; the rest are posted anew under the shingles by which they differ from
-    it, where alone they can find further partners.
+    it, where alone they can find further partners. Groups found so far are merged
+    after every turn, and only postings shared by different groups live on.
 
     Null and blank texts have no shingles and stay alone; so do rows without an
     id, which are kept. Rows that repeat an id are judged by their own texts.
@@ -205,7 +213,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     marks = stages.write("marks", marks.join(near.withColumnRenamed("doc_id", "rep"), "rep").select("rep", "coordinates"))
     sets = stages.write("sets", texts.join(near, "doc_id").mapInArrow(_sets, "rep long, shingles array<long>"))
 
-    links, turn = [], 0
+    groups, turn = None, 0
     while True:
         turn += 1
         hub = F.struct("weight", F.xxhash64("rep"))
@@ -216,30 +224,40 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         ).first()
         last = not n or n <= LONG_LIST or (turn > 1 and pairs <= PAIRS_PER_POSTING * postings)
         short = live if last else live.join(lists.where(F.col("length") <= LONG_LIST).select("key"), "key")
-        other = short.select("key", *(F.col(c).alias(f"{c}_v") for c in ("rep", "n", "label")))
+        other = short.select("key", *(F.col(c).alias(f"{c}_v") for c in ("rep", "n", "label", "weight")))
+        near_enough = _similar("n", "n_v") if turn == 1 else _within_reach()
         pairs = (
             short.join(other, "key")
-            .where((F.col("rep") < F.col("rep_v")) & (F.col("label") != F.col("label_v")) & _similar("n", "n_v"))
+            .where((F.col("rep") < F.col("rep_v")) & (F.col("label") != F.col("label_v")) & near_enough)
             .select(F.col("rep").alias("u"), F.col("rep_v").alias("v"))
         )
         if not last:
             met = stages.write(f"met-{turn}", _met(live, lists, sets))
-            links.append(met.where("linked").select("u", "v"))
             pairs = pairs.union(_lacking_alike(met))
         found = _with_sets(_matching(pairs.distinct(), marks), sets).where("linked").select("u", "v")
-        links.append(stages.write(f"links-{turn}", found))
+        links = [stages.write(f"links-{turn}", found)]
+        if not last:
+            links.append(met.where("linked").select("u", "v"))
+        if groups:
+            links.append(groups.select("node", "component"))
+        groups = connected_components(reduce(DataFrame.union, links), stages, f"components-{turn}")
         if last:
             break
-        again = met.select(
-            "path", F.explode("outside").alias("s"), F.col("v").alias("rep"), "n", "label",
-            (-F.size("outside")).cast("long").alias("weight"),
-        ).select("path", F.xxhash64("path", "s").alias("key"), "rep", "n", "label", "weight")
+        # Members of one group need not meet again, however they came to belong together.
+        again = (
+            met.drop("label")
+            .join(groups, F.col("v") == F.col("node"), "left")
+            .select(
+                "path", F.explode("outside").alias("s"), F.col("v").alias("rep"), "n",
+                F.coalesce("component", "v").alias("label"), (F.col("common") - F.col("n")).alias("weight"),
+            )
+            .select("path", F.xxhash64("path", "s").alias("key"), "rep", "n", "label", "weight")
+        )
         live = stages.write(f"live-{turn}", _colliding(again))
         stages.drop(f"live-{turn - 1}", f"lists-{turn}")
-    links = connected_components(reduce(DataFrame.union, links), stages, "components")
     stages.drop("sets", "marks")
 
-    grouped = classes.join(links, F.col("rep") == F.col("node"), "left").select(
+    grouped = classes.join(groups, F.col("rep") == F.col("node"), "left").select(
         "set_a", "set_b", F.coalesce("component", "rep").alias("component_id")
     )
     component = F.coalesce(F.when(F.col("n_shingles") > 0, F.col("component_id")), F.col("doc_id"))
