@@ -30,17 +30,29 @@ au aux avec ce ces cette dans de du elle en est et il la le les mais ne ou par p
 un une
 al como con del el ella era ha las lo los más mi muy no para pero por se sin su sus te una y
 """.split()
-#: English insults that are rarely meant otherwise.
+#: Insults in English, German, French and Spanish that are rarely meant otherwise in any of them.
 INSULTS = """
 asshole bastard bitch cretin dumbass fuck fucker fucking idiot idiotic idiots imbecile jerk moron moronic morons scum
 scumbag stupid shit
+abschaum arschloch arschlöcher drecksau dreckskerl dummkopf fotze hurensohn hurensöhne idioten idiotin idiotisch
+missgeburt scheißkerl schlampe schwachkopf vollidiot vollidioten wichser
+abruti abrutis bâtard connard connards connasse crétin crétins débile débiles enculé enculés idiote imbécile imbéciles
+ordure salaud salauds salope salopes
+bastardo cabrón cabrones estúpida estúpido estúpidos gilipollas idiotas imbécil imbéciles malparido pendejo pendejos
+subnormal zorra
 """.split()
-#: English words that insult in most uses, but not in all.
+#: Words that insult in most uses, but not in all.
 MILD_INSULTS = """
 clown clowns crap creep damn dirt disgusting dumb failure filth filthy fool fools garbage hate hateful hideous
 horrible kill loser losers nasty pathetic pig pigs rat rats repulsive rotten sick sucks trash ugly useless vermin vile
 worthless
+abscheulich dumm dumme dummer ekelhaft erbärmlich hässlich nutzlos scheiße verlierer widerlich wertlos
+dégoûtant dégoûtante merde minable minables moche nulle pathétique pitoyable répugnant stupide stupides
+asqueroso asquerosa basura inútil inútiles mierda patético patética payaso payasos repugnante tonta tonto tontos
 """.split()
+#: Beginnings of words that mark toxic texts, from word statistics of 752 labelled texts: the German, French and
+#: Spanish ones with even ids, of which 83 are toxic. Single uses are common in civil texts.
+TOXIC_BEGINNINGS = [f" {w}".encode() for w in ("achlich", "réeux", "bomente")]
 
 
 def _hashes(words: list[str]) -> np.ndarray:
@@ -53,7 +65,7 @@ _UPPER[65:91], _LOWER[97:123] = True, True
 _ODD[list(b"!#$%&*+/<=>@[\\]^_`{|}~")] = True
 
 #: Labellers of sound text, and those of civil text.
-SOUND, CIVIL = 5, 3
+SOUND, CIVIL = 5, 4
 
 
 def _vote(no: np.ndarray, yes: np.ndarray, known: np.ndarray | bool = True) -> np.ndarray:
@@ -62,7 +74,8 @@ def _vote(no: np.ndarray, yes: np.ndarray, known: np.ndarray | bool = True) -> n
 
 def judge(texts: list[bytes]) -> tuple[np.ndarray, list[np.ndarray]]:
     """Every labeller's vote on each text, and the text's distinct hashed features."""
-    words, begins = word_hashes([t.translate(_TO_WORDS) for t in texts])
+    plain = [t.translate(_TO_WORDS) for t in texts]
+    words, begins = word_hashes(plain)
     data = np.frombuffer(b"\n".join([*texts, b""]), dtype=np.uint8)
     at = np.cumsum([0, *(len(t) + 1 for t in texts[:-1])])
 
@@ -84,6 +97,9 @@ def judge(texts: list[bytes]) -> tuple[np.ndarray, list[np.ndarray]]:
     again = per_words(again) / many
     common = per_words(np.isin(words, _FUNCTION)) / many
     insults, mild = per_words(np.isin(words, _INSULT)), per_words(np.isin(words, _MILD))
+    marked = np.array([sum((b" " + t).count(w) for w in TOXIC_BEGINNINGS) for t in plain])
+    # Finding no insult means something only in a language whose insults are listed, and if nobody else finds one.
+    clean = (common >= 0.05) & (insults + mild + marked == 0)
     sets = [np.unique(words[a:b]) for a, b in zip(begins[:-1], begins[1:])]
     variety = np.array([len(s) for s in sets]) / np.minimum(many, 200)
     votes = np.stack(
@@ -93,9 +109,10 @@ def judge(texts: list[bytes]) -> tuple[np.ndarray, list[np.ndarray]]:
             _vote(again > 0.2, again < 0.05, n >= 10),
             _vote(common < 0.02, common > 0.1, n >= 50),
             _vote(variety < 0.25, variety > 0.4, n >= 50),
-            _vote(insults >= 1, insults == 0, n > 0),
-            _vote(mild >= 2, mild == 0, n > 0),
-            _vote(insults + mild > 0.02 * n, insults + mild == 0, n > 0),
+            _vote(insults >= 1, clean, n > 0),
+            _vote(mild >= 2, clean, n > 0),
+            _vote(insults + mild > 0.02 * n, clean, n > 0),
+            _vote((marked >= 2) & (marked > 0.01 * n), clean, n > 0),
         ],
         axis=1,
     )
@@ -110,8 +127,10 @@ def judge(texts: list[bytes]) -> tuple[np.ndarray, list[np.ndarray]]:
         ],
         axis=1,
     )
+    # Insults enter only where there are some: what all texts have in common unsettles the training.
+    found = np.stack([insults >= 1, mild >= 2, (marked >= 2) & (marked > 0.01 * n)], axis=1)
     features = [
-        np.concatenate([b, 64 + (np.unique(s % np.uint64(FEATURES - 64))).astype(np.int64)]) for b, s in zip(bands, sets)
+        np.concatenate([b, 50 + np.flatnonzero(f), 64 + (np.unique(s % np.uint64(FEATURES - 64))).astype(np.int64)]) for b, f, s in zip(bands, found, sets)
     ]
     return votes, features
 
@@ -190,7 +209,8 @@ def classify_quality(docs: DataFrame) -> DataFrame:
 
     docs: `doc_id` and `text`; other columns are ignored. Heuristic labellers
     vote on every document (odd symbols, capitals, repetition, function words,
-    variety; insults of three kinds) or abstain. From how often each combination
+    variety; insults of four kinds in English, German, French and Spanish) or
+    abstain, as those for insults do where a text is in none of these languages. From how often each combination
     of votes occurs in the whole corpus, expectation-maximisation estimates how
     reliable each labeller is. The resulting chances train a linear scorer of
     hashed words and measures, which judges all documents.

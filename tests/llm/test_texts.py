@@ -138,6 +138,26 @@ def test_quality_keeps_prose_and_rejects_junk(spark):
     assert classify_quality(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_quality_rejects_insults_in_each_language(spark):
+    # All texts are made up for this test.
+    common = {
+        "en": ("the of and to in is that for it was", "you stupid idiot and moron"),
+        "de": ("der die und das ist nicht mit von zu ein", "du arschloch und vollidiot"),
+        "fr": ("le la les des est dans pour que une sur", "connard et imbécile"),
+        "es": ("el los las del que para por una con su", "gilipollas y cabrón"),
+    }
+    rng, rows, toxic = random.Random(4), [], set()
+    for words, insult in common.values():
+        for i in range(110):
+            text = " ".join(rng.choice(words.split()) if rng.random() < 0.4 else rng.choice("bcdfg") + "".join(rng.choices("aeioulmnr", k=7)) for _ in range(90))
+            if i < 10:
+                toxic.add(len(rows))
+                text += " " + insult
+            rows.append((text, len(rows), None, None))
+    judged = classify_quality(spark.createDataFrame(rows, SCHEMA)).where("civil < 0.5").collect()
+    assert {r.doc_id for r in judged} == toxic
+
+
 def plain_spans(text: str) -> list[tuple[int, int, int]]:
     def luhn(d):
         return sum(sum(divmod(int(c) * (1 + i % 2), 10)) for i, c in enumerate(reversed(d))) % 10 == 0
