@@ -154,6 +154,16 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _score(texts: list[bytes], scorers: list[tuple[np.ndarray, float]]) -> tuple[list[np.ndarray], np.ndarray]:
+    """The chances that texts are sound and civil, and whether to keep them."""
+    features = judge(texts)[1]
+    chances = [
+        np.array([1 / (1 + np.exp(-np.clip(bias + weights[f].sum(), -50, 50))) for f in features])
+        for weights, bias in scorers
+    ]
+    return chances, (np.minimum(*chances) >= LEAST_CHANCE) & np.array([bool(t.strip()) for t in texts])
+
+
 class QualityModel:
     """Scorers of sound and of civil text, each the weights of hashed features and a bias."""
 
@@ -187,13 +197,7 @@ class QualityModel:
             for batch in batches:
                 at = 0
                 for group in text_blocks(batch.column(1).cast(pa.binary()).to_pylist()):
-                    features = judge(group)[1]
-                    chances = [
-                        np.array([1 / (1 + np.exp(-np.clip(bias + weights[f].sum(), -50, 50))) for f in features])
-                        for weights, bias in scorers.value
-                    ]
-                    kept = np.minimum(*chances) >= LEAST_CHANCE
-                    kept &= np.array([bool(t.strip()) for t in group])
+                    chances, kept = _score(group, scorers.value)
                     yield pa.RecordBatch.from_arrays(
                         [batch.column(0).slice(at, len(group)), *(pa.array(c, pa.float64()) for c in chances), pa.array(kept)],
                         names=["doc_id", "sound", "civil", "kept"],
@@ -203,6 +207,18 @@ class QualityModel:
         texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
         return texts.mapInArrow(score, "doc_id long, sound double, civil double, kept boolean")
 
+    def keep(self, docs: DataFrame) -> DataFrame:
+        """The rows that `score` would keep, with all their columns."""
+        scorers, at = docs.sparkSession.sparkContext.broadcast(self.scorers), docs.columns.index("text")
+
+        def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                kept = [_score(g, scorers.value)[1] for g in text_blocks(batch.column(at).cast(pa.binary()).to_pylist())]
+                if kept:
+                    yield batch.filter(pa.array(np.concatenate(kept)))
+
+        return docs.mapInArrow(keep, docs.schema)
+
 
 def classify_quality(docs: DataFrame) -> DataFrame:
     """Judge which documents are fit for training: sound prose without insults.
