@@ -19,10 +19,16 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
     "strong sub sup time tt u var wbr".split()
 )
-#: Elements that never hold main text.
+#: Elements that never hold main text, but for forms around large parts of a page.
 HIDDEN = frozenset(
     "button canvas dialog form head iframe input noscript object option script select style svg template textarea title".split()
 )
+#: Characters of text, links not counted, from which a form is a part of the page like any other.
+FORM_TEXT = 200
+#: Elements that only a form around a page's layout holds.
+LAYOUT = frozenset("article aside footer header main nav".split())
+#: Elements that may stand in a page's head; any other ends it, as its end tag may be left out.
+IN_HEAD = frozenset("base head html link meta noscript script style template title".split())
 #: Elements whose content is not markup.
 RAW = frozenset("script style textarea title noscript iframe".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -51,9 +57,9 @@ class Page:
 
     def __init__(self, source: str):
         self.parent, self.tag, self.marks = [-1], ["page"], [""]
-        self.hidden = [False]
         self.pieces: list[tuple[int, str, bool]] = []
         self._read(source)
+        self.hidden = self._hidden()
 
     def _read(self, source: str) -> None:
         open_, at, links = [0], 0, 0
@@ -61,6 +67,8 @@ class Page:
         for m in _TOKEN.finditer(source):
             if m.start() < at:
                 continue
+            if self.tag[open_[-1]] == "head" and (source[at : m.start()].strip() or (m[2] and not m[1] and m[2].lower() not in IN_HEAD)):
+                open_.pop()
             if m.start() > at:
                 self.pieces.append((open_[-1], source[at : m.start()], links > 0))
             at = m.end()
@@ -85,7 +93,6 @@ class Page:
             self.parent.append(open_[-1])
             self.tag.append(tag)
             self.marks.append(m[3])
-            self.hidden.append(self.hidden[open_[-1]] or tag in HIDDEN)
             if tag in RAW:
                 end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(source, at)
                 skip_to = end.end() if end else len(source)
@@ -95,6 +102,20 @@ class Page:
         if at < len(source):
             self.pieces.append((open_[-1], source[at:], links > 0))
 
+    def _hidden(self) -> list[bool]:
+        """Whether each element, or one around it, never holds main text."""
+        hidden, held = [False] * len(self.tag), [0] * len(self.tag)
+        for node in range(1, len(self.tag)):
+            hidden[node] = hidden[self.parent[node]] or (self.tag[node] in HIDDEN and self.tag[node] != "form")
+        for node, text, link in self.pieces:
+            held[node] += 0 if link else len(text.strip())
+        for node in range(len(self.tag) - 1, 0, -1):
+            if not hidden[node]:
+                held[self.parent[node]] += FORM_TEXT if self.tag[node] in LAYOUT else held[node]
+        for node in range(1, len(self.tag)):
+            hidden[node] |= hidden[self.parent[node]] or (self.tag[node] == "form" and held[node] < FORM_TEXT)
+        return hidden
+
     def facts(self) -> list[list[str]]:
         """What the model sees of each element."""
         size, linked = np.zeros(len(self.tag)), np.zeros(len(self.tag))

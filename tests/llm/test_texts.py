@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from shopfloor.llm import decontamination as decon
 from shopfloor.llm.chat import chat_digests, format_chats
 from shopfloor.llm.fingerprints import fingerprint_texts
-from shopfloor.llm.main_text import extract_main_text
+from shopfloor.llm.labelled_pages import PAGES
+from shopfloor.llm.main_text import ContentModel, extract_main_text, main_text
 from shopfloor.llm.mixing import mix_sources, mixed_words, split_quotas
 from shopfloor.llm.personal_data import base_spans, find_personal_data
 from shopfloor.llm.quality import classify_quality
@@ -197,6 +198,17 @@ def test_personal_data_of_odd_rows(spark):
     assert find_personal_data(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_main_text_after_an_open_head_and_inside_a_form():
+    story = "A story of some length that is told here, with a comma. " * 4
+    model = ContentModel(PAGES)
+    body = f"<nav><a href=x>Menu</a></nav><article><h1>Headline</h1><p>{story}</p><form><p>Name</p></form></article>"
+    wanted = f"Headline {story.strip()}"
+    head = "<html><head><meta charset=utf-8><title>Title</title><style>p {}</style>"
+    assert main_text(f"{head}<body>{body}</body></html>", model) == wanted
+    assert main_text(f"{head}{body}", model) == wanted
+    assert main_text(f"{head}</head><body><form id=page method=post><input type=hidden>{body}</form></body></html>", model) == wanted
+
+
 def test_main_text_of_pages(spark):
     story = "A story of some length that is told here, with a comma. " * 4
     pages = {
