@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopfloor.llm import near_duplicates as near
-from shopfloor.llm import perfect_hash
+from shopfloor.llm import perfect_hash, repeats
 from shopfloor.llm.components import connected_components
 from shopfloor.llm.line_duplicates import drop_shared_lines
 from shopfloor.llm.repeats import common_prefix_groups, cut_repeats
@@ -115,7 +115,10 @@ def test_shared_lines_match_plain_version(spark):
     assert drop_shared_lines(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
-def test_repeats_match_plain_version(spark):
+@pytest.mark.parametrize("anchor_windows, equal_windows", [(200_000, 10_000), (300, 10)])
+def test_repeats_match_plain_version(spark, monkeypatch, anchor_windows, equal_windows):
+    monkeypatch.setattr(repeats, "ANCHOR_WINDOWS", anchor_windows)
+    monkeypatch.setattr(repeats, "EQUAL_WINDOWS", equal_windows)
     rows = documents() + [("é" * 900, 9001, None, None), ("ab" * 390 + "c", 9002, None, None)]
     counts = Counter(t[i : i + 400] for r in rows for t in [(r[0] or "").encode()] for i in range(len(t) - 399))
     expected = {}
