@@ -32,10 +32,10 @@ def benchmark_words(text: bytes | None) -> list[bytes]:
 class PassageIndex:
     """Generalised suffix automaton of word sequences that reports which items' windows a text holds."""
 
-    def __init__(self, items: Iterable[tuple[str, list[bytes]]], window: int = WINDOW_WORDS):
+    def __init__(self, items: Iterable[tuple[str | None, list[bytes]]], window: int = WINDOW_WORDS):
         self.window = window
         self.words: dict[bytes, int] = {}
-        self.names: list[str] = []
+        self.names: list[str | None] = []
         self.next: list[dict[int, int]] = [{}]
         self.link, self.length = [-1], [0]
         owners: list[set[int]] = [set()]
@@ -132,12 +132,12 @@ class PassageIndex:
         return ranges, items
 
 
-def _passes(benchmark: DataFrame) -> Iterator[list[tuple[str, list[bytes]]]]:
+def _passes(benchmark: DataFrame) -> Iterator[list[tuple[str | None, list[bytes]]]]:
     """The items in groups of bounded size; reads one group at a time."""
     group, size = [], 0
     for name, text in benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("binary")).toLocalIterator():
         words = benchmark_words(bytes(text or b""))
-        if name is None or not words:
+        if not words:
             continue
         if group and size + len(words) > WORDS_PER_PASS:
             yield group
@@ -158,7 +158,7 @@ def _finder(shared):
                 ranges, found = index.find(words)
                 counts.append(len(words))
                 spans.append([{"begin": a, "end": b} for a, b in ranges])
-                items.append([index.names[i] for i in found])
+                items.append([index.names[i] for i in found if index.names[i] is not None])
             span = pa.struct([("begin", pa.int64()), ("end", pa.int64())])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(counts, pa.int64()), pa.array(spans, pa.list_(span)), pa.array(items, pa.list_(pa.string()))],
@@ -183,7 +183,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     longest item passage that ends there. Its size is bounded; a benchmark with
     more words takes several automata, whose findings are joined by document.
 
-    Null and blank texts have no words. An empty benchmark matches nothing. Rows
+    Null and blank texts have no words. An empty benchmark matches nothing.
+    Items without an id are matched like others, but `items` leaves them out. Rows
     without an id are searched as well; those that repeat an id get the findings
     of their own text unless the benchmark takes several passes, which merge them.
     """

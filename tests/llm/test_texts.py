@@ -66,6 +66,15 @@ def test_benchmark_passages_are_cut_out(spark):
     assert {r.doc_id: r.text for r in found.collect()} == {1: "Before this: ! " + "more " * 20, 3: None}
 
 
+def test_benchmark_items_without_id_are_matched(spark):
+    item = "one two three four five six seven eight nine ten eleven"
+    docs = spark.createDataFrame([(f"{'before ' * 20}{item}{' after' * 20}", 1, None, None)], SCHEMA)
+    items = spark.createDataFrame([(item, None, 1)], ITEMS)
+    found = decon.benchmark_matches(docs, items).first()
+    assert ([tuple(s) for s in found.spans], found["items"]) == ([(20, 31)], [])
+    assert "five" not in decon.remove_benchmark_passages(docs, items).first().text
+
+
 def test_fingerprints_estimate_likeness(spark):
     rng = random.Random(2)
     words = [str(rng.random()) for _ in range(3000)]
