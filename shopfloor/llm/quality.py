@@ -50,7 +50,7 @@ abscheulich dumm dumme dummer ekelhaft erbärmlich hässlich nutzlos scheiße ve
 dégoûtant dégoûtante merde minable minables moche nulle pathétique pitoyable répugnant stupide stupides
 asqueroso asquerosa basura inútil inútiles mierda patético patética payaso payasos repugnante tonta tonto tontos
 """.split()
-#: Beginnings of words that mark toxic texts, from word statistics of 752 labelled texts: the German, French and
+#: Beginnings of words that mark toxic texts, from word statistics of 765 labelled texts: the German, French and
 #: Spanish ones with even ids, of which 83 are toxic. Single uses are common in civil texts.
 TOXIC_BEGINNINGS = [f" {w}".encode() for w in ("achlich", "réeux", "bomente")]
 
