@@ -17,7 +17,7 @@ from shopfloor.operators.numbering import number_gapless
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 #: Levels between a stored node and its stored parent. One row holds the siblings on the way.
-STRIDE = 8
+STRIDE = 12
 #: Rows that one task numbers.
 ROWS_PER_TASK = 25_000
 _ROW_LIMIT = "spark.sql.cteRecursionRowLimit"
@@ -27,7 +27,8 @@ WITH RECURSIVE climb(doc_id, leaf, at, subroot, siblings, folded) AS (
     SELECT doc_id, leaf, parent, CAST(NULL AS BINARY), siblings, folded FROM {leaves}
     UNION ALL
     SELECT c.doc_id, c.leaf, n.parent, coalesce(c.subroot, n.subroot), concat(c.siblings, n.siblings),
-           aggregate(n.steps, c.folded, (h, s) -> sha2(concat_ws('', lower(hex(s.left)), h, lower(hex(s.right))), 256))
+           aggregate(n.steps, c.folded,
+                     (h, s) -> unhex(sha2(concat_ws('', lower(hex(s.left)), lower(hex(h)), lower(hex(s.right))), 256)))
     FROM climb c JOIN {nodes} n ON c.at = n.node
 )
 SELECT doc_id, leaf, subroot, siblings, folded FROM climb WHERE at IS NULL
@@ -42,6 +43,14 @@ def document_digest(fields: dict[str, Column]) -> Column:
     )
 
 
+#: What a leaf carries along: its document's id and the digest of its claimed values, where that differs from its own.
+DOCUMENT = "struct<doc_id: bigint, claim: binary>"
+
+
+def _no_document() -> Column:
+    return F.lit(None).cast(DOCUMENT).alias("document")
+
+
 def _text(digest: Column) -> Column:
     return F.lower(F.hex(digest))
 
@@ -60,16 +69,16 @@ def _pairs(level: Column) -> Column:
 
 
 def _stored_level(digests: DataFrame, base: int) -> DataFrame:
-    """The nodes of one stored level, from their `tree`, `height`, `position` and `digest`.
+    """The nodes of one stored level, from their `tree`, `height`, `position`, `digest` and the `document` of a leaf.
 
     `steps` holds the sibling to the left or right of the way at each level up
     to the parent; `top` is the parent's digest, in the first row below it.
     """
     blocks = digests.groupBy("tree", "height", F.shiftright("position", STRIDE).alias("block")).agg(
-        F.sort_array(F.collect_list(F.struct("position", "digest"))).alias("nodes")
+        F.sort_array(F.collect_list(F.struct("position", "digest", "document"))).alias("nodes")
     )
     levels = blocks.select(
-        "tree", "height", "block", F.transform("nodes", lambda n: _text(n["digest"])).alias("level_0")
+        "tree", "height", "block", "nodes", F.transform("nodes", lambda n: _text(n["digest"])).alias("level_0")
     )
     for i in range(STRIDE):
         here = F.col(f"level_{i}")
@@ -88,7 +97,8 @@ def _stored_level(digests: DataFrame, base: int) -> DataFrame:
         F.sequence(F.lit(0), F.size("level_0") - 1),
         lambda n: F.struct(
             (F.col("block") * (1 << STRIDE) + n).alias("position"),
-            F.unhex(F.get("level_0", n)).alias("digest"),
+            F.get("nodes", n)["digest"].alias("digest"),
+            F.get("nodes", n)["document"].alias("document"),
             F.filter(F.array(*[step(n, i) for i in range(STRIDE)]), lambda s: s.isNotNull()).alias("steps"),
             F.when(n == 0, F.unhex(F.get(f"level_{STRIDE}", F.lit(0)))).alias("top"),
         ),
@@ -100,9 +110,8 @@ def _node(tree: Column, level: int, position: Column) -> Column:
     return F.concat_ws("/", tree, F.lit(level), position)
 
 
-def _build(stages: Stages, name: str, digests: DataFrame, above: Column) -> tuple[list[DataFrame], DataFrame]:
+def _build(stages: Stages, name: str, digests: DataFrame, highest: int, above: Column) -> tuple[list[DataFrame], DataFrame]:
     """All stored levels of some trees, and the roots of the trees. `above`: the node that a root is, if any."""
-    highest = digests.agg(F.max("height")).first()[0] or 0
     levels, roots = [], []
     for base in range(0, max(highest, 1), STRIDE):
         built = stages.write(f"{name}-{base}", _stored_level(digests, base))
@@ -111,9 +120,8 @@ def _build(stages: Stages, name: str, digests: DataFrame, above: Column) -> tupl
             built.select(
                 _node(F.col("tree"), base, F.col("position")).alias("node"),
                 F.when(last, above).otherwise(_node(F.col("tree"), base + STRIDE, F.col("block"))).alias("parent"),
-                "tree",
-                "position",
                 "digest",
+                "document",
                 "steps",
                 # What a proof lists: the siblings alone.
                 F.aggregate(
@@ -123,7 +131,7 @@ def _build(stages: Stages, name: str, digests: DataFrame, above: Column) -> tupl
                 ).alias("siblings"),
             )
         )
-        tops = built.where("top is not null").select("tree", "height", F.col("block").alias("position"), F.col("top").alias("digest"))
+        tops = built.where("top is not null").select("tree", "height", F.col("block").alias("position"), F.col("top").alias("digest"), _no_document())
         roots.append(tops.where(last))
         digests = tops.where(~last)
     return levels, reduce(DataFrame.union, roots)
@@ -147,27 +155,31 @@ def prove_documents(docs: DataFrame, claimed: dict[str, Column] | None = None) -
     spark = docs.sparkSession
     stages = Stages(spark, "manifest")
     fields = {name: F.col(name) for name in FIELDS}
+    own, claim = document_digest(fields), document_digest(fields | (claimed or {}))
     leaves = stages.write(
         "leaves",
         docs.select(
             F.col("doc_id").cast("long").alias("doc_id"),
             F.col("lang").cast("string").alias("lang"),
-            F.unhex(document_digest(fields)).alias("leaf"),
-            document_digest(fields | (claimed or {})).alias("folded"),
+            F.unhex(own).alias("leaf"),
+            F.unhex(F.nullif(claim, own)).alias("claim"),
         ),
     )
-    numbered, total = number_gapless(leaves, ["lang", "doc_id", "leaf", "folded"], "number", ROWS_PER_TASK)
+    numbered, total = number_gapless(leaves, ["lang", "doc_id", "leaf", "claim"], "number", ROWS_PER_TASK)
     languages = stages.write("languages", numbered.groupBy("lang").agg(F.min("number").alias("first"), F.count("*").alias("n")))
     ranked, n_languages = number_gapless(languages, ["first"], "tree")
     trees = stages.write("trees", ranked.select(F.col("lang").alias("tree_lang"), "first", "tree", _height(F.col("n")).alias("height")))
-    placed = stages.write(
-        "placed",
-        numbered.join(trees, F.col("lang").eqNullSafe(F.col("tree_lang"))).select(
-            "doc_id", "leaf", "folded", "tree", "height", (F.col("number") - F.col("first")).alias("position")
-        ),
+    digests = numbered.join(trees, F.col("lang").eqNullSafe(F.col("tree_lang"))).select(
+        "tree",
+        "height",
+        (F.col("number") - F.col("first")).alias("position"),
+        F.col("leaf").alias("digest"),
+        F.struct("doc_id", "claim").alias("document"),
     )
-    digests = placed.select("tree", "height", "position", F.col("leaf").alias("digest"))
-    levels, subroots = _build(stages, "tree", digests, _node(F.lit(0), 0, F.col("tree") - 1))
+    if total:  # otherwise the leaves themselves are the numbered ones
+        stages.drop("leaves")
+    highest = trees.agg(F.max("height")).first()[0] or 0
+    levels, subroots = _build(stages, "tree", digests, highest, _node(F.lit(0), 0, F.col("tree") - 1))
     above, roots = _build(
         stages,
         "root",
@@ -176,7 +188,9 @@ def prove_documents(docs: DataFrame, claimed: dict[str, Column] | None = None) -
             _height(F.lit(n_languages)).alias("height"),
             (F.col("tree") - 1).alias("position"),
             "digest",
+            _no_document(),
         ),
+        max(n_languages - 1, 0).bit_length(),
         F.lit(None).cast("string"),
     )
     root = (roots.select(_text(F.col("digest"))).first() or [None])[0]
@@ -185,13 +199,16 @@ def prove_documents(docs: DataFrame, claimed: dict[str, Column] | None = None) -
         return nodes.select("node", "parent", subroot.cast("binary").alias("subroot"), "steps", "siblings")
 
     nodes = [linked(n, F.lit(None)) for n in levels[1:] + above[1:]] + [linked(above[0], F.col("digest"))]
-    first = levels[0].select("tree", "position", "parent", "steps", "siblings")
-    start = placed.join(first, ["tree", "position"]).select(
-        "doc_id",
-        "leaf",
+    start = levels[0].select(
+        "document.doc_id",
+        F.col("digest").alias("leaf"),
         "parent",
         "siblings",
-        F.aggregate("steps", F.col("folded"), lambda h, s: F.sha2(F.concat_ws("", _text(s["left"]), h, _text(s["right"])), 256)).alias("folded"),
+        F.aggregate(
+            "steps",
+            F.coalesce("document.claim", "digest"),
+            lambda h, s: F.unhex(F.sha2(F.concat_ws("", _text(s["left"]), _text(h), _text(s["right"])), 256)),
+        ).alias("folded"),
     )
     climbed = _climb(spark, stages, start, reduce(DataFrame.union, nodes))
     return climbed.select(
@@ -200,8 +217,8 @@ def prove_documents(docs: DataFrame, claimed: dict[str, Column] | None = None) -
         _text(F.col("subroot")).alias("subroot"),
         F.lit(root).cast("string").alias("root"),
         F.sha2(_text(F.col("siblings")), 256).alias("proof_sha256"),
-        F.col("folded").alias("folded_root"),
-        (F.col("folded") == F.lit(root)).alias("verified"),
+        _text(F.col("folded")).alias("folded_root"),
+        (_text(F.col("folded")) == F.lit(root)).alias("verified"),
     )
 
 

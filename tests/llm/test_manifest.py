@@ -61,7 +61,7 @@ def _check(spark, rows: list[tuple]) -> None:
     assert sorted((tuple(r) for r in got), key=str) == _plain(docs, claimed)
 
 
-@pytest.mark.parametrize("stride", [2, 8])
+@pytest.mark.parametrize("stride", [2, 12])
 def test_proofs_match_a_plain_tree(spark, monkeypatch, stride):
     monkeypatch.setattr(manifest, "STRIDE", stride)
     rows = [("en", f"text {i} ß", i * 3 % 41, "web", i, "x", 1) for i in range(38)]
@@ -72,7 +72,7 @@ def test_proofs_match_a_plain_tree(spark, monkeypatch, stride):
     _check(spark, rows)
 
 
-@pytest.mark.parametrize("n", [1, 2, 257])
+@pytest.mark.parametrize("n", [1, 2, 4097])
 def test_trees_of_one_language(spark, n):
     _check(spark, [("en", f"text {i}", i, "web", i, "x", 1) for i in range(n)])
 
