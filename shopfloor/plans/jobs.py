@@ -24,7 +24,7 @@ from shopfloor.operators import joins
 from shopfloor.plans import reports
 from shopfloor.schemas import ORDER_ITEMS_CSV, ORDERS_CSV, PRODUCTS
 from shopfloor.sources.csv_io import read_csv, read_table_csv, write_csv
-from shopfloor.sources.lake import lake_paths, new_work_folder, write_report
+from shopfloor.sources.lake import lake_paths, new_work_folder, stored, work_folder, write_report
 from shopfloor.sources.tables import RetailTables, read_table
 from shopfloor.sources.uploads import typed_uploads, validate_records
 
@@ -34,8 +34,8 @@ JOB_INPUTS = ("products", "order_headers", "order_items")
 def read_raw_csv(spark: SparkSession, raw_root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Order headers, order lines and products from a raw zone of CSV tables (as `generate` writes them).
 
-    Each table is a folder `<name>` or a file `<name>.csv`; headers come from
-    the `orders` table. CSV loads carry no load time, so loaded_at is null.
+    Each table lies at `<name>.csv`, as a file or a folder; headers come from the
+    `orders` table. CSV loads carry no load time, so loaded_at is null.
     """
     no_load_time = F.lit(None).cast("timestamp").alias("loaded_at")
     headers = read_table_csv(spark, raw_root, "orders", ORDERS_CSV).select("*", no_load_time)
@@ -44,35 +44,23 @@ def read_raw_csv(spark: SparkSession, raw_root: str) -> tuple[DataFrame, DataFra
     return headers, items, products
 
 
-def compute_reports(
-    spark: SparkSession, raw_root: str, raw_format: str = "parquet", work_folder: str | None = None
-) -> dict[str, DataFrame]:
-    """The three reports over the raw tables, in published order.
+def publish_reports(headers: DataFrame, items: DataFrame, products: DataFrame, analytics_root: str) -> None:
+    """Compute the three reports and publish each in its order, replacing earlier results.
 
-    All three inputs are bound before anything is computed, so a missing
-    table fails here, before any folder is written. All three reports start
-    from the same header-line join; with `work_folder` the join's narrowed
-    output is written there once (a table in the shared folder) and the three
-    reports read it, instead of shuffling both fact tables three times.
+    All start from the same header-line join, whose narrowed output is written
+    once to a work folder (removed afterwards) instead of shuffling both fact
+    tables three times.
     """
-    if raw_format == "csv":
-        headers, items, products = read_raw_csv(spark, raw_root)
-    else:
-        tables = {name: read_table(spark, raw_root, name) for name in JOB_INPUTS}
-        headers, items, products = tables["order_headers"], tables["order_items"], tables["products"]
-    lines = joins.order_lines(headers, items)
-    if work_folder:
-        lines.write.mode("overwrite").parquet(work_folder)
-        lines = spark.read.parquet(work_folder)
-    return {
-        "top_products_daily": reports.in_report_order(
-            reports.top_products_daily_from_lines(lines), "top_products_daily"
-        ),
-        "category_monthly": reports.in_report_order(
-            reports.category_monthly_from_lines(joins.with_category(lines, products)), "category_monthly"
-        ),
-        "store_outliers": reports.in_report_order(reports.store_outliers_from_lines(lines), "store_outliers"),
-    }
+    spark = headers.sparkSession
+    with work_folder(spark, "order_lines") as folder:
+        lines = stored(joins.order_lines(headers, items), folder)
+        computed = {
+            "top_products_daily": reports.top_products_daily_from_lines(lines),
+            "category_monthly": reports.category_monthly_from_lines(joins.with_category(lines, products)),
+            "store_outliers": reports.store_outliers_from_lines(lines),
+        }
+        for name, df in computed.items():
+            write_report(reports.in_report_order(df, name), f"{analytics_root.rstrip('/')}/{name}")
 
 
 def report_totals(spark: SparkSession, analytics_root: str) -> DataFrame:
@@ -94,10 +82,15 @@ def report_totals(spark: SparkSession, analytics_root: str) -> DataFrame:
 
 
 def run_reports(spark: SparkSession, raw_root: str, analytics_root: str, raw_format: str = "parquet") -> DataFrame:
-    """Compute and publish the three reports; return their totals as read back."""
-    computed = compute_reports(spark, raw_root, raw_format, new_work_folder(spark, "order_lines"))
-    for name, df in computed.items():
-        write_report(df, f"{analytics_root.rstrip('/')}/{name}")
+    """Compute and publish the three reports; return their totals as read back.
+
+    All inputs are bound first, so a missing table fails before any folder is written.
+    """
+    if raw_format == "csv":
+        headers, items, products = read_raw_csv(spark, raw_root)
+    else:
+        products, headers, items = (read_table(spark, raw_root, name) for name in JOB_INPUTS)
+    publish_reports(headers, items, products, analytics_root)
     return report_totals(spark, analytics_root)
 
 

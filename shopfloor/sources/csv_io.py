@@ -11,7 +11,7 @@ unquoted empty field is null and a quoted empty field is the empty string.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 CSV_OPTIONS = {
     "header": "true",
@@ -24,7 +24,6 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "emptyValue": '""',
     "nullValue": "",
-    "multiLine": "true",
 }
 
 
@@ -37,18 +36,27 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read CSV files with a header row and the declared schema; bad fields become null."""
+    """Read CSV files with a header row and the declared schema; bad fields become null.
+
+    Text may hold line breaks, so a file with text columns is read by one task.
+    Files of numbers and dates alone are split over many.
+    """
     # The parser hands unquoted empty fields over as `nullValue` and quoted
     # ones as `emptyValue`; a marker that text never holds keeps them apart.
     read_options = {**CSV_OPTIONS, "emptyValue": "", "nullValue": _UNQUOTED_EMPTY, "mode": "PERMISSIVE"}
+    read_options["multiLine"] = str(any(isinstance(f.dataType, StringType) for f in schema)).lower()
     return spark.read.schema(schema).options(**read_options).csv(path)
 
 
+def table_path(root: str, name: str) -> str:
+    return f"{root.rstrip('/')}/{name}.csv"
+
+
 def write_table(df: DataFrame, root: str, name: str) -> None:
-    """Write a table as CSV with a header row into the folder `<root>/<name>`."""
-    write_csv(df, f"{root.rstrip('/')}/{name}")
+    """Write a table as CSV with a header row to `<root>/<name>.csv`, replacing a file or folder of that name."""
+    write_csv(df, table_path(root, name))
 
 
 def read_table_csv(spark: SparkSession, root: str, name: str, schema: StructType) -> DataFrame:
-    """Read the CSV table `name` under `root`: a folder `<name>` or a single file `<name>.csv`."""
-    return read_csv(spark, f"{root.rstrip('/')}/{{{name},{name}.csv}}", schema)
+    """Read the CSV table at `<root>/<name>.csv`, a single file or a folder of files."""
+    return read_csv(spark, table_path(root, name), schema)

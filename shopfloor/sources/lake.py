@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 RAW_ZONE = "raw"
+CURATED_ZONE = "curated"
 ANALYTICS_ZONE = "analytics"
 
 
@@ -38,6 +41,23 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_work_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def work_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder for intermediate tables, removed with all it holds at the end of the block."""
+    folder = new_work_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write a table and read it back, so that several users of it compute it once."""
+    write_report(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_report(df: DataFrame, path: str) -> None:
     """Publish a report as Parquet, replacing whatever the folder held before."""
     df.write.mode("overwrite").parquet(path)

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from shopfloor.plans import analytics, curated, jobs, reports
+from shopfloor.plans import affinity, analytics, curated, customers, jobs, raw_zone, reports
 from tests.compare import assert_same
 
 CASES = {
@@ -60,6 +60,9 @@ CASES = {
         analytics.customer_repeat_rate_monthly_at,
         analytics.CUSTOMER_REPEAT_RATE_MONTHLY_SQL,
     ),
+    "export_raw_zone": (raw_zone.export_raw_zone_at, raw_zone.EXPORT_RAW_ZONE_SQL),
+    "product_affinity": (affinity.product_affinity_at, affinity.PRODUCT_AFFINITY_SQL),
+    "customer_rfm_scores": (customers.customer_rfm_scores_at, customers.CUSTOMER_RFM_SCORES_SQL),
     "latest_order_headers": (curated.latest_order_headers_at, curated.LATEST_ORDER_HEADERS_SQL),
     "dedupe_order_items": (curated.dedupe_order_items_at, curated.DEDUPE_ORDER_ITEMS_SQL),
     "dedupe_customers": (curated.dedupe_customers_at, curated.DEDUPE_CUSTOMERS_SQL),
