@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.functions.calendar import month_label
 from shopfloor.functions.labels import clean_label
-from shopfloor.functions.money import CENTS, average_ticket, exceeds_baseline, line_amount, money_sum
+from shopfloor.functions.money import CENTS, average_ticket, exceeds_baseline, line_amount, money_sum, ratio_half_up
 from shopfloor.operators import aggregates, curation, joins, windows
 from shopfloor.plans import reports
 from shopfloor.sources.tables import RetailTables
@@ -56,6 +56,32 @@ def customer_totals(headers: DataFrame, items: DataFrame) -> DataFrame:
     return out.select("customer_id", "order_count", _dbl("revenue"), "first_order_date", "last_order_date")
 
 
+def late_line_revenue_by_store(headers: DataFrame, items: DataFrame, lateness_days: int = 3) -> DataFrame:
+    """Lines and revenue per store and month that loaded `lateness_days` or more after 00:00 UTC of their sale day.
+
+    These are the dated lines that the late cutoff stream leaves out.
+    """
+    h = headers.where(F.col("order_date").isNotNull()).select("order_id", "store_id", "order_date")
+    i = items.select("order_id", "loaded_at", line_amount().alias("amount"))
+    deadline = F.timestamp_seconds((F.unix_date("order_date").cast("long") + lateness_days) * 86_400)
+    late = h.join(i, "order_id").where(F.col("loaded_at") >= deadline)
+    out = late.groupBy("store_id", month_label("order_date").alias("sale_month")).agg(
+        F.count(F.lit(1)).alias("late_line_count"), money_sum("amount").alias("late_revenue")
+    )
+    return out.select("store_id", "sale_month", "late_line_count", _dbl("late_revenue"))
+
+
+def store_weekday_profile(headers: DataFrame, items: DataFrame) -> DataFrame:
+    """Days with sales and their mean revenue per store and weekday, 1 for Monday to 7 for Sunday."""
+    lines = joins.order_lines(headers, items).where(F.col("order_date").isNotNull())
+    daily = aggregates.daily_store_sales(lines)
+    out = daily.groupBy("store_id", (F.weekday("sale_date") + 1).alias("weekday")).agg(
+        F.count(F.lit(1)).alias("sales_days"), F.sum("revenue").alias("revenue"), F.count("revenue").alias("_days")
+    )
+    mean = ratio_half_up("revenue", "_days").cast("double").alias("mean_revenue")
+    return out.select("store_id", "weekday", "sales_days", mean)
+
+
 def signup_cohorts(customers: DataFrame, headers: DataFrame, items: DataFrame) -> DataFrame:
     """Active customers, orders and revenue per signup-month cohort and sale month.
 
@@ -426,6 +452,16 @@ def customer_totals_at(spark, root):
     return customer_totals(t.order_headers, t.order_items)
 
 
+def late_line_revenue_by_store_at(spark: SparkSession, root: str) -> DataFrame:
+    t = RetailTables(spark, root)
+    return late_line_revenue_by_store(t.order_headers, t.order_items)
+
+
+def store_weekday_profile_at(spark: SparkSession, root: str) -> DataFrame:
+    t = RetailTables(spark, root)
+    return store_weekday_profile(t.order_headers, t.order_items)
+
+
 def signup_cohorts_at(spark, root):
     t = _t(spark, root)
     return signup_cohorts(t.customers, t.order_headers, t.order_items)
@@ -581,6 +617,27 @@ SELECT customer_id, COUNT(DISTINCT order_id) AS order_count, CAST(ROUND(SUM(amou
 FROM lines WHERE customer_id IS NOT NULL GROUP BY customer_id
 """
 
+LATE_LINE_REVENUE_BY_STORE_SQL = """
+SELECT h.store_id, strftime(h.order_date, '%Y-%m') AS sale_month, COUNT(*) AS late_line_count,
+       CAST(ROUND(SUM(i.quantity * CAST(i.unit_price AS DECIMAL(18,6))), 2) AS DOUBLE) AS late_revenue
+FROM order_headers h JOIN order_items i ON h.order_id = i.order_id
+WHERE i.loaded_at >= CAST(h.order_date AS TIMESTAMPTZ) + INTERVAL 3 DAYS
+GROUP BY 1, 2
+"""
+
+STORE_WEEKDAY_PROFILE_SQL = f"""
+WITH {_LINES},
+daily AS (
+    SELECT store_id, order_date, CAST(ROUND(SUM(amount), 2) * 100 AS HUGEINT) AS cents
+    FROM lines WHERE order_date IS NOT NULL GROUP BY 1, 2
+),
+profile AS (
+    SELECT store_id, isodow(order_date) AS weekday, COUNT(*) AS sales_days, SUM(cents)::HUGEINT AS total, COUNT(cents) AS n
+    FROM daily GROUP BY 1, 2
+)
+SELECT store_id, weekday, sales_days, sign(total) * ((2 * abs(total) + n) // (2 * n)) / 100 AS mean_revenue FROM profile
+"""
+
 SIGNUP_COHORTS_SQL = f"""
 WITH {_LINES},
 cohort AS (SELECT DISTINCT customer_id, strftime(signup_date, '%Y-%m') AS cohort_month FROM customers)

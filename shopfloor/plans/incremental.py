@@ -18,9 +18,10 @@ between its write and its record is applied again with the same result).
   revenue, then each touched store's outlier rows from its earliest touched
   day onward (earlier rows cannot change: their baselines look backwards).
 
-`batches_per_step` lets a run that is behind apply several consecutive load
-dates in one step. The refresh of a step equals applying its batches one by
-one: a date (or store-day) whose rows change in a later batch of the step is
+A merge that is behind folds all pending load dates, per key and in date
+order, in one job; `batches_per_step` bounds how many. For a refresh it lets
+a run that is behind apply several consecutive load dates in one step, which
+equals applying them one by one: a date (or store-day) whose rows change in a later batch of the step is
 touched by that batch too, so it is recomputed over the same rows either way.
 """
 
@@ -35,6 +36,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.operators import aggregates, curation, joins
 from shopfloor.plans import reports
+from shopfloor.schemas import ORDER_HEADERS, ORDER_ITEMS
 from shopfloor.sources.versioned import VERSION, VersionedTable
 
 LOAD_DATE = "load_date"
@@ -67,10 +69,12 @@ def batch_version(day: dt.date) -> int:
     return int(day.strftime("%Y%m%d"))
 
 
-def _steps(days: list[dt.date], done: set[int], per_step: int) -> Iterator[list[dt.date]]:
+def _steps(days: list[dt.date], done: set[int], per_step: int | None) -> Iterator[list[dt.date]]:
+    """The load dates not yet applied, in order, `per_step` at a time or all at once."""
     pending = [d for d in days if batch_version(d) not in done]
-    for i in range(0, len(pending), max(1, per_step)):
-        yield pending[i : i + per_step]
+    size = max(1, per_step or len(pending))
+    for i in range(0, len(pending), size):
+        yield pending[i : i + size]
 
 
 # ---------------------------------------------------------------- merges
@@ -86,7 +90,7 @@ def _record(spark: SparkSession, progress: VersionedTable, step: list[dt.date])
     progress.write_versions(rows)
 
 
-def merge_order_loads(spark: SparkSession, landing: str, curated: str, batches_per_step: int = 1) -> VersionedTable:
+def merge_order_loads(spark: SparkSession, landing: str, curated: str, batches_per_step: int | None = None) -> VersionedTable:
     """Merge every pending load of order headers into the curated orders table.
 
     A step writes the latest version of each order it holds as one table
@@ -94,7 +98,7 @@ def merge_order_loads(spark: SparkSession, landing: str, curated: str, batches_p
     the record is simply applied again, with the same result. Versions are
     numbered as they are applied, so a load date that lands late is merged too.
     """
-    table = VersionedTable(spark, curated, keys=["order_id"], rule="latest", order_by="loaded_at")
+    table = VersionedTable(spark, curated, keys=["order_id"], rule="latest", order_by="loaded_at", schema=ORDER_HEADERS)
     progress = _applied(spark, curated)
     loads = open_landing(spark, landing)
     for step in _steps(landing_dates(loads), set(progress.committed_versions()), batches_per_step):
@@ -105,14 +109,19 @@ def merge_order_loads(spark: SparkSession, landing: str, curated: str, batches_p
     return table
 
 
-def merge_item_loads(spark: SparkSession, landing: str, curated: str, batches_per_step: int = 1) -> VersionedTable:
-    """Insert the lines of every pending load whose id is not yet in the curated lines table."""
-    table = VersionedTable(spark, curated, keys=["order_item_id"], rule="first")
+def merge_item_loads(spark: SparkSession, landing: str, curated: str, batches_per_step: int | None = None) -> VersionedTable:
+    """Insert the lines of every pending load whose id is not yet in the curated lines table.
+
+    Of several pending loads that hold a line, the first by load date counts.
+    """
+    table = VersionedTable(spark, curated, keys=["order_item_id"], rule="first", schema=ORDER_ITEMS)
     progress = _applied(spark, curated)
     loads = open_landing(spark, landing)
     for step in _steps(landing_dates(loads), set(progress.committed_versions()), batches_per_step):
-        batch = loads.where(F.col(LOAD_DATE).isin(step)).drop(LOAD_DATE)
-        table.write_version(batch.dropDuplicates(["order_item_id"]), table.next_version())
+        values = [c for c in loads.columns if c not in ("order_item_id", LOAD_DATE)]
+        first = loads.where(F.col(LOAD_DATE).isin(step)).groupBy("order_item_id")
+        batch = first.agg(*[F.min_by(c, LOAD_DATE).alias(c) for c in values])
+        table.write_version(batch, table.next_version())
         _record(spark, progress, step)
     table.compact_every(COMPACT_EVERY)
     return table

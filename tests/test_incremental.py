@@ -37,13 +37,13 @@ def landed(spark, raw):
 
 
 def test_merge_order_loads_keeps_latest_version(spark, raw, landed):
-    table = incremental.merge_order_loads(spark, landed[0], new_work_folder(spark, "orders"), batches_per_step=40)
+    table = incremental.merge_order_loads(spark, landed[0], new_work_folder(spark, "orders"))
     expected = curation.latest_order_headers(raw.order_headers, with_history=False)
     assert same_rows(table.current(), expected)
 
 
 def test_merge_item_loads_inserts_each_line_once(spark, raw, landed):
-    table = incremental.merge_item_loads(spark, landed[1], new_work_folder(spark, "items"), batches_per_step=40)
+    table = incremental.merge_item_loads(spark, landed[1], new_work_folder(spark, "items"))
     assert same_rows(table.current(), curation.dedupe_order_items(raw.order_items))
 
 
@@ -84,6 +84,25 @@ def test_refreshes_equal_the_full_reports(spark, raw, landed):
     assert same_rows(outliers.current(), reports.store_outliers(raw.order_headers, raw.order_items))
 
 
+def test_merging_nothing_gives_empty_tables(spark, raw):
+    empty = new_work_folder(spark, "empty")
+    raw.order_headers.limit(0).withColumn(incremental.LOAD_DATE, utc_date("loaded_at")).write.parquet(empty)
+    assert incremental.merge_order_loads(spark, empty, new_work_folder(spark, "orders")).current().collect() == []
+
+
+def test_each_date_of_a_merge_is_applied_in_order(spark):
+    """Made-up deliveries of one line on three days, landed together and one by one."""
+    rows = [(1, v, day) for v, day in ((30, "2024-01-03"), (10, "2024-01-01"), (20, "2024-01-02"))]
+    loads = spark.createDataFrame(rows, "order_item_id long, quantity int, day string").select(
+        "order_item_id", "quantity", F.to_date("day").alias(incremental.LOAD_DATE)
+    )
+    landing = new_work_folder(spark, "landing")
+    loads.write.parquet(landing)
+    for per_step in (None, 1):
+        table = incremental.merge_item_loads(spark, landing, new_work_folder(spark, "items"), per_step)
+        assert [r["quantity"] for r in table.current().collect()] == [10]
+
+
 def test_replace_rule_drops_rows_a_group_no_longer_has(spark):
     table = VersionedTable(spark, new_work_folder(spark, "replace"), keys=["day"], rule="replace")
     table.write_version(spark.createDataFrame([(1, "a"), (1, "b"), (2, "c")], "day int, item string"), 1)

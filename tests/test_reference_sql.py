@@ -22,6 +22,8 @@ CASES = {
     "csv_roundtrip": (jobs.csv_roundtrip_at, jobs.CSV_ROUNDTRIP_SQL),
     "store_city_monthly": (analytics.store_city_monthly_at, analytics.STORE_CITY_MONTHLY_SQL),
     "customer_totals": (analytics.customer_totals_at, analytics.CUSTOMER_TOTALS_SQL),
+    "late_line_revenue_by_store": (analytics.late_line_revenue_by_store_at, analytics.LATE_LINE_REVENUE_BY_STORE_SQL),
+    "store_weekday_profile": (analytics.store_weekday_profile_at, analytics.STORE_WEEKDAY_PROFILE_SQL),
     "signup_cohorts": (analytics.signup_cohorts_at, analytics.SIGNUP_COHORTS_SQL),
     "basket_sizes": (analytics.basket_sizes_at, analytics.BASKET_SIZES_SQL),
     "order_summary": (analytics.order_summary_at, analytics.ORDER_SUMMARY_SQL),
