@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from shopfloor.llm.staging import read_table
-from shopfloor.llm.words import mix, shingle_sets, text_blocks
+from shopfloor.llm.words import mix, shingle_sets, small_batches, text_blocks
 
 BINS = 256
 #: Bits kept of each bin's minimum. Two unlike minima agree in them by chance once in 16.
@@ -75,7 +75,7 @@ def fingerprint_texts(
     kept_names = list(keep)
 
     def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             own = {
                 name: np.concatenate(
                     [bins_of(g) for g in text_blocks(batch.column(i).cast(pa.binary()).to_pylist())] or [np.empty((0, BINS), np.int8)]

@@ -9,6 +9,8 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 SHINGLE_WORDS = 5
 #: Bytes of text hashed at a time; keeps temporary arrays at a few tens of MB however long a text is.
@@ -110,3 +112,16 @@ def text_blocks(texts: Iterable[bytes | None], most: int = BLOCK_BYTES) -> Itera
             group, size = [], 0
     if group:
         yield group
+
+
+def small_batches(batches: Iterable[pa.RecordBatch], most: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about `most` bytes of text, so that what is made of them stays small too."""
+    for batch in batches:
+        size = np.zeros(len(batch), dtype=np.int64)
+        for column in batch.columns:
+            if pa.types.is_string(column.type) or pa.types.is_large_string(column.type):
+                size += pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)
+        group = np.cumsum(size) // most
+        cuts = [0, *(np.flatnonzero(group[1:] != group[:-1]) + 1).tolist(), len(batch)]
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            yield batch.slice(a, b - a)
