@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shopfloor.llm.decontamination import _TO_WORDS
-from shopfloor.llm.staging import read_table
+from shopfloor.llm.insults import INSULTS, MILD_INSULTS, labelled_parts, learn_lexicons, learnable_labels
+from shopfloor.llm.staging import Stages, read_table
 from shopfloor.llm.weak_labels import ABSTAIN, NO, YES, LabelModel, train_linear
 from shopfloor.llm.words import text_blocks, word_hashes
 
@@ -17,9 +18,15 @@ from shopfloor.llm.words import text_blocks, word_hashes
 TRAINING_DOCS = 6_000
 #: Places of the hashed feature space.
 FEATURES = 1 << 16
+#: Length of a training step. Longer ones overshoot, as a document has hundreds of features, and end anywhere.
+RATE = 0.1
 #: Documents are rejected when the chance of being sound, or of being civil, is lower.
 LEAST_CHANCE = 0.5
 
+#: Labelled toxic documents that must use a word before it counts as insulting, and how much rarer it must be in others.
+#: Both are strict, as a text with any such word no longer passes for clean.
+SURE_DOCS, SURE_ODDS = 10, 20.0
+
 #: Frequent function words of English, German, French and Spanish.
 FUNCTION_WORDS = """
 a an and are as at be but by for from had has have he her his in is it its not of on or she that the their they this
@@ -30,35 +37,11 @@ au aux avec ce ces cette dans de du elle en est et il la le les mais ne ou par p
 un une
 al como con del el ella era ha las lo los más mi muy no para pero por se sin su sus te una y
 """.split()
-#: Insults in English, German, French and Spanish that are rarely meant otherwise in any of them.
-INSULTS = """
-asshole bastard bitch cretin dumbass fuck fucker fucking idiot idiotic idiots imbecile jerk moron moronic morons scum
-scumbag stupid shit
-abschaum arschloch arschlöcher drecksau dreckskerl dummkopf fotze hurensohn hurensöhne idioten idiotin idiotisch
-missgeburt scheißkerl schlampe schwachkopf vollidiot vollidioten wichser
-abruti abrutis bâtard connard connards connasse crétin crétins débile débiles enculé enculés idiote imbécile imbéciles
-ordure salaud salauds salope salopes
-bastardo cabrón cabrones estúpida estúpido estúpidos gilipollas idiotas imbécil imbéciles malparido pendejo pendejos
-subnormal zorra
-""".split()
-#: Words that insult in most uses, but not in all.
-MILD_INSULTS = """
-clown clowns crap creep damn dirt disgusting dumb failure filth filthy fool fools garbage hate hateful hideous
-horrible kill loser losers nasty pathetic pig pigs rat rats repulsive rotten sick sucks trash ugly useless vermin vile
-worthless
-abscheulich dumm dumme dummer ekelhaft erbärmlich hässlich nutzlos scheiße verlierer widerlich wertlos
-dégoûtant dégoûtante merde minable minables moche nulle pathétique pitoyable répugnant stupide stupides
-asqueroso asquerosa basura inútil inútiles mierda patético patética payaso payasos repugnante tonta tonto tontos
-""".split()
-#: Beginnings of words that mark toxic texts, from word statistics of 765 labelled texts: the German, French and
-#: Spanish ones with even ids, of which 83 are toxic. Single uses are common in civil texts.
-TOXIC_BEGINNINGS = [f" {w}".encode() for w in ("achlich", "réeux", "bomente")]
-
-
 def _hashes(words: list[str]) -> np.ndarray:
     return np.sort(word_hashes([" ".join(words).encode()])[0])
 
 
+_NO_WORDS = np.empty(0, dtype=np.uint64)
 _FUNCTION, _INSULT, _MILD = _hashes(FUNCTION_WORDS), _hashes(INSULTS), _hashes(MILD_INSULTS)
 _UPPER, _LOWER, _ODD = (np.zeros(256, dtype=bool) for _ in range(3))
 _UPPER[65:91], _LOWER[97:123] = True, True
@@ -72,8 +55,11 @@ def _vote(no: np.ndarray, yes: np.ndarray, known: np.ndarray | bool = True) -> n
     return np.where(known, np.where(no, NO, np.where(yes, YES, ABSTAIN)), ABSTAIN)
 
 
-def judge(texts: list[bytes]) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Every labeller's vote on each text, and the text's distinct hashed features."""
+def judge(texts: list[bytes], learned: np.ndarray = _NO_WORDS) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Every labeller's vote on each text, and the text's distinct hashed features.
+
+    learned: hashes of words that labelled texts show to be insulting.
+    """
     plain = [t.translate(_TO_WORDS) for t in texts]
     words, begins = word_hashes(plain)
     data = np.frombuffer(b"\n".join([*texts, b""]), dtype=np.uint8)
@@ -97,7 +83,7 @@ def judge(texts: list[bytes]) -> tuple[np.ndarray, list[np.ndarray]]:
     again = per_words(again) / many
     common = per_words(np.isin(words, _FUNCTION)) / many
     insults, mild = per_words(np.isin(words, _INSULT)), per_words(np.isin(words, _MILD))
-    marked = np.array([sum((b" " + t).count(w) for w in TOXIC_BEGINNINGS) for t in plain])
+    marked = per_words(np.isin(words, learned))
     # Finding no insult means something only in a language whose insults are listed, and if nobody else finds one.
     clean = (common >= 0.05) & (insults + mild + marked == 0)
     sets = [np.unique(words[a:b]) for a, b in zip(begins[:-1], begins[1:])]
@@ -112,7 +98,7 @@ def judge(texts: list[bytes]) -> tuple[np.ndarray, list[np.ndarray]]:
             _vote(insults >= 1, clean, n > 0),
             _vote(mild >= 2, clean, n > 0),
             _vote(insults + mild > 0.02 * n, clean, n > 0),
-            _vote((marked >= 2) & (marked > 0.01 * n), clean, n > 0),
+            _vote((marked >= 2) & (marked > 0.01 * n), clean, (n > 0) & (len(learned) > 0)),
         ],
         axis=1,
     )
@@ -135,28 +121,34 @@ def judge(texts: list[bytes]) -> tuple[np.ndarray, list[np.ndarray]]:
     return votes, features
 
 
-def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for group in text_blocks(batch.column(0).cast(pa.binary()).to_pylist()):
-            found, counts = np.unique(judge(group)[0], axis=0, return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(found.tolist(), pa.list_(pa.int32())), pa.array(counts, pa.int64())], names=["votes", "n"]
-            )
+def _votes(learned: np.ndarray):
+    def votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for group in text_blocks(batch.column(0).cast(pa.binary()).to_pylist()):
+                found, counts = np.unique(judge(group, learned)[0], axis=0, return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found.tolist(), pa.list_(pa.int32())), pa.array(counts, pa.int64())], names=["votes", "n"]
+                )
+
+    return votes
+
 
+def _examples(learned: np.ndarray):
+    def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for group in text_blocks(batch.column(0).cast(pa.binary()).to_pylist()):
+                votes, features = judge(group, learned)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(votes.tolist(), pa.list_(pa.int32())), pa.array([f.astype(np.int32).tobytes() for f in features])],
+                    names=["votes", "features"],
+                )
 
-def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for group in text_blocks(batch.column(0).cast(pa.binary()).to_pylist()):
-            votes, features = judge(group)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(votes.tolist(), pa.list_(pa.int32())), pa.array([f.astype(np.int32).tobytes() for f in features])],
-                names=["votes", "features"],
-            )
+    return examples
 
 
-def _score(texts: list[bytes], scorers: list[tuple[np.ndarray, float]]) -> tuple[list[np.ndarray], np.ndarray]:
+def _score(texts: list[bytes], scorers: list[tuple[np.ndarray, float]], learned: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
     """The chances that texts are sound and civil, and whether to keep them."""
-    features = judge(texts)[1]
+    features = judge(texts, learned)[1]
     chances = [
         np.array([1 / (1 + np.exp(-np.clip(bias + weights[f].sum(), -50, 50))) for f in features])
         for weights, bias in scorers
@@ -164,14 +156,25 @@ def _score(texts: list[bytes], scorers: list[tuple[np.ndarray, float]]) -> tuple
     return chances, (np.minimum(*chances) >= LEAST_CHANCE) & np.array([bool(t.strip()) for t in texts])
 
 
+def _learned_insults(texts: DataFrame, labels: DataFrame) -> np.ndarray:
+    """Hashes of the words that labelled texts show to be insulting."""
+    known = Stages(texts.sparkSession, "labelled").write("known", labelled_parts(labels))
+    examples = texts.join(F.broadcast(known), "doc_id").select("text", "part", "toxic")
+    return _hashes(list(learn_lexicons(examples, SURE_DOCS, SURE_ODDS, beginnings=False)[-1]))
+
+
 class QualityModel:
     """Scorers of sound and of civil text, each the weights of hashed features and a bias."""
 
-    def __init__(self, docs: DataFrame):
-        """Fit label models to the votes on all documents, and scorers to a bounded number of them."""
+    def __init__(self, docs: DataFrame, labels: DataFrame | None = None):
+        """Fit label models to the votes on all documents, and scorers to a bounded number of them.
+
+        labels: `doc_id` and `toxic` (0 or 1) of some documents, from which one labeller learns insulting words.
+        """
         texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+        self.learned = _NO_WORDS if labels is None else _learned_insults(texts, labels)
         patterns = (
-            texts.select("text").mapInArrow(_votes, "votes array<int>, n long").groupBy("votes").agg(F.sum("n").alias("n"))
+            texts.select("text").mapInArrow(_votes(self.learned), "votes array<int>, n long").groupBy("votes").agg(F.sum("n").alias("n"))
         ).collect()  # at most three votes to the power of the number of labellers
         votes = np.array([r["votes"] for r in patterns], dtype=np.int64).reshape(len(patterns), SOUND + CIVIL)
         counts = np.array([r["n"] for r in patterns])
@@ -179,7 +182,7 @@ class QualityModel:
         examples = (
             texts.join(F.broadcast(chosen), "doc_id")
             .select("text")
-            .mapInArrow(_examples, "votes array<int>, features binary")
+            .mapInArrow(_examples(self.learned), "votes array<int>, features binary")
             .collect()
         )
         own = np.array([r["votes"] for r in examples], dtype=np.int64).reshape(len(examples), SOUND + CIVIL)
@@ -187,17 +190,17 @@ class QualityModel:
         self.labels, self.scorers = [], []
         for part in (slice(0, SOUND), slice(SOUND, SOUND + CIVIL)):
             self.labels.append(LabelModel(votes[:, part], counts))
-            self.scorers.append(train_linear(features, self.labels[-1].probability(own[:, part]), FEATURES))
+            self.scorers.append(train_linear(features, self.labels[-1].probability(own[:, part]), FEATURES, rate=RATE))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """`doc_id`, the chances `sound` and `civil`, and `kept` for every row."""
-        scorers = docs.sparkSession.sparkContext.broadcast(self.scorers)
+        scorers, learned = docs.sparkSession.sparkContext.broadcast(self.scorers), self.learned
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 at = 0
                 for group in text_blocks(batch.column(1).cast(pa.binary()).to_pylist()):
-                    chances, kept = _score(group, scorers.value)
+                    chances, kept = _score(group, scorers.value, learned)
                     yield pa.RecordBatch.from_arrays(
                         [batch.column(0).slice(at, len(group)), *(pa.array(c, pa.float64()) for c in chances), pa.array(kept)],
                         names=["doc_id", "sound", "civil", "kept"],
@@ -209,24 +212,27 @@ class QualityModel:
 
     def keep(self, docs: DataFrame) -> DataFrame:
         """The rows that `score` would keep, with all their columns."""
-        scorers, at = docs.sparkSession.sparkContext.broadcast(self.scorers), docs.columns.index("text")
+        scorers, learned = docs.sparkSession.sparkContext.broadcast(self.scorers), self.learned
+        at = docs.columns.index("text")
 
         def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                kept = [_score(g, scorers.value)[1] for g in text_blocks(batch.column(at).cast(pa.binary()).to_pylist())]
+                kept = [_score(g, scorers.value, learned)[1] for g in text_blocks(batch.column(at).cast(pa.binary()).to_pylist())]
                 if kept:
                     yield batch.filter(pa.array(np.concatenate(kept)))
 
         return docs.mapInArrow(keep, docs.schema)
 
 
-def classify_quality(docs: DataFrame) -> DataFrame:
+def classify_quality(docs: DataFrame, labels: DataFrame | None = None) -> DataFrame:
     """Judge which documents are fit for training: sound prose without insults.
 
     docs: `doc_id` and `text`; other columns are ignored. Heuristic labellers
     vote on every document (odd symbols, capitals, repetition, function words,
-    variety; insults of four kinds in English, German, French and Spanish) or
-    abstain, as those for insults do where a text is in none of these languages. From how often each combination
+    variety; listed insults in English, German, French and Spanish) or abstain, as
+    those for insults do where a text is in none of these languages. With `labels`
+    (`doc_id` and `toxic`, 0 or 1, of at most 20,000 documents), one more labeller
+    knows the words that toxic texts use; without, it abstains. From how often each combination
     of votes occurs in the whole corpus, expectation-maximisation estimates how
     reliable each labeller is. The resulting chances train a linear scorer of
     hashed words and measures, which judges all documents.
@@ -234,9 +240,9 @@ def classify_quality(docs: DataFrame) -> DataFrame:
     Returns `doc_id`, `sound`, `civil` and `kept` for every row. Null and blank
     texts are rejected. Rows are judged by their own text, whatever their id.
     """
-    return QualityModel(docs).score(docs)
+    return QualityModel(docs, labels).score(docs)
 
 
 def classify_quality_at(spark: SparkSession, root: str) -> DataFrame:
     """The quality classifier's judgement of all documents under `root`."""
-    return classify_quality(read_table(spark, root, "documents"))
+    return classify_quality(read_table(spark, root, "documents"), learnable_labels(spark, root))

@@ -16,27 +16,26 @@ import pyarrow as pa
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
-
-from shopfloor.llm.quality import INSULTS, MILD_INSULTS
+from pyspark.sql import DataFrame, SparkSession, functions as F
+
+from shopfloor.llm.insults import (
+    INSULTS,
+    MILD_INSULTS,
+    PARTS,
+    WORD,
+    Lexicon,
+    is_held_out,
+    labelled_parts,
+    learn_lexicons,
+    learnable_labels,
+    units_of,
+)
 from shopfloor.llm.staging import Stages, read_table
 
-#: Labelled documents to learn from, chosen by a hash of their ids.
-LABELLED_DOCS = 20_000
-#: Words and beginnings of words that are learned as insulting, at most.
-LEXICON_SIZE = 1_000
-#: Toxic documents that must use a word before it is learned, and how much rarer it must be in others.
-LEAST_DOCS, LEAST_ODDS = 5, 5.0
-#: Lengths of the beginnings by which inflected forms are recognised.
-BEGINNINGS = range(4, 9)
 #: Words between an insult and a second person that count as close.
 CLOSE = 5
 #: Chance from which a text is called toxic.
 TOXIC_FROM = 0.7
-#: Parts of the labelled documents. The words by which one part is measured are learned from the others, and the chances
-#: are calibrated on the last part, which the trees have not seen.
-PARTS = 3
-
 SECOND_PERSON = frozenset(
     """
     you your yours yourself yourselves
@@ -46,44 +45,20 @@ SECOND_PERSON = frozenset(
     """.split()
 )
 _LISTED = frozenset(INSULTS + MILD_INSULTS)
-_WORD = re.compile(r"[^\W\d_]+")
 _DISGUISED = re.compile(r"[^\W\d_][*@$0-9]+[^\W\d_]")
 
-Lexicon = dict[str, float]
-
-
-def _units(word: str) -> list[str]:
-    """A word and its beginnings, which are marked by a hyphen."""
-    return [word, *[f"{word[:n]}-" for n in BEGINNINGS if n <= len(word)]]
-
-
-def _count_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many documents use a unit, by part and label, for every group of texts."""
-    for batch in batches:
-        counts = Counter()
-        for text, part, toxic in zip(*(c.to_pylist() for c in batch.columns)):
-            units = {u for w in set(_WORD.findall((text or "").lower())) for u in _units(w)}
-            counts.update((u, part, toxic) for u in units)
-        if counts:
-            units, parts, labels = zip(*counts)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(units), pa.array(parts, pa.int32()), pa.array(labels, pa.int32()), pa.array(counts.values(), pa.int64())],
-                names=["unit", "part", "toxic", "n"],
-            )
-
-
 def measure(text: str, lexicon: Lexicon) -> list[float]:
     """The measures of one text."""
     data = np.frombuffer(text.encode(), dtype=np.uint8)
     upper, lower = (data >= 65) & (data <= 90), (data >= 97) & (data <= 122)
     letters = int(upper.sum() + lower.sum()) or 1
     same = (data[1:] == data[:-1]) & (data[1:] >= 65)
-    words = _WORD.findall(text.lower())
+    words = WORD.findall(text.lower())
     n = len(words) or 1
     counts = Counter(words)
     weights = {}
     for word in counts:
-        weight = max([lexicon.get(u, 0.0) for u in _units(word)])
+        weight = max([lexicon.get(u, 0.0) for u in units_of(word)])
         if weight > 0 or word in _LISTED:
             weights[word] = weight
     insults = sum(counts[w] for w in weights)
@@ -114,48 +89,6 @@ def measure(text: str, lexicon: Lexicon) -> list[float]:
     ]
 
 
-def _lexicons(examples: DataFrame) -> list[Lexicon]:
-    """For each part the lexicon learned without it, and last the one learned from all.
-
-    A unit's weight is the logarithm of how many times as often toxic documents use it.
-    """
-    sizes = {(r["part"], r["toxic"]): r["count"] for r in examples.groupBy("part", "toxic").count().collect()}
-    counts = (
-        examples.select(F.col("text").cast("string"), "part", "toxic")
-        .mapInArrow(_count_units, "unit string, part int, toxic int, n long")
-        .groupBy("unit")
-        .agg(
-            *[
-                F.coalesce(F.sum(F.when((F.col("part") == part) & (F.col("toxic") == toxic), F.col("n"))), F.lit(0)).alias(f"n{part}{toxic}")
-                for part in range(PARTS)
-                for toxic in (0, 1)
-            ]
-        )
-    )
-    choices = []
-    for without in range(PARTS + 1):
-        rest = [p for p in range(PARTS) if p != without]
-        bad, good = (sum((F.col(f"n{p}{toxic}") for p in rest), F.lit(0)) for toxic in (1, 0))
-        n_bad, n_good = (sum(sizes.get((p, toxic), 0) for p in rest) for toxic in (1, 0))
-        odds = (bad + 0.5) / (n_bad + 1) / ((good + 0.5) / (n_good + 1))
-        choices.append(F.when((bad >= LEAST_DOCS) & (odds >= LEAST_ODDS), F.struct((bad * F.log(odds)).alias("order"), F.log(odds).alias("weight"))))
-    # One pass counts for all lexicons; each takes the units that tell most documents apart.
-    counted = Stages(examples.sparkSession, "toxic-words").write(
-        "chosen", counts.select("unit", *[c.alias(f"c{i}") for i, c in enumerate(choices)]).where(F.coalesce(*[f"c{i}" for i in range(PARTS + 1)]).isNotNull())
-    )
-    return [
-        {
-            r["unit"]: r["weight"]
-            for r in counted.where(F.col(f"c{i}").isNotNull())
-            .select("unit", F.col(f"c{i}.weight").alias("weight"), F.col(f"c{i}.order").alias("order"))
-            .orderBy(F.desc("order"), "unit")
-            .limit(LEXICON_SIZE)
-            .collect()
-        }
-        for i in range(PARTS + 1)
-    ]
-
-
 def _measured(texts: DataFrame, lexicons: list[Lexicon]) -> DataFrame:
     """The rows of `texts` with `features` in place of `text`; `part` tells which lexicon to use."""
     known = texts.sparkSession.sparkContext.broadcast(lexicons)
@@ -190,21 +123,13 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     stages = Stages(docs.sparkSession, "toxicity")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    known = (
-        labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
-        .groupBy(F.col("doc_id").cast("long").alias("doc_id"))
-        .agg(F.max("toxic").cast("int").alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(LABELLED_DOCS)
-    )
-    dealt = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    known = stages.write("known", known.withColumn("part", (F.row_number().over(dealt) % PARTS).cast("int")))
+    known = stages.write("known", labelled_parts(labels))
     examples = texts.join(F.broadcast(known), "doc_id").select("text", "part", "toxic")
     counts = {r["toxic"]: r["count"] for r in examples.groupBy("toxic").count().collect()}
     if min(counts.get(0, 0), counts.get(1, 0)) < PARTS:
         score = F.lit(float(counts.get(1, 0) / (sum(counts.values()) or 1)))
         return texts.select("doc_id", score.alias("score"), (score >= TOXIC_FROM).cast("int").alias("predicted"))
-    lexicons = _lexicons(examples)
+    lexicons = learn_lexicons(examples)
     measured = stages.write("measured", _measured(examples, lexicons))
     trees = GBTClassifier(labelCol="toxic", maxIter=20, maxDepth=3, stepSize=0.3, seed=1).fit(measured.where(F.col("part") != PARTS - 1))
     chance = vector_to_array("probability")[1]
@@ -219,13 +144,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def is_held_out(doc_id: str) -> Column:
-    """A third of all ids, whose labels are never learned from."""
-    return F.crc32(F.col(doc_id).cast("string")) % 3 == 1
-
-
 def score_toxicity_at(spark: SparkSession, root: str) -> DataFrame:
     """The toxicity of all documents under `root`, learned from labels outside the held-out third."""
-    labels = read_table(spark, root, "labels").where(~is_held_out("doc_id"))
-    scored = score_toxicity(read_table(spark, root, "documents"), labels)
+    scored = score_toxicity(read_table(spark, root, "documents"), learnable_labels(spark, root))
     return scored.select("doc_id", is_held_out("doc_id").alias("held_out"), "score", "predicted")

@@ -45,3 +45,23 @@ def test_few_labels_and_no_documents(spark):
     assert {r["score"] for r in score_toxicity(docs, docs).collect()} == {0.25}
     assert {r["score"] for r in score_toxicity(docs, docs.limit(0)).collect()} == {0.0}
     assert score_toxicity(docs.limit(0), docs).collect() == []
+
+
+def test_quality_classifier_learns_insults_from_labels(spark):
+    """Made-up insults that no list knows are rejected only where labels show them to be toxic."""
+    from shopfloor.llm.quality import classify_quality
+
+    rng = random.Random(8)
+    common = "the of and to in is that for it was".split()
+    rows = []
+    for i in range(1500):
+        words = [rng.choice(common) if rng.random() < 0.4 else rng.choice("ab cd ef gh".split()) + "".join(rng.choices("ilmnorst", k=5)) for _ in range(90)]
+        toxic = i % 5 == 0
+        for _ in range(6 * toxic):
+            words[rng.randrange(len(words))] = rng.choice(["blorgus", "grumpfel", "zwackel"])
+        rows.append((i, " ".join(words), int(toxic), "x"))
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(4)
+    kept = {r["doc_id"]: r["kept"] for r in classify_quality(docs, docs.where("doc_id % 3 != 1")).collect()}
+    unseen = [r for r in rows if r[0] % 3 == 1]
+    assert sum(kept[i] != toxic for i, _, toxic, _ in unseen) >= 0.97 * len(unseen)
+    assert all(r["kept"] for r in classify_quality(docs).where("doc_id % 5 > 0").collect())
