@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shopfloor.llm.decontamination import remove_benchmark_passages
+from shopfloor.llm.insults import learnable_labels
 from shopfloor.llm.line_duplicates import drop_shared_lines
 from shopfloor.llm.mixing import mix_sources
 from shopfloor.llm.near_duplicates import near_duplicates
@@ -51,7 +52,7 @@ def _with_texts(docs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def keep_sound(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return _with_keys(QualityModel(docs).keep(docs.select(*COLUMNS)))
+    return _with_keys(QualityModel(docs, learnable_labels(spark, sf_dir)).keep(docs.select(*COLUMNS)))
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
