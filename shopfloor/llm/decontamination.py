@@ -158,17 +158,20 @@ def _finder(shared):
                 ranges, found = index.find(words)
                 counts.append(len(words))
                 spans.append([{"begin": a, "end": b} for a, b in ranges])
-                items.append([index.names[i] for i in found if index.names[i] is not None])
+                items.append(list({index.names[i] for i in found} - {None}))
             span = pa.struct([("begin", pa.int64()), ("end", pa.int64())])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(counts, pa.int64()), pa.array(spans, pa.list_(span)), pa.array(items, pa.list_(pa.string()))],
-                names=["doc_id", "n_words", "spans", "items"],
+                [
+                    batch.column(0), batch.column(2), pa.array(counts, pa.int64()),
+                    pa.array(spans, pa.list_(span)), pa.array(items, pa.list_(pa.string())),
+                ],
+                names=["doc_id", "text_key", "n_words", "spans", "items"],
             )
 
     return find
 
 
-_FOUND = "doc_id long, n_words long, spans array<struct<begin:long,end:long>>, items array<string>"
+_FOUND = "doc_id long, text_key long, n_words long, spans array<struct<begin:long,end:long>>, items array<string>"
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -184,11 +187,21 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     more words takes several automata, whose findings are joined by document.
 
     Null and blank texts have no words. An empty benchmark matches nothing.
-    Items without an id are matched like others, but `items` leaves them out. Rows
-    without an id are searched as well; those that repeat an id get the findings
-    of their own text unless the benchmark takes several passes, which merge them.
+    Items without an id are matched like others, but `items` leaves them out; ids
+    that several items share are listed once. Every row gets the findings of its own
+    text, also without an id or with one that other rows have.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return _matches(docs, benchmark).drop("text_key")
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Texts with a hash each, which tells rows apart that share an id."""
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_key"))
+
+
+def _matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The findings with the `text_key` of their row."""
+    texts = _keyed(docs)
     context = docs.sparkSession.sparkContext
     found = [
         texts.mapInArrow(_finder(context.broadcast(PassageIndex(group))), _FOUND) for group in _passes(benchmark)
@@ -198,10 +211,12 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     every = found[0]
     for more in found[1:]:
         every = every.union(more)
-    merged = every.groupBy("doc_id").agg(
+    # Equal rows have equal findings, which a set holds once; the rows come back in their number.
+    merged = every.groupBy("doc_id", "text_key").agg(
         F.max("n_words").alias("n_words"),
-        F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
-        F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"),
+        F.array_sort(F.flatten(F.collect_set("spans"))).alias("spans"),
+        F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"),
+        (F.count("*") / len(found)).cast("long").alias("rows"),
     )
     empty = F.expr("cast(array() as array<struct<begin:bigint,end:bigint>>)")
 
@@ -213,7 +228,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             F.concat(F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))), F.array(joined))
         )
 
-    return merged.withColumn("spans", F.aggregate("spans", empty, join))
+    merged = merged.withColumn("spans", F.aggregate("spans", empty, join))
+    return merged.withColumn("row", F.explode(F.sequence(F.lit(1).cast("long"), "rows"))).drop("row", "rows")
 
 
 _WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
@@ -239,18 +255,19 @@ def remove_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFram
     """Cut matched passages out of texts, and remove documents that mostly consist of them.
 
     Returns `doc_id` and `text`; documents without a match keep their text, and
-    those with more than half of their words matched are left out.
+    those with more than half of their words matched are left out. Every row is
+    judged by its own text, also without an id or with one that other rows have.
     """
     stages = Stages(docs.sparkSession, "decontamination")
-    hit = benchmark_matches(docs, benchmark).where(F.size("spans") > 0)
+    hit = _matches(docs, benchmark).where(F.size("spans") > 0)
     covered = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["begin"])
-    hit = stages.write("hit", hit.select("doc_id", "spans", (covered / F.col("n_words")).alias("coverage")))
-    hit = hit.groupBy("doc_id").agg(F.max_by("spans", "coverage").alias("spans"), F.max("coverage").alias("coverage"))
+    hit = hit.select("doc_id", "text_key", "spans", (covered / F.col("n_words")).alias("coverage"))
+    hit = stages.write("hit", hit.dropDuplicates(["doc_id", "text_key"]))
     return (
-        docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-        .join(hit, "doc_id", "left")
+        _keyed(docs).alias("d")
+        .join(hit.alias("h"), F.expr("d.doc_id <=> h.doc_id and d.text_key = h.text_key"), "left")
         .where(F.coalesce("coverage", F.lit(0.0)) <= MOST_COVERAGE)
-        .select("doc_id", "text", "spans")
+        .select("d.doc_id", "text", "spans")
         .mapInArrow(_cut, "doc_id long, text string")
     )
 
