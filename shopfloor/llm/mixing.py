@@ -134,12 +134,19 @@ def split_quotas(quotas: DataFrame, levels: int) -> DataFrame:
 def mixing_plan(docs: DataFrame, stages: Stages) -> DataFrame:
     """Where and how often each document enters the mix: a row for each pass, or one without a shard.
 
-    docs: `doc_id`, `source`, `text`. Returns `doc_id`, `size`, `source_size`,
-    `target`, `start` (of the document in its source), `pass`, `words` (taken in
-    that pass), `shard` and `place` (order within the shard).
+    docs: `doc_id`, `source`, `text`. Returns `row` (a number for each row of docs),
+    `doc_id`, `source`, `text_key` (hash of the text), `size`, `source_size`, `target`,
+    `pass`, `words` (taken in that pass), `shard` and `place` (order within the shard).
     """
-    order = F.xxhash64("doc_id", F.lit(_SEED))
-    sized = stages.write("sized", docs.select("doc_id", "source", n_words(F.col("text")).alias("size"), order.alias("order")))
+    text_key = F.xxhash64("text")
+    order = F.xxhash64(F.coalesce(F.col("doc_id").cast("long"), text_key), F.lit(_SEED))
+    sized = stages.write(
+        "sized",
+        docs.select(
+            F.monotonically_increasing_id().alias("row"), "doc_id", "source", text_key.alias("text_key"),
+            n_words(F.col("text")).alias("size"), order.alias("order"),
+        ),
+    )
     parts = sized.count() // DOCS_PER_PART + 1
     sized = sized.withColumn("part", F.pmod(F.xxhash64("order"), F.lit(parts)))
     by_part = sized.groupBy("source", "part").agg(F.sum("size").alias("n"))
@@ -163,14 +170,14 @@ def mixing_plan(docs: DataFrame, stages: Stages) -> DataFrame:
         .select("rank", "shard", F.explode(F.sequence(F.col("first"), F.col("first") + F.col("n") - 1)).alias("slot"))
     )
 
-    inside = Window.partitionBy("source", "part").orderBy("order", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("source", "part").orderBy("order", "doc_id", "text_key").rowsBetween(Window.unboundedPreceding, -1)
     numbered = sized.withColumn("inside", F.coalesce(F.sum("size").over(inside), F.lit(0)))
     placed = (
         numbered.alias("d")
         .join(by_part.alias("p"), F.expr("d.source <=> p.source and d.part = p.part"))
         .join(targets.alias("t"), F.expr("d.source <=> t.source"))
         .select(
-            "doc_id", "order", "size", "source_size", "target", "quota", "rank", "blocks",
+            "row", "doc_id", "d.source", "text_key", "order", "size", "source_size", "target", "quota", "rank", "blocks",
             (F.col("before") + F.col("inside")).alias("start"),
         )
     )
@@ -185,7 +192,7 @@ def mixing_plan(docs: DataFrame, stages: Stages) -> DataFrame:
         taken.withColumn("slot", slot)
         .join(slots, ["rank", "slot"], "left")
         .select(
-            "doc_id", "size", "source_size", "target", "start", "pass",
+            "row", "doc_id", "source", "text_key", "size", "source_size", "target", "pass",
             F.when(F.col("pass").isNull(), 0).otherwise(F.least("size", F.col("quota") - F.col("begin"))).alias("words"),
             "shard",
             F.xxhash64("order", "pass").alias("place"),
@@ -207,29 +214,32 @@ def mix_sources(docs: DataFrame) -> DataFrame:
     of hypergeometric draws deals exact numbers of blocks to the shards, which
     then take disjoint blocks in permuted order. Reruns give the same mix.
 
-    Documents without words are left out. Rows that repeat an id are taken
-    together. Rows without an id are left out.
+    Documents without words are left out. Rows without an id, or with one that others
+    have, are taken by themselves; only rows equal in id, source and text are taken
+    together. Own columns named like the three added ones are replaced.
     """
-    plan = mixing_plan(docs, Stages(docs.sparkSession, "mixing")).where("words > 0 and doc_id is not null")
-    plan = plan.select(
-        F.col("doc_id").alias("mix_id"), F.col("size").alias("mix_size"), F.col("pass").alias("mix_pass"),
-        F.col("words").alias("mix_words"), F.col("shard").alias("mix_shard"), F.col("place").alias("mix_place"),
-    ).dropDuplicates(["mix_id", "mix_pass"])
-    text = F.when(F.col("mix_words") < F.col("mix_size"), first_words(F.col("text"), F.col("mix_words"))).otherwise(F.col("text"))
+    plan = mixing_plan(docs, Stages(docs.sparkSession, "mixing")).where("words > 0")
+    plan = plan.dropDuplicates(["doc_id", "source", "text_key", "pass"])
+    cut = F.when(F.col("p.words") < F.col("p.size"), first_words(F.col("d.text"), F.col("p.words")))
+    added = {"mix_pass": "pass", "mix_words": "words", "mix_shard": "shard"}
+    same = F.col("d.doc_id").eqNullSafe(F.col("p.doc_id")) & F.col("d.source").eqNullSafe(F.col("p.source"))
     return (
-        docs.join(plan, F.col("doc_id") == F.col("mix_id"))
-        .withColumn("text", text)
-        .repartition("mix_shard")
-        .sortWithinPartitions("mix_shard", "mix_place")
-        .drop("mix_id", "mix_size", "mix_place")
+        docs.alias("d")
+        .join(plan.alias("p"), same & (F.xxhash64("d.text") == F.col("p.text_key")))
+        .repartition("p.shard")
+        .sortWithinPartitions("p.shard", "p.place")
+        .select(
+            *(F.coalesce(cut, "d.text").alias(c) if c == "text" else F.col(f"d.`{c}`") for c in docs.columns if c not in added),
+            *(F.col(f"p.{c}").alias(name) for name, c in added.items()),
+        )
     )
 
 
 def mixed_words(docs: DataFrame) -> DataFrame:
-    """How many words of each document the mix takes, repeats counted."""
+    """How many words of each document the mix takes, repeats counted; a row for every row of `docs`."""
     plan = mixing_plan(docs, Stages(docs.sparkSession, "mixing"))
     return (
-        plan.groupBy("doc_id", "size", "source_size", "target", "start")
+        plan.groupBy("row", "doc_id", "size", "source_size", "target")
         .agg(F.sum("words").alias("taken"), F.array_sort(F.collect_list("shard")).alias("shards"))
         .select("doc_id", "size", "source_size", "target", "taken", "shards")
     )
