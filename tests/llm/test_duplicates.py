@@ -136,6 +136,14 @@ def test_repeats_match_plain_version(spark, monkeypatch, anchor_windows, equal_w
     assert cut_repeats(spark.createDataFrame([], SCHEMA)).select(F.count("*")).first()[0] == 0
 
 
+def test_repeats_of_rows_that_share_an_id(spark):
+    passage, alone = "".join(chr(97 + i * i % 26) + str(i) for i in range(200)), "".join(f"{i:04x};" for i in range(300))
+    rows = [(alone, 1), (None, 1), ("x" + passage, 1), (passage + "y", None), (alone[::-1], None), (passage + "z", 2), (passage + "z", 2)]
+    found = cut_repeats(spark.createDataFrame(rows, "text string, doc_id long")).collect()
+    kept = [(alone, 1), ("", 1), ("x", 1), ("y", None), (alone[::-1], None), ("", 2), ("", 2)]
+    assert sorted([(bytes(r.kept).decode(), r.doc_id) for r in found], key=repr) == sorted(kept, key=repr)
+
+
 def test_common_prefix_groups_form_a_tree():
     # Suffixes share 2, 5, 5, 0 and 3 bytes with their neighbours.
     assert list(common_prefix_groups([2, 5, 5, 0, 3], 2)) == [(1, 3, 5), (0, 3, 2), (4, 5, 3)]

@@ -75,6 +75,22 @@ def test_benchmark_items_without_id_are_matched(spark):
     assert "five" not in decon.remove_benchmark_passages(docs, items).first().text
 
 
+@pytest.mark.parametrize("words_per_pass", [decon.WORDS_PER_PASS, 12])
+def test_benchmark_matches_of_rows_that_share_an_id(spark, monkeypatch, words_per_pass):
+    monkeypatch.setattr(decon, "WORDS_PER_PASS", words_per_pass)
+    one, other = (" ".join(f"{c}{i}" for i in range(12)) for c in "ab")
+    hit, clean = f"{'before ' * 20}{one}", "nothing " * 3
+    rows = [(hit, 1, None, None), (None, 1, None, None), (clean, 1, None, None), (hit, None, None, None), (clean, 2, None, None), (clean, 2, None, None)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    items = spark.createDataFrame([(one, "same", 1), (one + " " + other, "same", 1), (other, "b", 1)], ITEMS)
+    found = [(r.doc_id, r.n_words, [tuple(s) for s in r.spans], r["items"]) for r in decon.benchmark_matches(docs, items).collect()]
+    expected = [(1, 32, [(20, 32)], ["same"]), (1, 0, [], []), (1, 3, [], []), (None, 32, [(20, 32)], ["same"]), (2, 3, [], []), (2, 3, [], [])]
+    assert sorted(found, key=repr) == sorted(expected, key=repr)
+    left = [(r.doc_id, r.text) for r in decon.remove_benchmark_passages(docs, items).collect()]
+    cut = "before " * 20
+    assert sorted(left, key=repr) == sorted([(1, cut), (1, None), (1, clean), (None, cut), (2, clean), (2, clean)], key=repr)
+
+
 def test_fingerprints_estimate_likeness(spark):
     rng = random.Random(2)
     words = [str(rng.random()) for _ in range(3000)]
@@ -107,6 +123,18 @@ def test_mix_reaches_its_targets(spark):
     assert mixed_words(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_mix_keeps_rows_that_share_an_id_apart(spark):
+    rows = [("", 1, "a", "x")] * 3 + [("one two", 2, "a", "y"), ("three", 2, "a", "z"), ("four five six", None, None, "n"), (None, None, None, "e")]
+    docs = spark.createDataFrame(rows, SCHEMA).withColumn("mix_shard", F.lit("own")).withColumn("row", F.lit("kept"))
+    found = mixed_words(docs).collect()
+    assert sorted((r.doc_id or 0, r.size) for r in found) == [(0, 0), (0, 3), (1, 0), (1, 0), (1, 0), (2, 1), (2, 2)]
+    mixed = mix_sources(docs)
+    assert mixed.columns == ["text", "doc_id", "source", "key", "row", "mix_pass", "mix_words", "mix_shard"]
+    taken = mixed.collect()
+    assert sum(len(r.text.split()) for r in taken) == sum(r.mix_words for r in taken) == sum(r.taken for r in found) > 0
+    assert all(r.row == "kept" and r.text in next(t for t, *_, key in rows if key == r.key) for r in taken)
+
+
 def test_quotas_are_split_exactly(spark):
     quotas = spark.createDataFrame([([900, 500, 30, 0, 71],)], "quotas array<long>")
     shards = [r.quotas for r in split_quotas(quotas, 3).collect()]
