@@ -97,12 +97,17 @@ def late_arrivals(headers: DataFrame, items: DataFrame) -> DataFrame:
     ).select("load_date", "band", "line_count", F.col("revenue").cast("double").alias("revenue"))
 
 
-def _check(name: str, checked: DataFrame, flagged: F.Column) -> DataFrame:
-    return checked.agg(
-        F.lit(name).alias("check_name"),
-        F.count(F.when(flagged, 1)).alias("row_count"),
-        F.count(F.lit(1)).alias("rows_total"),
-    )
+def _tally(groups: DataFrame, **checks: tuple[F.Column, str]) -> DataFrame:
+    """For each check, the rows in flagged groups and in all; a check names its flag and the column that counts rows."""
+    results = [
+        F.struct(
+            F.lit(name).alias("check_name"),
+            F.coalesce(F.sum(F.when(flagged, F.col(rows))), F.lit(0)).alias("row_count"),
+            F.coalesce(F.sum(rows), F.lit(0)).alias("rows_total"),
+        )
+        for name, (flagged, rows) in checks.items()
+    ]
+    return groups.agg(F.array(*results).alias("results")).select(F.inline("results"))
 
 
 def orphan_audit(
@@ -110,34 +115,37 @@ def orphan_audit(
 ) -> DataFrame:
     """Counts of the rows the reports drop or keep unmatched, repeats included.
 
-    Each reference check is a left outer join against the distinct keys of
-    the other table (a marker column tells matched from unmatched), so every
-    row of the checked table is counted once whatever the repeats on the
-    other side.
+    The rows of each key are counted before they are matched with the other
+    table, so a key that holds a third of all rows joins as a single row.
     """
 
-    def mark(df: DataFrame, key: str, keys_of: DataFrame, key_there: str) -> DataFrame:
-        known = keys_of.select(F.col(key_there).alias(key)).distinct().withColumn("_known", F.lit(True))
-        return df.join(known, key, "left")
-
-    h = headers.select("order_id", "store_id", "customer_id")
-    i = items.select("order_id", "product_id")
-    checks = [
-        _check("order_without_lines", mark(h.select("order_id"), "order_id", i, "order_id"),
-               F.col("_known").isNull()),
-        _check("line_without_order", mark(i.select("order_id"), "order_id", h, "order_id"),
-               F.col("_known").isNull()),
-        _check("unknown_product", mark(i.select("product_id"), "product_id", products, "product_id"),
-               F.col("product_id").isNotNull() & F.col("_known").isNull()),
-        _check("null_product", i, F.col("product_id").isNull()),
-        _check("unknown_store", mark(h.select("store_id"), "store_id", stores, "store_id"),
-               F.col("store_id").isNotNull() & F.col("_known").isNull()),
-        _check("unknown_customer", mark(h.select("customer_id"), "customer_id", customers, "customer_id"),
-               F.col("customer_id").isNotNull() & F.col("_known").isNull()),
-    ]
-    out = checks[0]
-    for c in checks[1:]:
-        out = out.unionByName(c)
+    def per_key(df: DataFrame, key: str, rows: str = "n") -> DataFrame:
+        return df.groupBy(key).agg(F.count(F.lit(1)).alias(rows))
+
+    def referring(df: DataFrame, key: str, table: DataFrame) -> DataFrame:
+        known = table.select(key).distinct().withColumn("known", F.lit(True))
+        return per_key(df, key).join(known, key, "left")
+
+    def unknown(key: str) -> tuple[F.Column, str]:
+        return F.col(key).isNotNull() & F.col("known").isNull(), "n"
+
+    orders = per_key(headers, "order_id", "orders").join(per_key(items, "order_id", "lines"), "order_id", "full")
+    out = (
+        _tally(
+            orders,
+            order_without_lines=(F.col("lines").isNull(), "orders"),
+            line_without_order=(F.col("orders").isNull(), "lines"),
+        )
+        .unionByName(
+            _tally(
+                referring(items, "product_id", products),
+                unknown_product=unknown("product_id"),
+                null_product=(F.col("product_id").isNull(), "n"),
+            )
+        )
+        .unionByName(_tally(referring(headers, "store_id", stores), unknown_store=unknown("store_id")))
+        .unionByName(_tally(referring(headers, "customer_id", customers), unknown_customer=unknown("customer_id")))
+    )
     return out.select(
         "check_name",
         "row_count",

@@ -335,7 +335,11 @@ def revenue_reconciliation(headers: DataFrame, items: DataFrame, products: DataF
     line_level = grain.groupBy("sale_month").agg(money_sum("amount").alias("line_revenue"))
     product_day = level(["order_date", "product_id"], "product_day_revenue")
     store_day = level(["order_date", "store_id"], "store_day_revenue")
-    category = level(["category"], "category_revenue", grain.join(products.select("product_id", "category"), "product_id"))
+    # An outer join keeps the rows of `grain` as the other levels need them, so that all share one join of the
+    # fact tables; what no product matches counts for nothing.
+    known = products.select("product_id", "category", F.lit(True).alias("known"))
+    matched = grain.join(known, "product_id", "left").withColumn("amount", F.when(F.col("known"), F.col("amount")))
+    category = level(["category"], "category_revenue", matched)
     out = line_level
     for part in (product_day, store_day, category):
         part = part.withColumnRenamed("sale_month", "_month")

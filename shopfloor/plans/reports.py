@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.functions.money import average_ticket, exceeds_baseline
 from shopfloor.operators import aggregates, joins, windows
+from shopfloor.sources.lake import stored, work_folder
 from shopfloor.sources.tables import RetailTables
 
 REPORT_NAMES = ("top_products_daily", "category_monthly", "store_outliers")
@@ -194,19 +195,18 @@ def preview(df: DataFrame, report: str, n: int = 5) -> DataFrame:
 def report_preview(headers: DataFrame, items: DataFrame, products: DataFrame, n: int = 5) -> DataFrame:
     """First `n` rows of each of the three reports, as the batch job prints them.
 
-    The three reports start from one header-line join; at scale its shuffles
-    are planned once and reused by all three branches.
+    All three start from one header-line join, written once to a work folder that
+    is removed afterwards; only the `n` lines of each report come to the driver.
     """
-    lines = joins.order_lines(headers, items)
-    parts = [
-        preview(top_products_daily_from_lines(lines), "top_products_daily", n),
-        preview(category_monthly_from_lines(joins.with_category(lines, products)), "category_monthly", n),
-        preview(store_outliers_from_lines(lines), "store_outliers", n),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    spark = headers.sparkSession
+    with work_folder(spark, "preview_lines") as folder:
+        lines = stored(joins.order_lines(headers, items), folder)
+        first = (
+            preview(top_products_daily_from_lines(lines), "top_products_daily", n)
+            .unionByName(preview(category_monthly_from_lines(joins.with_category(lines, products)), "category_monthly", n))
+            .unionByName(preview(store_outliers_from_lines(lines), "store_outliers", n))
+        )
+        return spark.createDataFrame(first.collect(), first.schema)
 
 
 # ---------------------------------------------------------------- root-level entry points

@@ -9,6 +9,7 @@ import re
 import pytest
 
 from shopfloor.plans import analytics, approx, curated, reports
+from shopfloor.sources.lake import stored
 
 
 def plan_text(df) -> str:
@@ -50,3 +51,21 @@ def test_as_of_cutoff_is_pushed_into_the_scans(spark, sf01):
 def test_no_python_evaluation(spark, sf01, query):
     plan = plan_text(query(spark, sf01))
     assert "EvalPython" not in plan and "PythonUDF" not in plan and "FlatMapGroupsInPandas" not in plan
+
+
+def scans(df) -> list[str]:
+    """Tables read by the plan that ran, those of reused exchanges once."""
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return sorted(re.findall(r"FileScan parquet .*?/(\w+)\.parquet", plan))
+
+
+def test_reconciliation_joins_the_fact_tables_once(spark, sf01):
+    assert scans(analytics.revenue_reconciliation_at(spark, sf01)) == ["order_headers", "order_items", "products"]
+
+
+def test_preview_joins_the_fact_tables_once(spark, sf01, monkeypatch):
+    joined = []
+    monkeypatch.setattr(reports, "stored", lambda df, path: joined.append(df) or stored(df, path))
+    assert scans(reports.report_preview_at(spark, sf01)) == []
+    assert len(joined) == 1
