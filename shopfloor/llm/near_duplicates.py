@@ -20,8 +20,8 @@ COORDINATES = 64
 #: Coordinates that must agree for a pair to be compared. At a similarity of 0.75 each
 #: agrees with probability 0.75; fewer than 30 of 64 do so in about one of a million pairs.
 MATCHES = 30
-#: Members of longer lists are compared with the list's centre instead of each other.
-LONG_LIST = 16
+#: In a list with more members than this outside its largest group, all are compared with the list's centre, not each other.
+STRANGERS = 16
 #: Once lists have been split up, all of them are compared pair by pair if that makes no more pairs than this a posting.
 PAIRS_PER_POSTING = 16
 
@@ -120,6 +120,30 @@ def _colliding(postings: DataFrame) -> DataFrame:
     return postings.join(lists.where("a < b").select("key"), "key")
 
 
+def _lists(postings: DataFrame) -> DataFrame:
+    """Per list its length, its largest group (`main`), the number of members outside it, and the centre."""
+    hub = F.struct("weight", F.xxhash64("rep"), "rep")
+    groups = postings.groupBy("key", "label").agg(F.count("*").alias("members"), F.max(hub).alias("hub"))
+    return groups.groupBy("key").agg(
+        F.sum("members").alias("length"),
+        (F.sum("members") - F.max("members")).alias("strangers"),
+        F.max_by("label", F.struct("members", "label")).alias("main"),
+        F.max("hub")["rep"].alias("centre"),
+    )
+
+
+def _meeting(live: DataFrame, lists: DataFrame, near_enough) -> DataFrame:
+    """Pairs of members of different groups in the given lists; those of a list's largest group meet only the others."""
+    strangers = live.join(lists.select("key", "main"), "key").where("label != main")
+    other = live.select("key", *(F.col(c).alias(f"{c}_v") for c in ("rep", "n", "label", "weight")))
+    once = (F.col("label_v") == F.col("main")) | (F.col("rep") < F.col("rep_v"))
+    return (
+        strangers.join(other, "key")
+        .where((F.col("label") != F.col("label_v")) & once & near_enough)
+        .select(F.least("rep", "rep_v").alias("u"), F.greatest("rep", "rep_v").alias("v"))
+    )
+
+
 def _met(live: DataFrame, lists: DataFrame, sets: DataFrame) -> DataFrame:
     """Members of long lists after comparison with their centre, with the shingles by which they differ from it.
 
@@ -131,10 +155,10 @@ def _met(live: DataFrame, lists: DataFrame, sets: DataFrame) -> DataFrame:
     either, the first few shingles of each kind are enough.
     """
     members = (
-        live.join(lists.where(F.col("length") > LONG_LIST).select("key", "centre"), "key")
+        live.join(lists.where(F.col("strangers") > STRANGERS).select("key", "centre"), "key")
         .where("rep != centre")
         .groupBy(F.xxhash64("path", "centre").alias("path"), F.col("centre").alias("u"), F.col("rep").alias("v"))
-        .agg(F.min("n").alias("n"), F.min("label").alias("label"))
+        .agg(F.min("n").alias("n"))
     )
     outside, lacked = F.array_except("of_v", "of_u"), F.array_except("of_u", "of_v")
     of_centre, third = F.size("of_u"), F.floor(F.col("n") / 3) + 1
@@ -144,18 +168,28 @@ def _met(live: DataFrame, lists: DataFrame, sets: DataFrame) -> DataFrame:
     none = F.array().cast("array<bigint>")
     return _with_sets(members, sets).select(
         "path", "u", "v", "n", "linked", "common",
-        F.when(F.col("linked"), F.col("u")).otherwise(F.col("label")).alias("label"),
         F.slice(outside, F.lit(1), F.greatest(F.lit(0), F.size(outside) - owed + 1).cast("int")).alias("outside"),
         F.when(may_lack, F.slice(lacked, F.lit(1), third.cast("int"))).otherwise(none).alias("lacked_x"),
         F.when(F.col("n") < of_centre, F.slice(lacked, F.lit(1), few.cast("int"))).otherwise(none).alias("lacked_y"),
     )
 
 
+def _apart(met: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members with the group (`label`) that each is now known to be in, where a centre's members are not all in one."""
+    met = met.join(groups, F.col("v") == F.col("node"), "left").withColumn("label", F.coalesce("component", "v"))
+    mixed = met.groupBy("path").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a < b")
+    return met.drop("node", "component").join(mixed.select("path"), "path")
+
+
 def _lacking_alike(met: DataFrame) -> DataFrame:
-    """Pairs of members that lack the same shingles of their centre."""
+    """Pairs of members of different groups that lack the same shingles of their centre."""
     # The largest Y that could be linked with X on the strength of what X shares with the centre.
-    most = F.floor((7 * F.col("common") - 3 * F.col("n")) / 3)
-    x = met.select("path", F.explode("lacked_x").alias("s"), F.col("v").alias("x"), "n", "label", most.alias("most"))
+    met = met.withColumn("most", F.floor((7 * F.col("common") - 3 * F.col("n")) / 3))
+    smaller = met.where(F.size("lacked_y") > 0).groupBy("path")
+    smaller = smaller.agg(F.min("n").alias("least"), F.min("label").alias("a"), F.max("label").alias("b"))
+    partners = (F.col("least") <= F.col("most")) & ((F.col("a") != F.col("label")) | (F.col("b") != F.col("label")))
+    x = met.where(F.size("lacked_x") > 0).join(smaller, "path").where(partners)
+    x = x.select("path", F.explode("lacked_x").alias("s"), F.col("v").alias("x"), "n", "label", "most")
     y = met.select("path", F.explode("lacked_y").alias("s"), F.col("v").alias("y"), F.col("n").alias("m"), F.col("label").alias("other"))
     return (
         x.join(y, ["path", "s"])
@@ -175,7 +209,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     Representatives are posted under each coordinate of their signature. Two that
     agree in 30 of 64 coordinates must meet in one of the rarest 35 lists of each,
     so the longer lists are skipped: what a common passage puts into thousands of
-    texts makes no pairs. Members of short lists are compared with each other.
+    texts makes no pairs. Members of short lists are compared with each other, and so
+    are the few members of a longer one that are not in its largest group with all.
     Near copies of one text still share long lists. Their members are compared with
     the one that meets most others, mostly the original. Those linked with it belong
     together; the rest are posted anew under the shingles by which they differ from
@@ -213,30 +248,22 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     marks = stages.write("marks", marks.join(near.withColumnRenamed("doc_id", "rep"), "rep").select("rep", "coordinates"))
     sets = stages.write("sets", texts.join(near, "doc_id").mapInArrow(_sets, "rep long, shingles array<long>"))
 
-    groups, turn = None, 0
+    groups, lacking, turn = None, None, 0
     while True:
         turn += 1
-        hub = F.struct("weight", F.xxhash64("rep"))
-        lists = live.groupBy("key").agg(F.count("*").alias("length"), F.max_by("rep", hub).alias("centre"))
-        lists = stages.write(f"lists-{turn}", lists)
+        lists = stages.write(f"lists-{turn}", _lists(live))
         n, postings, pairs = lists.agg(
-            F.max("length"), F.sum("length"), F.sum(F.col("length") * (F.col("length") - 1) / 2)
+            F.max("strangers"), F.sum("length"), F.sum(F.col("strangers") * F.col("length"))
         ).first()
-        last = not n or n <= LONG_LIST or (turn > 1 and pairs <= PAIRS_PER_POSTING * postings)
-        short = live if last else live.join(lists.where(F.col("length") <= LONG_LIST).select("key"), "key")
-        other = short.select("key", *(F.col(c).alias(f"{c}_v") for c in ("rep", "n", "label", "weight")))
-        near_enough = _similar("n", "n_v") if turn == 1 else _within_reach()
-        pairs = (
-            short.join(other, "key")
-            .where((F.col("rep") < F.col("rep_v")) & (F.col("label") != F.col("label_v")) & near_enough)
-            .select(F.col("rep").alias("u"), F.col("rep_v").alias("v"))
-        )
-        if not last:
-            met = stages.write(f"met-{turn}", _met(live, lists, sets))
-            pairs = pairs.union(_lacking_alike(met))
+        last = not n or n <= STRANGERS or (turn > 1 and pairs <= PAIRS_PER_POSTING * postings)
+        few = lists if last else lists.where(F.col("strangers") <= STRANGERS)
+        pairs = _meeting(live, few, _similar("n", "n_v") if turn == 1 else _within_reach())
+        if lacking:
+            pairs = pairs.union(lacking)
         found = _with_sets(_matching(pairs.distinct(), marks), sets).where("linked").select("u", "v")
         links = [stages.write(f"links-{turn}", found)]
         if not last:
+            met = stages.write(f"met-{turn}", _met(live, lists, sets))
             links.append(met.where("linked").select("u", "v"))
         if groups:
             links.append(groups.select("node", "component"))
@@ -244,17 +271,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         if last:
             break
         # Members of one group need not meet again, however they came to belong together.
-        again = (
-            met.drop("label")
-            .join(groups, F.col("v") == F.col("node"), "left")
-            .select(
-                "path", F.explode("outside").alias("s"), F.col("v").alias("rep"), "n",
-                F.coalesce("component", "v").alias("label"), (F.col("common") - F.col("n")).alias("weight"),
-            )
-            .select("path", F.xxhash64("path", "s").alias("key"), "rep", "n", "label", "weight")
-        )
+        apart = stages.write(f"apart-{turn}", _apart(met, groups))
+        lacking = _lacking_alike(apart)
+        again = apart.select(
+            "path", F.explode("outside").alias("s"), F.col("v").alias("rep"), "n", "label",
+            (F.col("common") - F.col("n")).alias("weight"),
+        ).select("path", F.xxhash64("path", "s").alias("key"), "rep", "n", "label", "weight")
         live = stages.write(f"live-{turn}", _colliding(again))
-        stages.drop(f"live-{turn - 1}", f"lists-{turn}")
+        stages.drop(f"live-{turn - 1}", f"lists-{turn}", f"met-{turn}")
     stages.drop("sets", "marks")
 
     grouped = classes.join(groups, F.col("rep") == F.col("node"), "left").select(

@@ -43,10 +43,10 @@ def groups(rows: list[tuple]) -> dict[int, tuple]:
     return {i: (len(s), find(i), find(i) == i) for i, s in sets.items()}
 
 
-@pytest.mark.parametrize("long_list, pairs_per_posting", [(near.LONG_LIST, near.PAIRS_PER_POSTING), (2, 8), (2, 0)])
-def test_near_duplicates_match_all_pairs(spark, monkeypatch, long_list, pairs_per_posting):
-    # With 2, lists of three members are already compared through their centres, as long ones are.
-    monkeypatch.setattr(near, "LONG_LIST", long_list)
+@pytest.mark.parametrize("strangers, pairs_per_posting", [(near.STRANGERS, near.PAIRS_PER_POSTING), (1, 8), (1, 0)])
+def test_near_duplicates_match_all_pairs(spark, monkeypatch, strangers, pairs_per_posting):
+    # With 1, lists of three members are already compared through their centres, as long ones are.
+    monkeypatch.setattr(near, "STRANGERS", strangers)
     monkeypatch.setattr(near, "PAIRS_PER_POSTING", pairs_per_posting)
     rows = documents()
     found = near.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
