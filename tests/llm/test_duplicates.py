@@ -144,6 +144,14 @@ def test_repeats_of_rows_that_share_an_id(spark):
     assert sorted([(bytes(r.kept).decode(), r.doc_id) for r in found], key=repr) == sorted(kept, key=repr)
 
 
+def test_repeats_of_a_row_without_id_and_text(spark):
+    passage = "".join(f"{i:04x};" for i in range(300))
+    rows = [(passage, key) for key in range(40, 45)] + [(None, None)]
+    found = cut_repeats(spark.createDataFrame(rows, "text string, doc_id long")).collect()
+    spans = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans) for r in found}
+    assert spans == {key: (1500, 1500, 1) for key in range(40, 45)} | {None: (0, 0, 0)}
+
+
 def test_common_prefix_groups_form_a_tree():
     # Suffixes share 2, 5, 5, 0 and 3 bytes with their neighbours.
     assert list(common_prefix_groups([2, 5, 5, 0, 3], 2)) == [(1, 3, 5), (0, 3, 2), (4, 5, 3)]
