@@ -87,9 +87,9 @@ def _similar(n: str, m: str):
 
 
 def _within_reach():
-    """Whether two postings under one centre can be similar enough, given what each has outside it (`weight`, negated)."""
+    """Whether two members can be similar enough if a posting is the first shingle they share outside their centre."""
     inside = F.least(F.col("n") + F.col("weight"), F.col("n_v") + F.col("weight_v"))
-    most = inside + F.least(-F.col("weight"), -F.col("weight_v"))
+    most = inside + F.least("rest", "rest_v")
     return 100 * most >= SIMILARITY_PERCENT * (F.col("n") + F.col("n_v") - most)
 
 
@@ -120,6 +120,28 @@ def _colliding(postings: DataFrame) -> DataFrame:
     return postings.join(lists.where("a < b").select("key"), "key")
 
 
+def _posted_outside(apart: DataFrame) -> DataFrame:
+    """Members posted under the shingles that they have outside their centre and share with other groups.
+
+    `rest` is how many of these there are at most from a posting on, so the most that a
+    partner first met there can share outside the centre: edits that a member has alone
+    bring nobody together. `weight` is the number of shingles outside the centre, negated.
+    """
+    weight = F.col("common") - F.col("n")
+    posted = apart.select(
+        "path", F.col("v").alias("rep"), "n", "label", weight.alias("weight"),
+        (-weight - F.size("outside")).alias("unposted"), F.posexplode("outside").alias("at", "s"),
+    )
+    posted = _colliding(posted.withColumn("key", F.xxhash64("path", "s")))
+    shared = posted.groupBy("path", "rep", "n", "label", "weight", "unposted")
+    shared = shared.agg(F.array_sort(F.collect_list(F.struct("at", "key"))).alias("keys"))
+    return (
+        shared.select("*", F.posexplode("keys").alias("place", "posting"))
+        .withColumn("rest", F.size("keys") - F.col("place") + F.col("unposted"))
+        .select("path", "posting.key", "rep", "n", "label", "weight", "rest")
+    )
+
+
 def _met(live: DataFrame, lists: DataFrame, sets: DataFrame) -> DataFrame:
     """Members of long lists after comparison with their centre, with the shingles by which they differ from it.
 
@@ -234,7 +256,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         ).first()
         last = not n or n <= LONG_LIST or (turn > 1 and pairs <= PAIRS_PER_POSTING * postings)
         short = live if last else live.join(lists.where(F.col("length") <= LONG_LIST).select("key"), "key")
-        other = short.select("key", *(F.col(c).alias(f"{c}_v") for c in ("rep", "n", "label", "weight")))
+        other = short.select("key", *(F.col(c).alias(f"{c}_v") for c in short.columns if c not in ("key", "path")))
         near_enough = _similar("n", "n_v") if turn == 1 else _within_reach()
         pairs = (
             short.join(other, "key")
@@ -256,11 +278,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         # Members of one group need not meet again, however they came to belong together.
         apart = stages.write(f"apart-{turn}", _apart(met, groups))
         lacking = _lacking_alike(apart)
-        again = apart.select(
-            "path", F.explode("outside").alias("s"), F.col("v").alias("rep"), "n", "label",
-            (F.col("common") - F.col("n")).alias("weight"),
-        ).select("path", F.xxhash64("path", "s").alias("key"), "rep", "n", "label", "weight")
-        live = stages.write(f"live-{turn}", _colliding(again))
+        live = stages.write(f"live-{turn}", _colliding(_posted_outside(apart)))
         stages.drop(f"live-{turn - 1}", f"lists-{turn}", f"met-{turn}")
     stages.drop("sets", "marks")
 

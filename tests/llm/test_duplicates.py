@@ -69,6 +69,23 @@ def test_near_copies_of_one_text_match_all_pairs(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == expected
 
 
+def test_members_with_edits_of_their_own_make_no_pair(spark):
+    # Each shares 121 of 146 shingles with the centre and needs 126 in common with the other.
+    def member(v, shared):
+        return (0, v, v, 146, 121, list(range(shared)) + [1000 * v + i for i in range(25 - shared)])
+
+    for shared, pairs in ((1, 0), (5, 1)):
+        rows = spark.createDataFrame(
+            [member(1, shared), member(2, shared)],
+            "path long, v long, label long, n int, common int, outside array<long>",
+        )
+        live = near._posted_outside(rows)
+        other = live.select("key", *(F.col(c).alias(f"{c}_v") for c in live.columns if c not in ("key", "path")))
+        met = live.join(other, "key").where("rep < rep_v")
+        assert met.count() == shared
+        assert met.where(near._within_reach()).count() == pairs
+
+
 def test_near_duplicates_of_no_rows_and_rows_without_id(spark):
     assert near.near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
     rows = [("a b", None, None, None), ("a b", 3, None, None), ("a b", 3, None, None)]
