@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +19,14 @@ COORDINATES = 64
 #: Coordinates that must agree for a pair to be compared. At a similarity of 0.75 each
 #: agrees with probability 0.75; fewer than 30 of 64 do so in about one of a million pairs.
 MATCHES = 30
-#: Members of longer lists are compared with the list's centre instead of each other.
+#: Members of longer lists are compared with the list's centre first, not with each other,
+#: if all pairs of the list would be more than so many a posting.
 LONG_LIST = 16
-#: Once lists have been split up, all of them are compared pair by pair if that makes no more pairs than this a posting.
-PAIRS_PER_POSTING = 16
+PAIRS_PER_POSTING = 8
+#: Members of a long list that differ from its centre are compared in blocks of about so many texts, or shingles together.
+BLOCK_TEXTS, BLOCK_SHINGLES = 512, 1 << 19
+#: Cells of the table of texts and shingles that is multiplied at a time within a block.
+CELLS = 1 << 22
 
 _FACTORS = np.random.RandomState(7).randint(1, 2**63 - 1, COORDINATES, dtype=np.int64).astype(np.uint64) | np.uint64(1)
 _SIGNATURES = "doc_id long, n_shingles long, set_a long, set_b long, coordinates array<long>"
@@ -86,13 +89,6 @@ def _similar(n: str, m: str):
     return 100 * F.least(n, m) >= SIMILARITY_PERCENT * F.greatest(n, m)
 
 
-def _within_reach():
-    """Whether two members can be similar enough if a posting is the first shingle they share outside their centre."""
-    inside = F.least(F.col("n") + F.col("weight"), F.col("n_v") + F.col("weight_v"))
-    most = inside + F.least("rest", "rest_v")
-    return 100 * most >= SIMILARITY_PERCENT * (F.col("n") + F.col("n_v") - most)
-
-
 def _matching(pairs: DataFrame, marks: DataFrame) -> DataFrame:
     """The pairs (`u`, `v`) that agree in enough coordinates."""
     left = marks.select(F.col("rep").alias("u"), F.col("coordinates").alias("of_u"))
@@ -114,86 +110,81 @@ def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
-def _colliding(postings: DataFrame) -> DataFrame:
-    """Postings of the lists whose members are not all known to belong together."""
-    lists = postings.groupBy("key").agg(F.min("label").alias("a"), F.max("label").alias("b"))
-    return postings.join(lists.where("a < b").select("key"), "key")
+def _apart(met: DataFrame, groups: DataFrame) -> DataFrame:
+    """Texts met by a centre (`u`), with the group (`label`) that each is known to be in and whether it is the centre's (`own`)."""
+    known = met.select("u", "v", "n")
+    for member in ("u", "v"):
+        of_member = groups.select(F.col("node").alias(member), F.col("component").alias(f"{member}_in"))
+        known = known.join(of_member, member, "left").withColumn(f"{member}_in", F.coalesce(f"{member}_in", member))
+    return known.select("u", "v", "n", F.col("v_in").alias("label"), (F.col("u_in") == F.col("v_in")).alias("own"))
 
 
-def _posted_outside(apart: DataFrame) -> DataFrame:
-    """Members posted under the shingles that they have outside their centre and share with other groups.
+def _tiles(apart: DataFrame) -> DataFrame:
+    """The members of each centre dealt to tiles, so that those outside its group meet one another and all inside it.
 
-    `rest` is how many of these there are at most from a posting on, so the most that a
-    partner first met there can share outside the centre: edits that a member has alone
-    bring nobody together. `weight` is the number of shingles outside the centre, negated.
+    Both kinds are cut into blocks, the outsiders' first. A tile holds two blocks,
+    of which the `first` is one of outsiders: members inside the group need not
+    meet each other.
     """
-    weight = F.col("common") - F.col("n")
-    posted = apart.select(
-        "path", F.col("v").alias("rep"), "n", "label", weight.alias("weight"),
-        (-weight - F.size("outside")).alias("unposted"), F.posexplode("outside").alias("at", "s"),
-    )
-    posted = _colliding(posted.withColumn("key", F.xxhash64("path", "s")))
-    shared = posted.groupBy("path", "rep", "n", "label", "weight", "unposted")
-    shared = shared.agg(F.array_sort(F.collect_list(F.struct("at", "key"))).alias("keys"))
-    return (
-        shared.select("*", F.posexplode("keys").alias("place", "posting"))
-        .withColumn("rest", F.size("keys") - F.col("place") + F.col("unposted"))
-        .select("path", "posting.key", "rep", "n", "label", "weight", "rest")
-    )
-
 
-def _met(live: DataFrame, lists: DataFrame, sets: DataFrame) -> DataFrame:
-    """Members of long lists after comparison with their centre, with the shingles by which they differ from it.
+    def blocks(kind):
+        texts, shingles = F.count_if(kind), F.coalesce(F.sum(F.when(kind, F.col("n"))), F.lit(0))
+        return F.greatest(F.ceil(texts / BLOCK_TEXTS), F.ceil(shingles / BLOCK_SHINGLES))
 
-    Take a member X that is not linked with the centre C, and any Y linked with X.
-    If X and Y had no shingle in common outside C, and Y were no smaller than C, then
-    X would share as much with C as with Y and be linked with C. So they meet in
-    `outside`, or Y is smaller than C; then they lack the same shingles of C, and
-    meet in `lacked_x` of X and `lacked_y` of Y. As X and Y share three quarters of
-    either, the first few shingles of each kind are enough.
-    """
-    members = (
-        live.join(lists.where(F.col("length") > LONG_LIST).select("key", "centre"), "key")
-        .where("rep != centre")
-        .groupBy(F.xxhash64("path", "centre").alias("path"), F.col("centre").alias("u"), F.col("rep").alias("v"))
-        .agg(F.min("n").alias("n"))
-    )
-    outside, lacked = F.array_except("of_v", "of_u"), F.array_except("of_u", "of_v")
-    of_centre, third = F.size("of_u"), F.floor(F.col("n") / 3) + 1
-    owed = F.greatest(F.lit(1), F.ceil(F.col("n") * SIMILARITY_PERCENT / 100) - F.col("common"))
-    may_lack = ~F.col("linked") & (100 * F.col("common") >= SIMILARITY_PERCENT * F.col("n"))
-    few = F.least(third, F.floor((of_centre - F.col("n")) * 3 / 7) + 1)
-    none = F.array().cast("array<bigint>")
-    return _with_sets(members, sets).select(
-        "path", "u", "v", "n", "linked", "common",
-        F.slice(outside, F.lit(1), F.greatest(F.lit(0), F.size(outside) - owed + 1).cast("int")).alias("outside"),
-        F.when(may_lack, F.slice(lacked, F.lit(1), third.cast("int"))).otherwise(none).alias("lacked_x"),
-        F.when(F.col("n") < of_centre, F.slice(lacked, F.lit(1), few.cast("int"))).otherwise(none).alias("lacked_y"),
+    cut = apart.groupBy("u").agg(blocks(~F.col("own")).alias("outer"), blocks(F.col("own")).alias("inner"))
+    dealt = apart.join(cut.where("outer > 0"), "u")
+    place = F.when(F.col("own"), F.expr("outer + pmod(xxhash64(v), inner)")).otherwise(F.expr("pmod(xxhash64(v), outer)"))
+    others = F.when(F.col("own"), F.col("outer")).otherwise(F.col("outer") + F.col("inner"))
+    return (
+        dealt.withColumn("block", place)
+        .select("u", "v", "label", "block", F.explode(F.sequence(F.lit(0).cast("long"), others - 1)).alias("other"))
+        .select("u", "v", "label", "block", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"))
     )
 
 
-def _apart(met: DataFrame, groups: DataFrame) -> DataFrame:
-    """Members with the group (`label`) that each is now known to be in, where a centre's members are not all in one."""
-    met = met.join(groups, F.col("v") == F.col("node"), "left").withColumn("label", F.coalesce("component", "v"))
-    mixed = met.groupBy("path").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a < b")
-    return met.drop("node", "component").join(mixed.select("path"), "path")
-
-
-def _lacking_alike(met: DataFrame) -> DataFrame:
-    """Pairs of members of different groups that lack the same shingles of their centre."""
-    # The largest Y that could be linked with X on the strength of what X shares with the centre.
-    met = met.withColumn("most", F.floor((7 * F.col("common") - 3 * F.col("n")) / 3))
-    smaller = met.where(F.size("lacked_y") > 0).groupBy("path")
-    smaller = smaller.agg(F.min("n").alias("least"), F.min("label").alias("a"), F.max("label").alias("b"))
-    partners = (F.col("least") <= F.col("most")) & ((F.col("a") != F.col("label")) | (F.col("b") != F.col("label")))
-    x = met.where(F.size("lacked_x") > 0).join(smaller, "path").where(partners)
-    x = x.select("path", F.explode("lacked_x").alias("s"), F.col("v").alias("x"), "n", "label", "most")
-    y = met.select("path", F.explode("lacked_y").alias("s"), F.col("v").alias("y"), F.col("n").alias("m"), F.col("label").alias("other"))
-    return (
-        x.join(y, ["path", "s"])
-        .where((F.col("m") <= F.col("most")) & (F.col("label") != F.col("other")) & _similar("n", "m"))
-        .select(F.least("x", "y").alias("u"), F.greatest("x", "y").alias("v"))
-    )
+def common_shingles(values: np.ndarray, sizes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """How many shingles each text of `rows` shares with every text; `values` holds all sets, one after the other."""
+    owners = np.repeat(np.arange(len(sizes)), sizes)
+    order = np.argsort(values, kind="stable")
+    values, owners = values[order], owners[order]
+    repeats = values[1:] == values[:-1]
+    # A shingle of one text alone is common to none.
+    shared = np.append(repeats, False) | np.append(False, repeats)
+    codes = np.cumsum(np.append(True, ~repeats)[shared]) if shared.any() else np.empty(0, np.int64)
+    owners = owners[shared]
+    common = np.zeros((len(rows), len(sizes)), dtype=np.float32)
+    width = max(1, CELLS // len(sizes))
+    for low in range(1, int(codes[-1]) + 1 if len(codes) else 0, width):
+        a, b = np.searchsorted(codes, [low, low + width])
+        held = np.zeros((len(sizes), width), dtype=np.float32)
+        held[owners[a:b], codes[a:b] - low] = 1
+        common += held[rows] @ held.T
+    common[np.arange(len(rows)), rows] = sizes[rows]
+    return common.astype(np.int64)
+
+
+def _linked_in_tile(tile: pa.Table) -> pa.Table:
+    """Each text of a tile with the first one that it is linked with, directly or through others of the tile."""
+    ids, labels = tile["v"].to_numpy(), tile["label"].to_numpy()
+    rows = np.flatnonzero(tile["block"].to_numpy() == tile["first"].to_numpy())
+    sets = tile["shingles"].combine_chunks()
+    sizes = np.diff(sets.offsets.to_numpy())
+    common = common_shingles(sets.flatten().to_numpy(), sizes, rows)
+    linked = 100 * common >= SIMILARITY_PERCENT * (sizes[rows][:, None] + sizes - common)
+    linked &= labels[rows][:, None] != labels
+    least, before = np.arange(len(ids)), None
+    while before is None or (least != before).any():
+        before = least.copy()
+        least[rows] = np.minimum(least[rows], np.where(linked, least, len(ids)).min(axis=1))
+        least = np.minimum(least, np.where(linked, least[rows][:, None], len(ids)).min(axis=0))
+    moved = np.flatnonzero(least != np.arange(len(ids)))
+    return pa.table({"u": ids[least[moved]], "v": ids[moved]})
+
+
+def _linked_apart(apart: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between members of long lists that are in different groups so far, found on their full shingle sets."""
+    tiles = _tiles(apart).join(sets.withColumnRenamed("rep", "v"), "v")
+    return tiles.groupBy("u", "first", "second").applyInArrow(_linked_in_tile, "u long, v long")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -210,9 +201,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     texts makes no pairs. Members of short lists are compared with each other.
     Near copies of one text still share long lists. Their members are compared with
     the one that meets most others, mostly the original. Those linked with it belong
-    together; the rest are posted anew under the shingles by which they differ from
-    it, where alone they can find further partners. Groups found so far are merged
-    after every turn, and only postings shared by different groups live on.
+    together and need not meet again. Members of a list that are in other groups then
+    are compared with each other and with the centre's group, block by block.
 
     Null and blank texts have no shingles and stay alone; so do rows without an
     id, which are kept. Rows that repeat an id are judged by their own texts.
@@ -238,48 +228,30 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .select("rep", "n", F.slice(F.array_sort("lists"), F.lit(1), ahead).alias("lists"))
         .withColumn("weight", F.aggregate("lists", F.lit(0).cast("long"), lambda a, x: a + x["length"]))
         .select("rep", "n", "weight", F.explode("lists.key").alias("key"))
-        .select(F.lit(0).cast("long").alias("path"), "key", "rep", "n", F.col("rep").alias("label"), "weight")
     )
-    live = stages.write("live-0", _colliding(posted))
-    near = live.select(F.col("rep").alias("doc_id")).distinct()
-    marks = stages.write("marks", marks.join(near.withColumnRenamed("doc_id", "rep"), "rep").select("rep", "coordinates"))
+    posted = stages.write("posted", posted)
+    hub = F.struct("weight", F.xxhash64("rep"))
+    lists = posted.groupBy("key").agg(F.count("*").alias("length"), F.max_by("rep", hub).alias("centre"))
+    lists = stages.write("lists", lists.where("length > 1"))
+    live = stages.write("live", posted.join(lists, "key").select("key", "rep", "n", "length", "centre"))
+    near = live.select("rep").distinct()
+    marks = stages.write("marks", marks.join(near, "rep").select("rep", "coordinates"))
+    near = near.withColumnRenamed("rep", "doc_id")
     sets = stages.write("sets", texts.join(near, "doc_id").mapInArrow(_sets, "rep long, shingles array<long>"))
 
-    groups, lacking, turn = None, None, 0
-    while True:
-        turn += 1
-        hub = F.struct("weight", F.xxhash64("rep"))
-        lists = live.groupBy("key").agg(F.count("*").alias("length"), F.max_by("rep", hub).alias("centre"))
-        lists = stages.write(f"lists-{turn}", lists)
-        n, postings, pairs = lists.agg(
-            F.max("length"), F.sum("length"), F.sum(F.col("length") * (F.col("length") - 1) / 2)
-        ).first()
-        last = not n or n <= LONG_LIST or (turn > 1 and pairs <= PAIRS_PER_POSTING * postings)
-        short = live if last else live.join(lists.where(F.col("length") <= LONG_LIST).select("key"), "key")
-        other = short.select("key", *(F.col(c).alias(f"{c}_v") for c in short.columns if c not in ("key", "path")))
-        near_enough = _similar("n", "n_v") if turn == 1 else _within_reach()
-        pairs = (
-            short.join(other, "key")
-            .where((F.col("rep") < F.col("rep_v")) & (F.col("label") != F.col("label_v")) & near_enough)
-            .select(F.col("rep").alias("u"), F.col("rep_v").alias("v"))
-        )
-        if lacking:
-            pairs = pairs.union(lacking)
-        found = _with_sets(_matching(pairs.distinct(), marks), sets).where("linked").select("u", "v")
-        links = [stages.write(f"links-{turn}", found)]
-        if not last:
-            met = stages.write(f"met-{turn}", _met(live, lists, sets))
-            links.append(met.where("linked").select("u", "v"))
-        if groups:
-            links.append(groups.select("node", "component"))
-        groups = connected_components(reduce(DataFrame.union, links), stages, f"components-{turn}")
-        if last:
-            break
-        # Members of one group need not meet again, however they came to belong together.
-        apart = stages.write(f"apart-{turn}", _apart(met, groups))
-        lacking = _lacking_alike(apart)
-        live = stages.write(f"live-{turn}", _colliding(_posted_outside(apart)))
-        stages.drop(f"live-{turn - 1}", f"lists-{turn}", f"met-{turn}")
+    is_long = (F.col("length") > LONG_LIST) & ((F.col("length") - 1) / 2 > PAIRS_PER_POSTING)
+    short = live.where(~is_long).select("key", "rep", "n")
+    other = short.select("key", F.col("rep").alias("rep_v"), F.col("n").alias("n_v"))
+    pairs = short.join(other, "key").where((F.col("rep") < F.col("rep_v")) & _similar("n", "n_v"))
+    pairs = pairs.select(F.col("rep").alias("u"), F.col("rep_v").alias("v")).distinct()
+    found = stages.write("links", _with_sets(_matching(pairs, marks), sets).where("linked").select("u", "v"))
+    members = live.where(is_long & (F.col("rep") != F.col("centre")))
+    members = members.select(F.col("centre").alias("u"), F.col("rep").alias("v"), "n").distinct()
+    met = stages.write("met", _with_sets(members, sets).select("u", "v", "n", "linked"))
+    groups = connected_components(found.union(met.where("linked").select("u", "v")), stages, "components")
+    # Members of one group need not meet again, however they came to belong together.
+    more = stages.write("links-apart", _linked_apart(stages.write("apart", _apart(met, groups)), sets))
+    groups = connected_components(more.union(groups.select("node", "component")), stages, "all-components")
     stages.drop("sets", "marks")
 
     grouped = classes.join(groups, F.col("rep") == F.col("node"), "left").select(

@@ -71,19 +71,38 @@ def test_near_copies_of_one_text_match_all_pairs(spark):
 
 def test_members_with_edits_of_their_own_make_no_pair(spark):
     # Each shares 121 of 146 shingles with the centre and needs 126 in common with the other.
-    def member(v, shared):
-        return (0, v, v, 146, 121, list(range(shared)) + [1000 * v + i for i in range(25 - shared)])
+    def shingles(v, shared):
+        return [*range(10_000, 10_121), *range(shared), *(1000 * v + i for i in range(25 - shared))]
 
     for shared, pairs in ((1, 0), (5, 1)):
-        rows = spark.createDataFrame(
-            [member(1, shared), member(2, shared)],
-            "path long, v long, label long, n int, common int, outside array<long>",
-        )
-        live = near._posted_outside(rows)
-        other = live.select("key", *(F.col(c).alias(f"{c}_v") for c in live.columns if c not in ("key", "path")))
-        met = live.join(other, "key").where("rep < rep_v")
-        assert met.count() == shared
-        assert met.where(near._within_reach()).count() == pairs
+        apart = spark.createDataFrame([(0, v, 146, v, False) for v in (1, 2)], "u long, v long, n int, label long, own boolean")
+        sets = spark.createDataFrame([(v, shingles(v, shared)) for v in (1, 2)], "rep long, shingles array<long>")
+        both = np.array(shingles(1, shared) + shingles(2, shared))
+        assert near.common_shingles(both, np.array([146, 146]), np.array([0])).tolist() == [[146, 121 + shared]]
+        assert near._linked_apart(apart, sets).count() == pairs
+
+
+def test_copies_far_from_their_original_are_not_posted_again_and_again(spark, monkeypatch):
+    # Made-up copies, each with edits of its own, mostly too far from the original and from each other to be linked.
+    draw = np.random.RandomState(3)
+    rows = []
+    for i in range(120):
+        words = [f"w{k}" for k in range(300)]
+        for at in draw.choice(300, draw.randint(5, 14), replace=False):
+            words[at] = f"x{draw.randint(3)}"
+        rows.append((" ".join(words), i, None, None))
+    written, write = {}, Stages.write
+
+    def counted(self, name, df):
+        table = write(self, name, df)
+        written[name] = table.count()
+        return table
+
+    monkeypatch.setattr(Stages, "write", counted)
+    monkeypatch.setattr(near, "BLOCK_TEXTS", 25)
+    found = near.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == groups(rows)
+    assert max(written.values()) <= len(rows) * (near.COORDINATES - near.MATCHES + 1)
 
 
 def test_near_duplicates_of_no_rows_and_rows_without_id(spark):
