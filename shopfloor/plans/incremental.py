@@ -98,7 +98,9 @@ def merge_order_loads(spark: SparkSession, landing: str, curated: str, batches_p
     the record is simply applied again, with the same result. Versions are
     numbered as they are applied, so a load date that lands late is merged too.
     """
-    table = VersionedTable(spark, curated, keys=["order_id"], rule="latest", order_by="loaded_at", schema=ORDER_HEADERS)
+    table = VersionedTable(
+        spark, curated, keys=["order_id"], rule="latest", order_by="loaded_at", schema=ORDER_HEADERS, distinct_keys=True
+    )
     progress = _applied(spark, curated)
     loads = open_landing(spark, landing)
     for step in _steps(landing_dates(loads), set(progress.committed_versions()), batches_per_step):
@@ -114,7 +116,7 @@ def merge_item_loads(spark: SparkSession, landing: str, curated: str, batches_pe
 
     Of several pending loads that hold a line, the first by load date counts.
     """
-    table = VersionedTable(spark, curated, keys=["order_item_id"], rule="first", schema=ORDER_ITEMS)
+    table = VersionedTable(spark, curated, keys=["order_item_id"], rule="first", schema=ORDER_ITEMS, distinct_keys=True)
     progress = _applied(spark, curated)
     loads = open_landing(spark, landing)
     for step in _steps(landing_dates(loads), set(progress.committed_versions()), batches_per_step):

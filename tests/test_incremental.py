@@ -42,6 +42,11 @@ def test_merge_order_loads_keeps_latest_version(spark, raw, landed):
     assert same_rows(table.current(), expected)
 
 
+def test_lines_merged_in_one_step_are_read_back_without_a_shuffle(spark, landed):
+    table = incremental.merge_item_loads(spark, landed[1], new_work_folder(spark, "items"))
+    assert "Exchange" not in table.current()._jdf.queryExecution().toString()
+
+
 def test_merge_item_loads_inserts_each_line_once(spark, raw, landed):
     table = incremental.merge_item_loads(spark, landed[1], new_work_folder(spark, "items"))
     assert same_rows(table.current(), curation.dedupe_order_items(raw.order_items))
