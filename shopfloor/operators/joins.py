@@ -29,7 +29,12 @@ ORDER_LINE_COLUMNS = [
 ]
 
 
-def order_lines(headers: DataFrame, items: DataFrame, extra_header_columns: tuple[str, ...] = ()) -> DataFrame:
+def order_lines(
+    headers: DataFrame,
+    items: DataFrame,
+    extra_header_columns: tuple[str, ...] = (),
+    extra_line_columns: tuple[str, ...] = (),
+) -> DataFrame:
     """Every header row paired with every line row of the same order, with the line amount.
 
     Orders without lines and lines without an order drop; repeated or
@@ -37,9 +42,10 @@ def order_lines(headers: DataFrame, items: DataFrame, extra_header_columns: tupl
     (a decimal) and unrounded; the unit price is already discounted.
     """
     h = headers.select("order_id", "customer_id", "store_id", "order_date", *extra_header_columns)
-    i = items.select("order_id", "order_item_id", "product_id", "quantity", "unit_price")
+    i = items.select("order_id", "order_item_id", "product_id", "quantity", "unit_price", *extra_line_columns)
+    extra = [*extra_header_columns, *extra_line_columns]
     return h.join(i, "order_id", "inner").select(
-        *ORDER_LINE_COLUMNS[:-1], *extra_header_columns, line_amount("quantity", "unit_price").alias("amount")
+        *ORDER_LINE_COLUMNS[:-1], *extra, line_amount("quantity", "unit_price").alias("amount")
     )
 
 

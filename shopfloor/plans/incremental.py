@@ -22,7 +22,9 @@ A merge that is behind folds all pending load dates, per key and in date
 order, in one job; `batches_per_step` bounds how many. For a refresh it lets
 a run that is behind apply several consecutive load dates in one step, which
 equals applying them one by one: a date (or store-day) whose rows change in a later batch of the step is
-touched by that batch too, so it is recomputed over the same rows either way.
+touched by that batch too, so it is recomputed over the same rows either way. A
+refresh joins orders and lines once for all pending load dates, however many
+steps apply them.
 """
 
 from __future__ import annotations
@@ -37,6 +39,7 @@ from pyspark.sql import functions as F
 from shopfloor.operators import aggregates, curation, joins
 from shopfloor.plans import reports
 from shopfloor.schemas import ORDER_HEADERS, ORDER_ITEMS
+from shopfloor.sources.lake import stored, work_folder
 from shopfloor.sources.versioned import VERSION, VersionedTable
 
 LOAD_DATE = "load_date"
@@ -132,21 +135,16 @@ def merge_item_loads(spark: SparkSession, landing: str, curated: str, batches_pe
 # ---------------------------------------------------------------- refreshes
 
 
-def _touched_orders(header_batch: DataFrame, item_batch: DataFrame) -> DataFrame:
-    return header_batch.select("order_id").unionByName(item_batch.select("order_id")).distinct()
-
-
 def _lines_of(headers: DataFrame, items: DataFrame) -> DataFrame:
-    """Header-line pairs of the given headers, reading only lines in their order-id range.
+    """Header-line pairs of the given headers with both load dates, reading only lines in their order-id range.
 
-    Order ids grow with time and landing files follow load time, so the
-    range filter lets Parquet statistics skip the files of unrelated periods
-    before the join; the join then keeps exactly the lines of these orders.
+    Where order ids grow with time, the range filter lets Parquet statistics
+    skip the files of unrelated periods before the join; the join then keeps
+    exactly the lines of these orders.
     """
     low, high = headers.agg(F.min("order_id"), F.max("order_id")).first()
-    if low is None:
-        return joins.order_lines(headers, items.limit(0))
-    return joins.order_lines(headers, items.where(F.col("order_id").between(low, high)))
+    near = items.limit(0) if low is None else items.where(F.col("order_id").between(low, high))
+    return joins.order_lines(headers, near, ("_header_load",), ("_line_load",))
 
 
 def _semi(df: DataFrame, keys: DataFrame) -> DataFrame:
@@ -154,25 +152,57 @@ def _semi(df: DataFrame, keys: DataFrame) -> DataFrame:
     return df.join(keys, on, "left_semi")
 
 
+def _summed_lines(header_loads: DataFrame, item_loads: DataFrame, applied: list[dt.date], touch: list[str], keys: list[str]) -> DataFrame:
+    """Quantity and amount of all header-line pairs by `keys` and by the load date that completes the pair.
+
+    A pair is known once both its rows are, so `_completed` is the later of
+    their pending load dates, and null where both were applied before. Only
+    pairs whose `touch` columns are those of an order with a pending row are read.
+    """
+    pending = ~F.col(LOAD_DATE).isin(applied)
+    load = F.when(pending, F.col(LOAD_DATE))
+    headers, items = header_loads.withColumn("_header_load", load), item_loads.withColumn("_line_load", load)
+    if applied:  # else every order has a pending row
+        orders = header_loads.where(pending).select("order_id").unionByName(item_loads.where(pending).select("order_id"))
+        headers = _semi(headers, _semi(headers, orders.distinct()).select(*touch).distinct())
+    completed = F.greatest("_header_load", "_line_load").alias("_completed")
+    return _lines_of(headers, items).groupBy(completed, *keys).agg(
+        F.sum("quantity").alias("quantity"), F.sum("amount").alias("amount")
+    )
+
+
 def _refresh(
     spark: SparkSession,
     header_landing: str,
     item_landing: str,
     progress: VersionedTable,
     batches_per_step: int,
-    apply_step: Callable[[DataFrame, DataFrame, DataFrame], None],
+    touch: list[str],
+    keys: list[str],
+    apply_step: Callable[[DataFrame, DataFrame], None],
 ) -> None:
-    header_loads, item_loads = open_landing(spark, header_landing), open_landing(spark, item_landing)
+    """Apply the pending load dates step by step: `apply_step(lines, touched)`.
+
+    The two fact tables are joined once for all steps. `lines` are the sums by
+    `keys` of everything known after the step, for the `touched` values of the
+    `touch` columns.
+    """
+    header_loads = open_landing(spark, header_landing).where(F.col(LOAD_DATE).isNotNull())
+    item_loads = open_landing(spark, item_landing).where(F.col(LOAD_DATE).isNotNull())
     days = sorted(set(landing_dates(header_loads)) | set(landing_dates(item_loads)))
     done = set(progress.committed_versions())
-    for step in _steps(days, done, batches_per_step):
-        # Everything applied so far and this step, whichever day it is of.
-        known = F.col(LOAD_DATE).isin([d for d in days if batch_version(d) in done] + step)
-        headers, items = header_loads.where(known).drop(LOAD_DATE), item_loads.where(known).drop(LOAD_DATE)
-        fresh = F.col(LOAD_DATE).isin(step)
-        apply_step(headers, items, _touched_orders(header_loads.where(fresh), item_loads.where(fresh)))
-        _record(spark, progress, step)
-        done |= {batch_version(d) for d in step}
+    steps = list(_steps(days, done, batches_per_step))
+    if not steps:
+        return
+    applied = [d for d in days if batch_version(d) in done]
+    with work_folder(spark, "summed_lines") as folder:
+        lines = stored(_summed_lines(header_loads, item_loads, applied, touch, keys), folder)
+        completed = F.col("_completed")
+        for step in steps:
+            known = lines.where(completed.isNull() | (completed <= F.lit(step[-1])))
+            touched = lines.where(completed.isin(step)).select(*touch).distinct()
+            apply_step(_semi(known, touched), touched)
+            _record(spark, progress, step)
 
 
 def refresh_top_products(
@@ -187,12 +217,11 @@ def refresh_top_products(
     report = VersionedTable(spark, f"{target}/report", keys=["sale_date"], rule="replace")
     progress = VersionedTable(spark, f"{target}/_applied", keys=["batch"], rule="first")
 
-    def apply_step(headers: DataFrame, items: DataFrame, touched: DataFrame) -> None:
-        dates = _semi(headers, touched).select(F.col("order_date")).distinct()
-        lines = _lines_of(_semi(headers, dates), items)
+    def apply_step(lines: DataFrame, dates: DataFrame) -> None:
         report.write_version(reports.top_products_daily_from_lines(lines, n), report.next_version())
 
-    _refresh(spark, header_landing, item_landing, progress, batches_per_step, apply_step)
+    keys = ["order_date", "product_id"]
+    _refresh(spark, header_landing, item_landing, progress, batches_per_step, ["order_date"], keys, apply_step)
     report.compact_every(COMPACT_EVERY)
     return report
 
@@ -211,9 +240,7 @@ def refresh_store_outliers(
     report = VersionedTable(spark, f"{target}/report", keys=["store_id", "sale_date"], rule="replace")
     progress = VersionedTable(spark, f"{target}/_applied", keys=["batch"], rule="first")
 
-    def apply_step(headers: DataFrame, items: DataFrame, touched: DataFrame) -> None:
-        store_days = _semi(headers, touched).select("store_id", "order_date").distinct()
-        lines = _lines_of(_semi(headers, store_days), items)
+    def apply_step(lines: DataFrame, store_days: DataFrame) -> None:
         daily.write_version(aggregates.daily_store_sales(lines), daily.next_version())
         earliest = store_days.groupBy("store_id").agg(
             F.min("order_date").alias("_from"),
@@ -238,5 +265,6 @@ def refresh_store_outliers(
         for table in (daily, report):
             table.compact_every(COMPACT_EVERY)
 
-    _refresh(spark, header_landing, item_landing, progress, batches_per_step, apply_step)
+    store_day = ["store_id", "order_date"]
+    _refresh(spark, header_landing, item_landing, progress, batches_per_step, store_day, store_day, apply_step)
     return report

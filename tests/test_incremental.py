@@ -140,3 +140,12 @@ def test_a_load_day_that_lands_late_is_merged_after_compaction(spark, raw, monke
     table = incremental.merge_order_loads(spark, landing, target)
     landed = rows.where(F.col("load_date").isin(days)).drop("load_date")
     assert same_rows(table.current(), curation.latest_order_headers(landed, with_history=False))
+
+
+def test_a_refresh_joins_orders_and_lines_once_for_all_steps(spark, landed, monkeypatch):
+    joined = []
+    original = incremental.joins.order_lines
+    monkeypatch.setattr(incremental.joins, "order_lines", lambda *a: joined.append(1) or original(*a))
+    for refresh in (incremental.refresh_top_products, incremental.refresh_store_outliers):
+        refresh(spark, *landed, new_work_folder(spark, "once"), batches_per_step=150)
+    assert len(joined) == 2
