@@ -15,6 +15,8 @@ from shopfloor.sources.tables import RetailTables
 COMPANIONS = 30
 #: Orders by which a product's company is drawn towards what everybody buys.
 SMOOTHING_ORDERS = 50
+#: Candidates that one task of the recommendations scores, so that they fit its memory.
+CANDIDATES_PER_TASK = 5_000_000
 
 
 def product_affinity(headers: DataFrame, items: DataFrame, target: str | None = None) -> DataFrame:
@@ -50,13 +52,12 @@ def product_affinity_at(spark: SparkSession, root: str) -> DataFrame:
     return product_affinity(t.order_headers, t.order_items)
 
 
-def _companions(history: DataFrame, popularity: DataFrame, folder: str) -> DataFrame:
+def _companions(baskets: DataFrame, popularity: DataFrame, folder: str) -> DataFrame:
     """For each product those that share its orders more often than their popularity explains, with the `gain`.
 
     The gain is the share of its orders that hold the companion, less the share of
     all orders that do, both drawn towards each other for products with few orders.
     """
-    baskets = stored(history.select("order_id", "product_id").distinct(), f"{folder}/orders")
     pairs = stored(product_pairs(baskets), f"{folder}/pairs")
     both = pairs.select(F.col("product_a").alias("bought"), F.col("product_b").alias("product_id"), "pair_orders").union(
         pairs.select("product_b", "product_a", "pair_orders")
@@ -96,11 +97,12 @@ def product_recommendations(
         first_day = latest and latest - dt.timedelta(days=29)
     with work_folder(spark, "recommendations") as folder:
         history = stored(sales.where(F.col("order_date") < F.lit(first_day)).distinct(), f"{folder}/history")
-        orders = history.select(F.count_distinct("order_id")).first()[0]
+        baskets = stored(history.select("order_id", "product_id").distinct(), f"{folder}/orders")
+        bought = stored(history.select("customer_id", "product_id").distinct(), f"{folder}/bought")
+        orders = baskets.select(F.count_distinct("order_id")).first()[0]
+        buyers = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers"))
+        popular = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders")).join(buyers, "product_id")
         # One row for each product of the catalog, so a single task ranks them.
-        popular = history.groupBy("product_id").agg(
-            F.count_distinct("customer_id").alias("buyers"), F.count_distinct("order_id").alias("orders")
-        )
         popular = popular.select(
             "product_id",
             "orders",
@@ -109,25 +111,33 @@ def product_recommendations(
         )
         popular = stored(popular, f"{folder}/popular")
         products = popular.count()
-        bought = stored(history.select("customer_id", "product_id").distinct(), f"{folder}/bought")
+        gains = _companions(baskets, popular, folder)
+
+        # A customer's purchases meet in one task and their candidates are scored there, so candidates never move.
+        tasks = bought.count() * (COMPANIONS + 1) // CANDIDATES_PER_TASK + 1
+        bought = bought.repartition(max(tasks, spark.sparkContext.defaultParallelism), "customer_id")
 
         # Of the most popular len(bought) + n products, at least n are new to the customer.
         ranked = bought.join(popular.select("product_id", "popularity_rank"), "product_id")
         own = ranked.groupBy("customer_id").agg(F.collect_list("popularity_rank").alias("ranks"))
         most = F.least(F.size("ranks") + n, F.lit(products))
         new = F.slice(F.array_except(F.sequence(F.lit(1), most), "ranks"), 1, n)
+        no_gain, known = F.lit(0.0).alias("gain"), F.lit(1).alias("known")
         fallback = (
             own.select("customer_id", F.explode(new).alias("popularity_rank"))
             .join(popular.select("product_id", "popularity_rank"), "popularity_rank")
-            .select("customer_id", "product_id", F.lit(0.0).alias("gain"))
+            .select("customer_id", "product_id", no_gain, F.lit(0).alias("known"))
+        )
+        companions = bought.withColumnRenamed("product_id", "bought").join(gains, "bought")
+        candidates = (
+            companions.select("customer_id", "product_id", "gain", F.lit(0).alias("known"))
+            .union(fallback)
+            .union(bought.select("customer_id", "product_id", no_gain, known))
         )
+        scored = candidates.groupBy("customer_id", "product_id").agg(F.sum("gain").alias("gain"), F.max("known").alias("known"))
         sizes = own.select("customer_id", F.size("ranks").alias("bought_products"))
-        companions = bought.withColumnRenamed("product_id", "bought").join(_companions(history, popular, folder), "bought")
-        candidates = companions.select("customer_id", "product_id", "gain").union(fallback)
         scored = (
-            candidates.groupBy("customer_id", "product_id")
-            .agg(F.sum("gain").alias("gain"))
-            .join(bought, ["customer_id", "product_id"], "left_anti")
+            scored.where(F.col("known") == 0)
             .join(sizes, "customer_id")
             .join(popular.select("product_id", "share"), "product_id")
             .withColumn("score", F.round(F.col("share") + F.col("gain") / F.col("bought_products"), 9))

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
 
 from shopfloor.operators.baskets import order_baskets, product_pairs
+from shopfloor.plans import affinity
 from shopfloor.plans.affinity import product_affinity, product_recommendations
 from shopfloor.plans.customers import customer_rfm_scores
 from shopfloor.plans.forecast import store_revenue_forecast
@@ -122,3 +124,20 @@ def test_empty_tables(spark):
     empty = _tables(spark, [], [])
     for plan in (product_affinity, product_recommendations, store_revenue_forecast, customer_rfm_scores):
         assert plan(*empty).collect() == []
+
+
+def test_candidates_are_scored_where_a_customers_purchases_lie(spark, monkeypatch):
+    """Made-up sales of eight products to 600 customers."""
+    orders = [(c, c, 1, DAY) for c in range(600)]
+    tables = _tables(spark, orders, [(c, (c + k * k) % 8, 1, 1.0) for c in range(600) for k in range(4)])
+    plans = []
+    original = affinity.stored
+
+    def keep_plan(df, path):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return original(df, path)
+
+    monkeypatch.setattr(affinity, "stored", keep_plan)
+    affinity.product_recommendations(*tables, first_day=DAY + dt.timedelta(days=1), n=3)
+    assert "Window" in plans[-1]
+    assert not re.search(r"hashpartitioning\(customer_id#\d+L?, product_id", plans[-1])
