@@ -149,3 +149,18 @@ def test_a_refresh_joins_orders_and_lines_once_for_all_steps(spark, landed, monk
     for refresh in (incremental.refresh_top_products, incremental.refresh_store_outliers):
         refresh(spark, *landed, new_work_folder(spark, "once"), batches_per_step=150)
     assert len(joined) == 2
+
+
+def test_a_refresh_adds_dates_that_land_late(spark, raw):
+    """The middle load dates land after the others were applied, headers and lines of some orders on either side."""
+    headers, items = (t.withColumn(incremental.LOAD_DATE, utc_date("loaded_at")) for t in (raw.order_headers, raw.order_items))
+    late = F.col(incremental.LOAD_DATE).between("2024-03-01", "2024-07-31")
+    folders = new_work_folder(spark, "late-headers"), new_work_folder(spark, "late-items")
+    top, outliers = new_work_folder(spark, "top"), new_work_folder(spark, "outliers")
+    for arrived in (~late, late):
+        for rows, folder in zip((headers, items), folders, strict=True):
+            rows.where(arrived).write.mode("append").parquet(folder)
+        a = incremental.refresh_top_products(spark, *folders, top, batches_per_step=100)
+        b = incremental.refresh_store_outliers(spark, *folders, outliers, batches_per_step=100)
+    assert same_rows(a.current(), reports.top_products_daily(raw.order_headers, raw.order_items))
+    assert same_rows(b.current(), reports.store_outliers(raw.order_headers, raw.order_items))
