@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopfloor.operators.tasks import tasks_for
+
 
 def order_baskets(headers: DataFrame, items: DataFrame) -> DataFrame:
     """The distinct known products of every order that has a header, one row for each."""
     lines = items.where(F.col("product_id").isNotNull()).select("order_id", "product_id")
-    return lines.join(headers.select("order_id"), "order_id", "left_semi").distinct()
+    tasks = tasks_for(headers, items)
+    orders = headers.select("order_id").repartition(tasks, "order_id").distinct()
+    return lines.repartition(tasks, "order_id").join(orders, "order_id").distinct()
 
 
 def product_pairs(baskets: DataFrame, part_products: int = 200) -> DataFrame:
