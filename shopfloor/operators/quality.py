@@ -4,6 +4,7 @@ late arrivals, orphans and per-column profiles."""
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -157,30 +158,22 @@ def orphan_audit(
 def column_profile(table_name: str, df: DataFrame) -> DataFrame:
     """Rows, nulls and exact distinct non-null values of every column of one table.
 
-    One aggregation computes every column at once (Spark expands the rows
-    once per distinct column and shuffles on (column, value)), and the one
-    result row is then turned into one row per column.
+    The rows of each value are counted first, column by column: a scan reads
+    one column, and a task holds the values of one column at a time.
     """
-    measures = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(df.columns):
-        measures += [
-            F.count(F.when(F.col(c).isNull(), 1)).alias(f"_n{i}"),
-            F.count_distinct(F.col(c)).alias(f"_d{i}"),
-        ]
-    wide = df.agg(*measures)
-    per_column = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.col(f"_n{i}").alias("null_count"),
-                F.col(f"_d{i}").alias("distinct_count"),
-            )
-            for i, c in enumerate(df.columns)
-        ]
-    )
-    return wide.select(
-        F.lit(table_name).alias("table_name"), F.col("_rows").alias("row_count"), F.inline(per_column)
-    ).select("table_name", "column_name", "row_count", "null_count", "distinct_count")
+
+    def profile(c: str) -> DataFrame:
+        values = df.groupBy(F.col(c).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        nulls = F.sum(F.when(F.col("value").isNull(), F.col("n")))
+        return values.agg(
+            F.lit(table_name).alias("table_name"),
+            F.lit(c).alias("column_name"),
+            F.coalesce(F.sum("n"), F.lit(0)).alias("row_count"),
+            F.coalesce(nulls, F.lit(0)).alias("null_count"),
+            F.count("value").alias("distinct_count"),
+        )
+
+    return reduce(DataFrame.unionByName, map(profile, df.columns))
 
 
 def table_null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import DataFrame
 
-from shopfloor.operators import tasks
+from shopfloor.operators import quality, tasks
 from shopfloor.operators.baskets import order_baskets
 from shopfloor.schemas import ORDER_HEADERS, ORDER_ITEMS
 
@@ -31,3 +31,11 @@ def test_baskets_are_dealt_by_rows(sales):
     baskets = order_baskets(*sales)
     assert baskets.rdd.getNumPartitions() == 45
     assert baskets.count() == len({(i % 40, i % 9) for i in range(400)})
+
+
+def test_profile_holds_one_column_at_a_time(sales):
+    profile = quality.column_profile("order_items", sales[1])
+    assert "Expand" not in _plan(profile)
+    got = {r["column_name"]: (r["row_count"], r["null_count"], r["distinct_count"]) for r in profile.collect()}
+    assert got["order_item_id"] == (400, 0, 400)
+    assert got["product_id"] == (400, 0, 9)
