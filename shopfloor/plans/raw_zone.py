@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.operators import curation
+from shopfloor.operators.tasks import tasks_for
 from shopfloor.schemas import CUSTOMERS, ORDER_ITEMS_CSV, ORDERS_CSV, PRODUCTS, STORES
 from shopfloor.sources.csv_io import read_table_csv, write_table
 from shopfloor.sources.lake import new_work_folder
@@ -43,7 +44,7 @@ def export_raw_zone(
         "products": products.dropDuplicates(["product_id"]),
         "customers": curation.dedupe_customers(customers),
         "orders": curation.latest_order_headers(headers, with_history=False),
-        "order_items": items.dropDuplicates(["order_item_id"]),
+        "order_items": items.repartition(tasks_for(items), "order_item_id").dropDuplicates(["order_item_id"]),
     }
     for name, df in tables.items():
         write_table(df.select(*CSV_SCHEMAS[name].names), location, name)

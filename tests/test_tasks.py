@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 
 from shopfloor.operators import quality, tasks
 from shopfloor.operators.baskets import order_baskets
+from shopfloor.plans import raw_zone
 from shopfloor.schemas import ORDER_HEADERS, ORDER_ITEMS
+from shopfloor.sources.csv_io import write_table
 
 LOADED = dt.datetime(2024, 3, 2)
 
@@ -33,6 +35,21 @@ def test_baskets_are_dealt_by_rows(sales):
     assert baskets.count() == len({(i % 40, i % 9) for i in range(400)})
 
 
+def test_exported_lines_are_dealt_by_rows(spark, sales, tmp_path, monkeypatch):
+    headers, items = sales
+    parts = {}
+
+    def counted(df: DataFrame, location: str, name: str) -> None:
+        parts[name] = df.rdd.getNumPartitions()
+        write_table(df, location, name)
+
+    monkeypatch.setattr(raw_zone, "write_table", counted)
+    stores, products, customers = (spark.createDataFrame([], raw_zone.CSV_SCHEMAS[t]) for t in ("stores", "products", "customers"))
+    rows = raw_zone.export_raw_zone(stores, products, customers, headers, items, str(tmp_path)).collect()
+    assert parts["order_items"] == 41
+    assert {r["table_name"]: r["row_count"] for r in rows}["order_items"] == 400
+
+
 def test_profile_holds_one_column_at_a_time(sales):
     profile = quality.column_profile("order_items", sales[1])
     assert "Expand" not in _plan(profile)
