@@ -42,12 +42,16 @@ def line_issues() -> F.Column:
 
 
 def invalid_order_items(items: DataFrame) -> DataFrame:
-    """Line ids whose row fails a check, with the number of rows carrying the id."""
-    per_id = items.groupBy("order_item_id").agg(
+    """Line ids whose row fails a check, with the number of rows carrying the id.
+
+    Rows that share an id are copies, so they fail together, and only failing
+    rows need to be counted.
+    """
+    per_id = items.where(F.size(line_issues()) > 0).groupBy("order_item_id").agg(
         F.count(F.lit(1)).alias("copies"),
         *[F.any_value(c).alias(c) for c in ("product_id", "quantity", "unit_price", "discount")],
     )
-    return per_id.select("order_item_id", "copies", line_issues().alias("issues")).where(F.size("issues") > 0)
+    return per_id.select("order_item_id", "copies", line_issues().alias("issues"))
 
 
 def unit_price_mismatches(items: DataFrame, products: DataFrame) -> DataFrame:

@@ -50,6 +50,11 @@ def test_exported_lines_are_dealt_by_rows(spark, sales, tmp_path, monkeypatch):
     assert {r["table_name"]: r["row_count"] for r in rows}["order_items"] == 400
 
 
+def test_only_failing_lines_are_grouped(sales):
+    plan = sales[1].transform(quality.invalid_order_items)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("Filter")
+
+
 def test_profile_holds_one_column_at_a_time(sales):
     profile = quality.column_profile("order_items", sales[1])
     assert "Expand" not in _plan(profile)
