@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.operators import curation
+from shopfloor.operators.tasks import tasks_for
 from shopfloor.plans.jobs import publish_reports, report_totals
 from shopfloor.sources.lake import ANALYTICS_ZONE, CURATED_ZONE, new_work_folder, stored
 from shopfloor.sources.tables import RetailTables
@@ -29,7 +30,7 @@ def merge_uploaded_lines(items: DataFrame, uploaded: DataFrame) -> DataFrame:
         items.select("order_item_id", *_LINE_VALUES, F.lit(0).alias("_source")),
         first.select("order_item_id", *[F.col("r")[c].alias(c) for c in _LINE_VALUES], F.lit(1).alias("_source")),
     ]
-    merged = reduce(DataFrame.unionByName, sources).groupBy("order_item_id")
+    merged = reduce(DataFrame.unionByName, sources).repartition(tasks_for(items), "order_item_id").groupBy("order_item_id")
     return merged.agg(*[F.min_by(c, "_source").alias(c) for c in _LINE_VALUES])
 
 
