@@ -16,6 +16,7 @@ from shopfloor.functions.calendar import month_label
 from shopfloor.functions.labels import clean_label
 from shopfloor.functions.money import CENTS, average_ticket, exceeds_baseline, line_amount, money_sum, ratio_half_up
 from shopfloor.operators import aggregates, curation, joins, windows
+from shopfloor.operators.tasks import tasks_for
 from shopfloor.plans import reports
 from shopfloor.sources.tables import RetailTables
 
@@ -116,6 +117,7 @@ def basket_sizes(headers: DataFrame, items: DataFrame) -> DataFrame:
     orders = headers.select("order_id").distinct()
     lines = (
         items.select("order_id", "order_item_id")
+        .repartition(tasks_for(items), "order_id", "order_item_id")
         .distinct()
         .groupBy("order_id")
         .agg(F.count(F.lit(1)).alias("line_count"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from shopfloor.operators import quality, tasks
 from shopfloor.operators.baskets import order_baskets
-from shopfloor.plans import nightly, raw_zone
+from shopfloor.plans import analytics, nightly, raw_zone
 from shopfloor.schemas import ORDER_HEADERS, ORDER_ITEMS
 from shopfloor.sources.csv_io import write_table
 
@@ -35,6 +35,12 @@ def test_baskets_are_dealt_by_rows(sales):
     assert baskets.count() == len({(i % 40, i % 9) for i in range(400)})
 
 
+def test_basket_sizes_are_dealt_by_rows(sales):
+    sizes = analytics.basket_sizes(*sales)
+    assert "41), REPARTITION_BY_NUM" in _plan(sizes)
+    assert [tuple(r) for r in sizes.collect()] == [(10, 40)]
+
+
 def test_curated_lines_are_dealt_by_rows(spark, sales):
     _, items = sales
     uploaded = items.limit(0).selectExpr("'a.csv' AS file_name", "1L AS line_number", "* EXCEPT (loaded_at)")
