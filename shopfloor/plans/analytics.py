@@ -44,6 +44,8 @@ def customer_totals(headers: DataFrame, items: DataFrame) -> DataFrame:
     per-customer step then only combines counts, sums and extremes, which
     Spark pre-aggregates inside each task.
     """
+    tasks = tasks_for(headers, items)
+    headers, items = (df.repartition(tasks, "order_id") for df in (headers, items))
     lines = joins.order_lines(headers, items).where(F.col("customer_id").isNotNull())
     per_order = lines.groupBy("customer_id", "order_id").agg(
         F.sum("amount").alias("amount"), F.min("order_date").alias("first"), F.max("order_date").alias("last")

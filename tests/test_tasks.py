@@ -35,6 +35,12 @@ def test_baskets_are_dealt_by_rows(sales):
     assert baskets.count() == len({(i % 40, i % 9) for i in range(400)})
 
 
+def test_customer_totals_are_dealt_by_rows(sales):
+    totals = analytics.customer_totals(*sales)
+    assert _plan(totals).count("45), REPARTITION_BY_NUM") >= 2
+    assert sum(r["order_count"] for r in totals.collect()) == 40
+
+
 def test_basket_sizes_are_dealt_by_rows(sales):
     sizes = analytics.basket_sizes(*sales)
     assert "41), REPARTITION_BY_NUM" in _plan(sizes)
